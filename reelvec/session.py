@@ -54,3 +54,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/reelvec/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Stages that run Python inside tasks (decoding, encoding, search scoring)
+    pickle functions by reference to this package. When the package is not
+    installed on the executors, it is zipped once per SparkContext and shipped
+    with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_reelvec_shipped", False):
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="reelvec-pyfiles-")
+    archive = os.path.join(out_dir, "reelvec.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    sc._reelvec_shipped = True
