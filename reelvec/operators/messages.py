@@ -97,7 +97,7 @@ def frame_vectors(ff: DataFrame, dim: int = DIM) -> DataFrame:
 
 
 def mean_vectors(df: DataFrame, group_cols, vec_col: str, dim: int = DIM,
-                 count_name: str = "n") -> DataFrame:
+                 count_name: str = "n", out: str | None = None) -> DataFrame:
     """Element-wise mean of ``vec_col`` per group, in double, with the row count.
 
     A plain hash aggregate of ``dim`` sums, so partial aggregation happens
@@ -107,4 +107,4 @@ def mean_vectors(df: DataFrame, group_cols, vec_col: str, dim: int = DIM,
     agg = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(count_name), *sums)
     return agg.select(*group_cols, count_name,
                       F.array(*[F.col(f"_s{i}") / F.col(count_name) for i in range(dim)])
-                      .alias(vec_col))
+                      .alias(out or vec_col))
