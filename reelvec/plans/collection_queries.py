@@ -191,3 +191,114 @@ def check_existing_collection(spark: SparkSession, folder: str) -> DataFrame:
 def store_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """What the collection holds per video, and whether the file is still listed."""
     return C.coverage(_read(spark, folder, "patch_store"), _read(spark, folder, "video_files"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their own
+# names; tests compare them with the Spark queries.
+
+_LATEST = """latest AS (
+    SELECT * FROM frame_features
+    QUALIFY row_number() OVER (PARTITION BY video_path, frame_id
+                               ORDER BY emitted_at DESC) = 1)"""
+
+_ACCEPTED_FRAME = """len(embeddings) >= grid_rows * grid_cols
+    AND list_bool_and(list_transform(list_slice(embeddings, 1, grid_rows * grid_cols),
+                                     lambda v: len(v) = 16))
+    AND frame_id <= 32767 AND octet_length(encode(video_path)) <= 512"""
+
+CONFORM_PATCH_ROWS_SQL = f"""
+WITH {_LATEST},
+cells AS (SELECT video_path, frame_id, grid_cols, embeddings,
+                 unnest(range(grid_rows * grid_cols)) AS p
+          FROM latest WHERE len(embeddings) >= grid_rows * grid_cols),
+rows AS (SELECT video_path, frame_id, CAST(p // grid_cols AS INTEGER) AS row_idx,
+                CAST(p % grid_cols AS INTEGER) AS col_idx, embeddings[p + 1] AS v FROM cells),
+r AS (SELECT *, CASE
+        WHEN frame_id NOT BETWEEN -32768 AND 32767 THEN 'frame_id_range'
+        WHEN row_idx NOT BETWEEN -32768 AND 32767 OR col_idx NOT BETWEEN -32768 AND 32767
+            THEN 'index_range'
+        WHEN octet_length(encode(video_path)) > 512 THEN 'path_too_long'
+        WHEN len(v) <> 16 THEN 'bad_dim' END AS reason FROM rows)
+SELECT video_path, frame_id, row_idx, col_idx, reason IS NULL AS accepted, reason FROM r
+"""
+
+APPEND_BATCHES_SQL = f"""
+WITH {_LATEST},
+acc AS (SELECT video_path, frame_id, grid_rows * grid_cols AS g FROM latest
+        WHERE {_ACCEPTED_FRAME} AND grid_rows * grid_cols > 0),
+b AS (SELECT video_path, frame_id, g, unnest(range((g + 999) // 1000)) AS batch_no FROM acc)
+SELECT video_path, frame_id, CAST(batch_no AS INTEGER) AS batch_no,
+       CAST(least(1000, g - batch_no * 1000) AS INTEGER) AS n_rows FROM b
+"""
+
+POOL_STORED_PATCHES_SQL = """
+WITH kept AS (
+    SELECT * FROM patch_store
+    QUALIFY row_number() OVER (PARTITION BY video_path, frame_id, row_idx, col_idx
+                               ORDER BY id) = 1),
+per AS (SELECT video_path, frame_id, count(*) AS n_cells,
+               bool_and(len(embeddings) = 16) AS ok, list(embeddings) AS vs
+        FROM kept GROUP BY video_path, frame_id)
+SELECT video_path, frame_id, n_cells,
+       list_transform(range(16), lambda i: CAST(
+           list_sum(list_transform(vs, lambda v: CAST(v[i + 1] AS DOUBLE))) / n_cells AS FLOAT))
+           AS pooled
+FROM per WHERE ok
+"""
+
+DEDUPE_COLLECTION_SQL = """
+SELECT * FROM patch_store
+QUALIFY row_number() OVER (PARTITION BY video_path, frame_id, row_idx, col_idx ORDER BY id) = 1
+"""
+
+PURGE_REMOVED_VIDEOS_SQL = """
+SELECT * FROM patch_store WHERE video_path IN (SELECT path FROM video_files)
+"""
+
+PREVIEW_COLLECTION_SQL = """
+SELECT * FROM patch_store ORDER BY id LIMIT 10
+"""
+
+STORE_COVERAGE_SQL = """
+WITH frames AS (
+    SELECT video_path, frame_id, count(*) AS n_rows,
+           count(DISTINCT (row_idx, col_idx)) AS n_cells
+    FROM patch_store GROUP BY video_path, frame_id),
+v AS (SELECT video_path, sum(n_rows) AS rows, count(*) AS frames,
+             CAST(max(frame_id) AS INTEGER) AS max_frame,
+             sum(n_rows) - sum(n_cells) AS repeated_rows,
+             CAST(max(n_cells) AS INTEGER) AS cells_per_frame
+      FROM frames GROUP BY video_path)
+SELECT v.video_path, CAST(rows AS BIGINT) AS rows, frames, max_frame,
+       CAST(repeated_rows AS BIGINT) AS repeated_rows, cells_per_frame,
+       (SELECT count(*) FROM frames f WHERE f.video_path = v.video_path
+                                        AND f.n_cells < v.cells_per_frame) AS incomplete_frames,
+       v.video_path IN (SELECT path FROM video_files) AS listed
+FROM v
+"""
+
+CREATE_COLLECTIONS_SQL = """
+WITH t AS (
+    SELECT collection, position, name, dtype, dim, max_length, is_primary,
+           CASE dtype
+             WHEN 'BOOL' THEN 'boolean' WHEN 'INT8' THEN 'tinyint' WHEN 'INT16' THEN 'smallint'
+             WHEN 'INT32' THEN 'int' WHEN 'INT64' THEN 'bigint' WHEN 'FLOAT' THEN 'float'
+             WHEN 'DOUBLE' THEN 'double' WHEN 'STRING' THEN 'string' WHEN 'VARCHAR' THEN 'string'
+             WHEN 'JSON' THEN 'variant' WHEN 'GEOMETRY' THEN 'binary'
+             WHEN 'BINARY_VECTOR' THEN 'binary' WHEN 'FLOAT_VECTOR' THEN 'array<float>'
+             WHEN 'FLOAT16_VECTOR' THEN 'array<float>' WHEN 'BFLOAT16_VECTOR' THEN 'array<float>'
+             WHEN 'SPARSE_FLOAT_VECTOR' THEN 'map<bigint,float>' END AS spark_type
+    FROM collection_fields),
+r AS (SELECT *, CASE
+        WHEN spark_type IS NULL THEN 'unknown or incomplete type ' || dtype
+        WHEN dtype IN ('FLOAT_VECTOR', 'FLOAT16_VECTOR', 'BFLOAT16_VECTOR', 'BINARY_VECTOR')
+             AND dim IS NULL THEN 'vector field without dim'
+        WHEN dtype = 'VARCHAR' AND max_length IS NULL THEN 'VARCHAR without max_length'
+      END AS reason FROM t)
+SELECT collection, position, name, spark_type, reason IS NULL AS valid, reason,
+       bool_and(reason IS NULL) OVER (PARTITION BY collection)
+       AND sum(CASE WHEN coalesce(is_primary, false) THEN 1 ELSE 0 END)
+           OVER (PARTITION BY collection) = 1 AS collection_valid
+FROM r
+"""

@@ -91,3 +91,91 @@ def embedding_dimension_stats(spark: SparkSession, folder: str) -> DataFrame:
                               F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
                      for i in range(M.DIM)])
     return wide.select(F.explode(rows).alias("r")).select("r.*")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their own
+# names. Tests run them beside the Spark queries and compare the results.
+
+LATEST_MESSAGES_CTE = """
+latest AS (
+    SELECT * FROM frame_features
+    QUALIFY row_number() OVER (PARTITION BY video_path, frame_id
+                               ORDER BY emitted_at DESC) = 1)"""
+
+MEAN_POOL_FRAMES_SQL = f"""
+WITH {LATEST_MESSAGES_CTE}
+SELECT video_path, frame_id,
+       list_transform(range(16), lambda i:
+           CAST(list_sum(list_transform(embeddings, lambda v: CAST(v[i + 1] AS DOUBLE)))
+                / len(embeddings) AS FLOAT)) AS pooled
+FROM latest
+WHERE len(embeddings) >= 1
+  AND list_bool_and(list_transform(embeddings, lambda v: len(v) = 16))
+"""
+
+EXPLODE_PATCH_GRID_SQL = f"""
+WITH {LATEST_MESSAGES_CTE},
+cells AS (
+    SELECT video_path, frame_id, grid_cols, embeddings,
+           unnest(range(grid_rows * grid_cols)) AS p
+    FROM latest WHERE len(embeddings) >= grid_rows * grid_cols)
+SELECT video_path, frame_id, CAST(p // grid_cols AS INTEGER) AS row_idx,
+       CAST(p % grid_cols AS INTEGER) AS col_idx, embeddings[p + 1] AS embeddings
+FROM cells
+"""
+
+FLATTEN_TOKENS_SQL = f"""
+WITH {LATEST_MESSAGES_CTE},
+toks AS (SELECT video_path, frame_id, embeddings, unnest(range(len(embeddings))) AS p
+         FROM latest)
+SELECT video_path, frame_id, CAST(p AS INTEGER) AS patch_id, embeddings[p + 1] AS embeddings
+FROM toks
+"""
+
+EXPLODE_FRAME_VECTORS_SQL = f"""
+WITH pooled AS ({MEAN_POOL_FRAMES_SQL})
+SELECT video_path,
+       CAST(row_number() OVER (PARTITION BY video_path ORDER BY frame_id) - 1 AS INTEGER)
+           AS frame_id,
+       pooled AS frame_embeddings
+FROM pooled
+"""
+
+VALIDATE_FRAME_MESSAGES_SQL = """
+WITH counted AS (
+    SELECT *, count(*) OVER (PARTITION BY video_path, frame_id) AS copies
+    FROM frame_features
+    QUALIFY row_number() OVER (PARTITION BY video_path, frame_id
+                               ORDER BY emitted_at DESC) = 1),
+flags AS (
+    SELECT video_path, frame_id, copies, CAST(len(embeddings) AS INTEGER) AS n_vectors,
+           len(embeddings) < grid_rows * grid_cols AS too_few,
+           len(embeddings) > grid_rows * grid_cols AS too_many,
+           NOT list_bool_and(list_transform(embeddings, lambda v: len(v) = 16)) AS bad_width,
+           list_bool_or(list_transform(embeddings,
+               lambda v: list_bool_or(list_transform(v, lambda x: isnan(x))))) AS has_nan,
+           frame_id > 32767 AS id_overflow,
+           octet_length(encode(video_path)) > 512 AS path_too_long
+    FROM counted)
+SELECT * FROM flags
+WHERE copies > 1 OR too_few OR too_many OR bad_width OR coalesce(has_nan, false)
+   OR id_overflow OR path_too_long
+"""
+
+EMBEDDING_DIMENSION_STATS_SQL = f"""
+WITH {LATEST_MESSAGES_CTE},
+ok AS (SELECT list_slice(embeddings, 1, grid_rows * grid_cols) AS used FROM latest
+       WHERE len(embeddings) >= grid_rows * grid_cols
+         AND list_bool_and(list_transform(list_slice(embeddings, 1, grid_rows * grid_cols),
+                                          lambda v: len(v) = 16))),
+vecs AS (SELECT unnest(used) AS v FROM ok),
+vals AS (SELECT CAST(d AS INTEGER) AS dim, CAST(v[d + 1] AS DOUBLE) AS x
+         FROM vecs, range(16) t(d))
+SELECT dim, count(x) FILTER (WHERE NOT isnan(x)) AS n,
+       avg(x) FILTER (WHERE NOT isnan(x)) AS mean,
+       stddev_samp(x) FILTER (WHERE NOT isnan(x)) AS stddev,
+       min(x) FILTER (WHERE NOT isnan(x)) AS min,
+       max(x) FILTER (WHERE NOT isnan(x)) AS max
+FROM vals GROUP BY dim
+"""
