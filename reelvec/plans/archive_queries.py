@@ -250,3 +250,187 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     target = shared_dir(spark, "work_list")
     out.write.parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their own
+# names; tests compare them with the Spark queries.
+
+_VIDEO_FILE = """regexp_matches(lower(regexp_extract(path, '[^/]*$')), '\\.(mp4|avi|mov|mkv)$')"""
+
+_PROBED = """probed AS (
+    SELECT path, probed_at, error, probe,
+           TRY_CAST(json_extract_string(probe, '$.format.duration') AS DOUBLE) AS dur_raw,
+           list_filter(from_json(json_extract(probe, '$.streams'),
+                                 '[{"codec_type":"VARCHAR","width":"BIGINT","height":"BIGINT",
+                                    "start_time":"VARCHAR"}]'),
+                       lambda s: s.codec_type = 'video')[1] AS vs,
+           json_extract_string(probe, '$.format.tags.creation_time') AS creation_time
+    FROM video_probes
+    QUALIFY row_number() OVER (PARTITION BY path
+                               ORDER BY probed_at DESC, probe IS NULL) = 1),
+typed AS (
+    SELECT path, probed_at, error, creation_time,
+           CASE WHEN isfinite(dur_raw) THEN dur_raw END AS duration,
+           CAST(vs.width AS INTEGER) AS width, CAST(vs.height AS INTEGER) AS height,
+           TRY_CAST(vs.start_time AS DOUBLE) AS start_time,
+           coalesce(vs IS NOT NULL, false) AS has_video
+    FROM probed)"""
+
+_LATEST_FOR_REPORTS = """verdict AS (
+    SELECT video_path, frame_id,
+           len(embeddings) >= grid_rows * grid_cols
+           AND list_bool_and(list_transform(list_slice(embeddings, 1, grid_rows * grid_cols),
+                                            lambda v: len(v) = 16))
+           AND frame_id <= 32767 AND octet_length(encode(video_path)) <= 512 AS accepted
+    FROM frame_features
+    QUALIFY row_number() OVER (PARTITION BY video_path, frame_id
+                               ORDER BY emitted_at DESC) = 1)"""
+
+LIST_VIDEO_FILES_SQL = f"""
+SELECT path, length FROM video_files WHERE {_VIDEO_FILE}
+"""
+
+PARSE_PROBES_SQL = f"""
+WITH {_PROBED}
+SELECT path, probed_at, duration, width, height, start_time, has_video, error FROM typed
+"""
+
+TRIM_WINDOWS_SQL = f"""
+WITH {_PROBED},
+w AS (SELECT path, duration AS d, greatest(start_time, 3.0) AS start FROM typed
+      WHERE error IS NULL AND has_video AND duration IS NOT NULL),
+x AS (SELECT path, start, least(d - (start - 3.0), 20.0 - start) AS duration FROM w)
+SELECT path, start, duration, true AS trimmed,
+       CASE WHEN duration <= 0 THEN 'empty window' END AS error FROM x
+"""
+
+TARGET_SIZES_SQL = f"""
+WITH {_PROBED},
+k AS (SELECT path, width, height, 224.0 / least(width, height) AS k FROM typed WHERE has_video),
+s AS (SELECT path, width, height,
+             CAST(CAST(round_even(width * k, 0) AS BIGINT) // 14 * 14 AS INTEGER) AS new_width,
+             CAST(CAST(round_even(height * k, 0) AS BIGINT) // 14 * 14 AS INTEGER) AS new_height
+      FROM k)
+SELECT *, new_width <> width OR new_height <> height AS resize,
+       CASE WHEN new_width = 0 OR new_height = 0 THEN 'zero size' END AS error FROM s
+"""
+
+NEW_FILES_TO_PROBE_SQL = f"""
+WITH last AS (SELECT path, max(probed_at) AS last FROM video_probes GROUP BY path),
+c AS (SELECT f.path, f.length, f.modified,
+             CASE WHEN l.last IS NULL THEN 'never_probed'
+                  WHEN l.last < f.modified THEN 'changed' END AS reason
+      FROM video_files f LEFT JOIN last l USING (path)
+      WHERE f.length > 0 AND {_VIDEO_FILE.replace('path', 'f.path')})
+SELECT * FROM c WHERE reason IS NOT NULL
+"""
+
+PROBE_QUALITY_REPORT_SQL = f"""
+WITH {_PROBED},
+o AS (SELECT f.length, CASE WHEN t.probed_at IS NULL THEN 'not_probed'
+                            WHEN t.error IS NOT NULL THEN 'error'
+                            WHEN NOT t.has_video THEN 'no_video_stream'
+                            WHEN t.duration IS NULL THEN 'no_duration'
+                            ELSE 'ok' END AS outcome
+      FROM video_files f LEFT JOIN typed t USING (path)
+      WHERE {_VIDEO_FILE.replace('path', 'f.path')})
+SELECT outcome, count(*) AS n_files, sum(length) AS total_bytes FROM o GROUP BY outcome
+"""
+
+LISTING_INVENTORY_SQL = """
+WITH f AS (SELECT length, regexp_extract(path, '[^/]*$') AS name FROM video_files),
+e AS (SELECT length, name, lower(regexp_extract(name, '^.+(\\.[^.]*)$', 1)) AS ext FROM f)
+SELECT ext, count(*) AS n_files, sum(length) AS total_bytes,
+       count(*) FILTER (WHERE length = 0) AS zero_byte_files,
+       count(*) FILTER (WHERE starts_with(name, '.') OR starts_with(name, '_')) AS hidden_files
+FROM e GROUP BY ext
+"""
+
+DEVICE_DAILY_HOURS_SQL = f"""
+WITH {_PROBED},
+ok AS (SELECT f.path, t.duration,
+              regexp_replace(regexp_extract(f.path, '[^/]*$'), '^(\\._|_)', '') AS name
+       FROM video_files f JOIN typed t USING (path)
+       WHERE {_VIDEO_FILE.replace('path', 'f.path')}
+         AND t.error IS NULL AND t.has_video AND t.duration IS NOT NULL),
+u AS (SELECT substr(name, 1, 9) AS unit, try_strptime(substr(name, 11, 8), '%Y%m%d') AS ts,
+             duration FROM ok WHERE regexp_matches(name, '^unit_[0-9]{{4}}_[0-9]{{8}}'))
+SELECT unit, CAST(ts AS DATE) AS day, count(*) AS n_videos, sum(duration) / 3600.0 AS hours
+FROM u WHERE ts IS NOT NULL GROUP BY unit, day
+"""
+
+FRAME_COMPLETENESS_SQL = f"""
+WITH {_PROBED},
+e AS (SELECT path AS video_path, CAST(floor(duration) AS BIGINT) AS expected FROM typed
+      WHERE error IS NULL AND duration IS NOT NULL),
+fr AS (SELECT DISTINCT video_path, frame_id FROM frame_features),
+j AS (SELECT fr.*, e.expected FROM fr LEFT JOIN e USING (video_path)),
+per AS (SELECT video_path, any_value(expected) AS expected, count(*) AS received,
+               max(frame_id) AS max_frame,
+               count(*) FILTER (WHERE frame_id >= 0 AND frame_id < expected) AS inr,
+               count(*) FILTER (WHERE NOT (frame_id >= 0 AND frame_id < expected)) AS outr,
+               list(frame_id) AS ids
+        FROM j GROUP BY video_path)
+SELECT video_path, expected, received, max_frame,
+       CASE WHEN expected IS NOT NULL THEN expected - inr END AS missing,
+       CASE WHEN expected IS NOT NULL THEN
+           CAST(list_min(list_filter(range(expected), lambda x: NOT list_contains(ids, x)))
+                AS INTEGER) END AS first_missing,
+       CASE WHEN expected IS NOT NULL THEN outr END AS extra
+FROM per
+"""
+
+FRAME_WALLCLOCK_TIMES_SQL = f"""
+WITH {_PROBED},
+p AS (SELECT path AS video_path, CAST(creation_time AS TIMESTAMPTZ) AS created, start_time
+      FROM typed WHERE creation_time IS NOT NULL AND start_time IS NOT NULL),
+fr AS (SELECT DISTINCT video_path, frame_id FROM frame_features)
+SELECT fr.video_path, fr.frame_id,
+       make_timestamptz(epoch_us(p.created)
+                        + CAST(round_even((p.start_time + fr.frame_id) * 1e6, 0) AS BIGINT))
+           AS wall_time
+FROM fr JOIN p USING (video_path)
+"""
+
+RUN_REPORT_SQL = f"""
+WITH {_PROBED},
+{_LATEST_FOR_REPORTS},
+v AS (SELECT video_path AS path, count(*) AS received,
+             count(*) FILTER (WHERE accepted) AS written FROM verdict GROUP BY video_path),
+r AS (SELECT f.path,
+             CASE WHEN t.probed_at IS NULL THEN 'missing' WHEN t.error IS NOT NULL THEN 'error'
+                  WHEN NOT t.has_video THEN 'no_video' ELSE 'ok' END AS probe_status,
+             t.duration, coalesce(v.received, 0) AS frames_received,
+             coalesce(v.written, 0) AS frames_written
+      FROM video_files f LEFT JOIN typed t USING (path) LEFT JOIN v USING (path)
+      WHERE {_VIDEO_FILE.replace('path', 'f.path')}),
+s AS (SELECT path, probe_status, CASE WHEN probe_status = 'ok' THEN duration END AS duration,
+             frames_received, frames_written FROM r)
+SELECT path, probe_status, duration, CAST(floor(duration) AS BIGINT) AS expected_frames,
+       frames_received, frames_written,
+       CASE WHEN probe_status <> 'ok' OR frames_written < frames_received THEN 'failed'
+            WHEN frames_received = 0 THEN 'pending'
+            WHEN duration IS NULL OR frames_received < floor(duration) THEN 'partial'
+            ELSE 'complete' END AS status
+FROM s
+"""
+
+RESUME_AFTER_STOP_SQL = f"""
+WITH {_PROBED},
+e AS (SELECT path, CAST(floor(duration) AS BIGINT) AS e FROM typed
+      WHERE error IS NULL AND has_video AND duration IS NOT NULL),
+pf AS (SELECT video_path, frame_id, count(DISTINCT (row_idx, col_idx)) AS cells
+       FROM patch_store GROUP BY video_path, frame_id),
+pv AS (SELECT video_path AS path, count(*) AS n, min(frame_id) AS lo, max(frame_id) AS hi,
+              min(cells) AS cmin, max(cells) AS cmax FROM pf GROUP BY video_path),
+c AS (SELECT f.path, e.e, pv.n, pv.lo, pv.hi, pv.cmin, pv.cmax
+      FROM video_files f LEFT JOIN e USING (path) LEFT JOIN pv USING (path)
+      WHERE f.length > 0 AND {_VIDEO_FILE.replace('path', 'f.path')})
+SELECT path, CASE WHEN e IS NULL THEN 'not_probed' WHEN n IS NULL THEN 'absent'
+                  ELSE 'partial' END AS reason,
+       coalesce(n, 0) AS stored_frames, e AS expected_frames
+FROM c
+WHERE NOT (e IS NOT NULL AND coalesce(n, 0) = e
+           AND (coalesce(n, 0) = 0 OR (lo = 0 AND hi = e - 1 AND cmin = cmax)))
+"""
