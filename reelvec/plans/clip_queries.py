@@ -91,3 +91,56 @@ def embed_pooler(spark: SparkSession, folder: str) -> DataFrame:
     """The stand-in encoder's own summary vector per frame."""
     ok = _encoded(spark, _clips(spark, folder), EN.TokenProjection(), tokens=True)
     return ok.select("video_path", "frame_id", F.col("pooler").alias("hidden_state"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their own
+# names; tests compare them with the Spark queries.
+
+_VALID_CLIPS = """d AS (
+    SELECT video_path, width, height, src_fps, start_time, duration, rgb, count(*) AS copies
+    FROM raw_clips GROUP BY ALL),
+v AS (
+    SELECT *, CAST(octet_length(rgb) // (height * width * 3) AS INTEGER) AS n
+    FROM d
+    WHERE octet_length(rgb) > 0 AND height * width > 0
+      AND octet_length(rgb) % (height * width * 3) = 0
+      AND video_path IN (SELECT video_path FROM d GROUP BY video_path HAVING count(*) = 1))"""
+
+CLIP_INTEGRITY_SQL = """
+WITH d AS (
+    SELECT video_path, width, height, src_fps, start_time, duration, rgb, count(*) AS copies
+    FROM raw_clips GROUP BY ALL),
+x AS (SELECT *, CAST(height AS BIGINT) * width * 3 AS fb, octet_length(rgb) AS nb,
+             count(*) OVER (PARTITION BY video_path) AS variants FROM d)
+SELECT video_path, copies, fb AS frame_bytes,
+       CASE WHEN fb > 0 THEN nb // fb END AS whole_frames,
+       CASE WHEN fb > 0 THEN nb % fb END AS remainder,
+       CASE WHEN variants > 1 THEN 'conflict' WHEN nb = 0 THEN 'empty'
+            WHEN fb > 0 AND nb % fb > 0 THEN 'truncated'
+            WHEN duration IS NULL THEN 'no_duration' END AS problem
+FROM x
+"""
+
+RESAMPLE_INDEXES_SQL = f"""
+WITH {_VALID_CLIPS},
+k AS (SELECT video_path, src_fps, unnest(range(CAST(floor(n * 1.0 / src_fps) AS BIGINT))) AS k
+      FROM v)
+SELECT video_path, CAST(k AS INTEGER) AS out_frame,
+       CAST(ceil((k + 1) * src_fps / 1.0) - 1 AS INTEGER) AS src_frame
+FROM k
+"""
+
+FRAME_TIMESTAMPS_SQL = f"""
+WITH {_VALID_CLIPS},
+f AS (SELECT video_path, start_time,
+             unnest(range(CAST(floor(n * 1.0 / src_fps) AS BIGINT))) AS k FROM v),
+s AS (SELECT video_path, start_time, duration, n, unnest(range(n)) AS k FROM v)
+SELECT video_path, 'fps' AS mode, CAST(k AS INTEGER) AS frame_id, start_time + k * 1.0 AS ts
+FROM f
+UNION ALL
+SELECT video_path, 'spread', CAST(k AS INTEGER),
+       CASE WHEN duration IS NULL THEN NULL WHEN n = 1 THEN start_time
+            ELSE start_time + k * duration / (n - 1) END
+FROM s
+"""

@@ -256,3 +256,199 @@ def sample_frames_for_review(spark: SparkSession, folder: str, per_video: int =
     w = Window.partitionBy("video_path").orderBy(key, "frame_id")
     return (frames.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= per_video).select("video_path", "frame_id"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their own
+# names; tests compare them with the Spark queries.
+
+FRAME_VECTORS_CTE = """fv AS (
+    SELECT video_path, frame_id,
+           list_transform(range(16), lambda i:
+               list_sum(list_transform(embeddings, lambda v: CAST(v[i + 1] AS DOUBLE)))
+               / len(embeddings)) AS vec
+    FROM frame_features
+    WHERE len(embeddings) >= 1
+      AND list_bool_and(list_transform(embeddings, lambda v: len(v) = 16))
+      AND NOT list_bool_or(list_transform(embeddings,
+                                          lambda v: list_bool_or(list_transform(v, lambda x: isnan(x)))))
+    QUALIFY row_number() OVER (PARTITION BY video_path, frame_id ORDER BY emitted_at DESC) = 1)"""
+
+_LATEST_OK = """lf AS (
+    SELECT * FROM frame_features
+    QUALIFY row_number() OVER (PARTITION BY video_path, frame_id ORDER BY emitted_at DESC) = 1),
+fv AS (
+    SELECT video_path, frame_id,
+           list_transform(range(16), lambda i:
+               list_sum(list_transform(embeddings, lambda v: CAST(v[i + 1] AS DOUBLE)))
+               / len(embeddings)) AS vec
+    FROM lf
+    WHERE len(embeddings) >= 1
+      AND list_bool_and(list_transform(embeddings, lambda v: len(v) = 16))
+      AND NOT list_bool_or(list_transform(embeddings,
+                                          lambda v: list_bool_or(list_transform(v, lambda x: isnan(x))))))"""
+
+_VIDEO_VECTORS = """vv AS (
+    SELECT video_path, count(*) AS n_frames,
+           list_transform(range(16), lambda i:
+               list_sum(list_transform(list(vec), lambda v: v[i + 1])) / count(*)) AS vec
+    FROM fv GROUP BY video_path)"""
+
+VIDEO_EMBEDDINGS_SQL = f"""
+WITH {_LATEST_OK}, {_VIDEO_VECTORS}
+SELECT video_path, n_frames, CAST(vec AS FLOAT[]) AS embedding FROM vv
+"""
+
+SEGMENT_EMBEDDINGS_SQL = f"""
+WITH {_LATEST_OK},
+w AS (SELECT video_path, CAST(frame_id // 10 AS INTEGER) AS "window", count(*) AS n_frames,
+             list_transform(range(16), lambda i:
+                 list_sum(list_transform(list(vec), lambda v: v[i + 1])) / count(*)) AS vec
+      FROM fv GROUP BY 1, 2)
+SELECT video_path, "window", n_frames, CAST(vec AS FLOAT[]) AS embedding FROM w
+"""
+
+OUTLIER_FRAMES_SQL = f"""
+WITH {_LATEST_OK}, {_VIDEO_VECTORS},
+c AS (SELECT fv.video_path, fv.frame_id,
+             coalesce(CASE WHEN list_dot_product(fv.vec, fv.vec) > 0
+                            AND list_dot_product(vv.vec, vv.vec) > 0
+                       THEN list_dot_product(fv.vec, vv.vec)
+                            / (sqrt(list_dot_product(fv.vec, fv.vec))
+                               * sqrt(list_dot_product(vv.vec, vv.vec))) END, 0.0) AS cosine
+      FROM fv JOIN vv USING (video_path) WHERE vv.n_frames > 1)
+SELECT * FROM c WHERE cosine < 0.5
+"""
+
+SCENE_SEGMENTS_SQL = f"""
+WITH {_LATEST_OK},
+p AS (SELECT video_path, frame_id, vec,
+             lag(vec) OVER (PARTITION BY video_path ORDER BY frame_id) AS prev FROM fv),
+s AS (SELECT video_path, frame_id,
+             CASE WHEN prev IS NULL THEN 1
+                  WHEN list_dot_product(vec, vec) = 0 OR list_dot_product(prev, prev) = 0 THEN 1
+                  WHEN list_dot_product(vec, prev) / (sqrt(list_dot_product(vec, vec))
+                       * sqrt(list_dot_product(prev, prev))) < 0.8 THEN 1 ELSE 0 END AS st
+      FROM p),
+g AS (SELECT *, CAST(sum(st) OVER (PARTITION BY video_path ORDER BY frame_id) - 1 AS INTEGER)
+                 AS segment FROM s)
+SELECT video_path, segment, min(frame_id) AS first_frame, max(frame_id) AS last_frame,
+       count(*) AS n_frames
+FROM g GROUP BY video_path, segment
+"""
+
+ENCODER_DRIFT_SQL = """
+WITH lf AS (
+    SELECT * FROM frame_features
+    QUALIFY row_number() OVER (PARTITION BY video_path, frame_id ORDER BY emitted_at DESC) = 1),
+cells AS (SELECT video_path, frame_id, grid_cols, embeddings,
+                 unnest(range(grid_rows * grid_cols)) AS p
+          FROM lf WHERE len(embeddings) >= grid_rows * grid_cols),
+new AS (SELECT video_path, frame_id, p // grid_cols AS row_idx, p % grid_cols AS col_idx,
+               CAST(embeddings[p + 1] AS DOUBLE[]) AS a FROM cells),
+old AS (SELECT video_path, frame_id, row_idx, col_idx, CAST(embeddings AS DOUBLE[]) AS b
+        FROM patch_store
+        QUALIFY row_number() OVER (PARTITION BY video_path, frame_id, row_idx, col_idx
+                                   ORDER BY id) = 1),
+pairs AS (SELECT n.video_path, list_dot_product(a, b) / (sqrt(list_dot_product(a, a))
+                                                         * sqrt(list_dot_product(b, b))) AS c
+          FROM new n JOIN old o ON n.video_path = o.video_path AND n.frame_id = o.frame_id
+                               AND n.row_idx = o.row_idx AND n.col_idx = o.col_idx
+          WHERE len(a) = 16 AND len(b) = 16
+            AND NOT list_bool_or(list_transform(a, lambda x: isnan(x)))
+            AND NOT list_bool_or(list_transform(b, lambda x: isnan(x)))
+            AND list_bool_or(list_transform(a, lambda x: x <> 0))
+            AND list_bool_or(list_transform(b, lambda x: x <> 0)))
+SELECT video_path, count(*) AS n_cells, avg(c) AS mean_cosine, min(c) AS min_cosine
+FROM pairs GROUP BY video_path
+"""
+
+LABEL_CLEANUP_SQL = r"""
+WITH l AS (SELECT video_path, labeled_by,
+                  lower(regexp_replace(label, '^\s+|\s+$', '', 'g')) AS c
+           FROM video_labels WHERE label IS NOT NULL)
+SELECT video_path, count(*) AS n_labels,
+       CASE WHEN count(DISTINCT c) = 1 THEN min(c) END AS label,
+       count(DISTINCT c) > 1 AS conflict,
+       list_sort(list_distinct(list(labeled_by))) AS annotators
+FROM l GROUP BY video_path
+"""
+
+_COS = """(list_dot_product({a}, {b}) / (sqrt(list_dot_product({a}, {a}))
+                                         * sqrt(list_dot_product({b}, {b}))))"""
+
+_REQUESTS = """rq AS (
+    SELECT request_id, CAST(embedding AS DOUBLE[]) AS q, coalesce(k, 10) AS k, path_prefix
+    FROM search_requests
+    WHERE embedding IS NOT NULL AND len(embedding) = 16
+      AND NOT list_bool_or(list_transform(embedding, lambda x: isnan(x)))
+      AND coalesce(k, 10) > 0
+      AND list_bool_or(list_transform(embedding, lambda x: x <> 0)))"""
+
+FRAME_SEARCH_EXACT_SQL = f"""
+WITH {_LATEST_OK}, {_REQUESTS},
+c AS (SELECT * FROM fv WHERE list_bool_or(list_transform(vec, lambda x: x <> 0))),
+s AS (SELECT rq.request_id, rq.k, c.video_path, c.frame_id, {_COS.format(a="rq.q", b="c.vec")} AS score
+      FROM rq JOIN c ON rq.path_prefix IS NULL OR starts_with(c.video_path, rq.path_prefix)),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id
+                                   ORDER BY score DESC, video_path, frame_id) AS rank FROM s)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, video_path, frame_id, score
+FROM r WHERE rank <= k
+"""
+
+PATCH_SEARCH_EXACT_SQL = f"""
+WITH {_REQUESTS},
+c AS (SELECT id, video_path, frame_id, row_idx, col_idx, CAST(embeddings AS DOUBLE[]) AS v
+      FROM patch_store
+      WHERE len(embeddings) = 16
+        AND NOT list_bool_or(list_transform(embeddings, lambda x: isnan(x)))
+        AND list_bool_or(list_transform(embeddings, lambda x: x <> 0))),
+s AS (SELECT rq.request_id, rq.k, c.id, c.video_path, c.frame_id, c.row_idx, c.col_idx,
+             {_COS.format(a="rq.q", b="c.v")} AS score
+      FROM rq JOIN c ON rq.path_prefix IS NULL OR starts_with(c.video_path, rq.path_prefix)),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, id) AS rank
+      FROM s)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, id, video_path, frame_id, row_idx, col_idx,
+       score
+FROM r WHERE rank <= k
+"""
+
+SIMILAR_VIDEOS_TOPK_SQL = f"""
+WITH {_LATEST_OK}, {_VIDEO_VECTORS},
+nz AS (SELECT * FROM vv WHERE list_bool_or(list_transform(vec, lambda x: x <> 0))),
+s AS (SELECT a.video_path, b.video_path AS other_path, {_COS.format(a="a.vec", b="b.vec")} AS score
+      FROM nz a JOIN nz b ON a.video_path <> b.video_path),
+r AS (SELECT *, row_number() OVER (PARTITION BY video_path ORDER BY score DESC, other_path)
+                AS rank FROM s)
+SELECT video_path, CAST(rank AS INTEGER) AS rank, other_path, score FROM r WHERE rank <= 5
+"""
+
+NEAR_DUPLICATE_VIDEOS_SQL = f"""
+WITH {_LATEST_OK}, {_VIDEO_VECTORS},
+nz AS (SELECT * FROM vv WHERE list_bool_or(list_transform(vec, lambda x: x <> 0))),
+s AS (SELECT a.video_path AS path_a, b.video_path AS path_b,
+             {_COS.format(a="a.vec", b="b.vec")} AS score
+      FROM nz a JOIN nz b ON a.video_path < b.video_path)
+SELECT * FROM s WHERE score >= 0.995
+"""
+
+NEAREST_LABEL_CENTROID_SQL = fr"""
+WITH {_LATEST_OK}, {_VIDEO_VECTORS},
+nz AS (SELECT * FROM vv WHERE list_bool_or(list_transform(vec, lambda x: x <> 0))),
+l AS (SELECT video_path, min(c) AS label FROM (
+          SELECT video_path, lower(regexp_replace(label, '^\s+|\s+$', '', 'g')) AS c
+          FROM video_labels WHERE label IS NOT NULL)
+      GROUP BY video_path HAVING count(DISTINCT c) = 1),
+u AS (SELECT l.label, list_transform(nz.vec, lambda x: x / sqrt(list_dot_product(nz.vec, nz.vec)))
+                 AS u
+      FROM nz JOIN l USING (video_path)),
+cen AS (SELECT label, list_transform(range(16), lambda i:
+                   list_sum(list_transform(list(u), lambda v: v[i + 1])) / count(*)) AS c
+        FROM u GROUP BY label),
+q AS (SELECT * FROM nz WHERE video_path NOT IN (SELECT video_path FROM l)),
+s AS (SELECT q.video_path, cen.label, {_COS.format(a="q.vec", b="cen.c")} AS score
+      FROM q, cen),
+r AS (SELECT *, row_number() OVER (PARTITION BY video_path ORDER BY score DESC, label) AS rn
+      FROM s)
+SELECT video_path, label AS predicted, score FROM r WHERE rn = 1
+"""
