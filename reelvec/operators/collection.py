@@ -289,10 +289,28 @@ class VectorStoreClient:
         pass
 
 
+# Declared type -> Arrow type name, for stores that keep Arrow/Parquet files.
+DTYPE_TO_ARROW = {"BOOL": "bool", "INT8": "int8", "INT16": "int16", "INT32": "int32",
+                  "INT64": "int64", "FLOAT": "float32", "DOUBLE": "float64",
+                  "STRING": "string", "VARCHAR": "string", "BINARY_VECTOR": "binary",
+                  "FLOAT_VECTOR": "list<float32>", "FLOAT16_VECTOR": "list<float32>",
+                  "BFLOAT16_VECTOR": "list<float32>"}
+
+
+def _arrow_schema(fields: list[dict]):
+    import pyarrow as pa
+    simple = {"bool": pa.bool_(), "int8": pa.int8(), "int16": pa.int16(), "int32": pa.int32(),
+              "int64": pa.int64(), "float32": pa.float32(), "float64": pa.float64(),
+              "string": pa.string(), "binary": pa.binary(),
+              "list<float32>": pa.list_(pa.float32())}
+    return pa.schema([(f["name"], simple[DTYPE_TO_ARROW[f["dtype"]]]) for f in fields])
+
+
 class ParquetFolderClient(VectorStoreClient):
     """A store that keeps each collection as a folder of Parquet batch files.
 
-    Each batch is written under a name derived from its first row, so a
+    The declared fields are saved with the collection and every batch is
+    written with their types. Each batch is named after its first row, so a
     retried task overwrites its own earlier attempt instead of adding rows.
     """
 
@@ -303,19 +321,25 @@ class ParquetFolderClient(VectorStoreClient):
         return os.path.isdir(os.path.join(self.root, name))
 
     def create_collection(self, name, fields):
+        import json
         os.makedirs(os.path.join(self.root, name), exist_ok=True)
+        with open(os.path.join(self.root, name, "_fields.json"), "w") as fh:
+            json.dump([{"name": f.name, "dtype": f.dtype} for f in fields], fh)
 
     def insert(self, name, rows):
         import hashlib
+        import json
 
         import pyarrow as pa
         import pyarrow.parquet as pq
         if not rows:
             return
+        with open(os.path.join(self.root, name, "_fields.json")) as fh:
+            schema = _arrow_schema(json.load(fh))
         first = rows[0]
         key = f"{first['video_path']}|{first['frame_id']}|{first['row_idx']}|{first['col_idx']}"
         fname = hashlib.sha1(key.encode("utf-8")).hexdigest() + ".parquet"
-        table = pa.Table.from_pylist(rows)
+        table = pa.Table.from_pylist(rows, schema=schema)
         tmp = os.path.join(self.root, name, "." + fname)
         pq.write_table(table, tmp)
         os.replace(tmp, os.path.join(self.root, name, fname))
