@@ -118,3 +118,15 @@ def test_failed_frame_keeps_earlier_frames(spark):
     df = spark.createDataFrame([clip(9, 2, 2, 4)], SCHEMA)
     out = EN.encode_clips(df, FailingSpec()).orderBy("frame_id").collect()
     assert [(r.frame_id, r.error is None) for r in out] == [(0, True), (1, True), (2, False)]
+
+
+def test_clip_pipeline_writes_every_cell_of_every_sampled_frame(spark, sf001):
+    from reelvec.plans import clip_queries as KQ
+    from reelvec.plans import pipeline_queries as PQ
+    frames = KQ.decode_clip_frames(spark, sf001)
+    cells = frames.select(((F.col("height") / 2).cast("int") * (F.col("width") / 2).cast("int"))
+                          .alias("g")).agg(F.sum("g")).first()[0]
+    rows = PQ.extract_clip_patch_collection(spark, sf001)
+    stats = rows.agg(F.count("id").alias("n"), F.count_distinct("id").alias("d"),
+                     F.min(F.size("embeddings")).alias("w")).first()
+    assert stats["n"] == cells == stats["d"] and stats["w"] == 16
