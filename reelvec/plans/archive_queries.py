@@ -12,7 +12,7 @@ from reelvec.functions import probes as PR
 from reelvec.operators import frames as FR
 from reelvec.operators import messages as M
 from reelvec.operators.positions import position_within
-from reelvec.session import shared_dir
+from reelvec.session import materialize, shared_dir
 from reelvec.sources.tables import read_table
 
 log = logging.getLogger("reelvec.run")
@@ -140,7 +140,8 @@ def frame_completeness(spark: SparkSession, folder: str) -> DataFrame:
                 .where(F.col("error").isNull() & F.col("duration").isNotNull())
                 .select(F.col("path").alias("video_path"),
                         F.floor("duration").cast("bigint").alias("expected")))
-    frames = ff.select("video_path", "frame_id").distinct().join(expected, "video_path", "left")
+    frames = materialize(ff.select("video_path", "frame_id").distinct()
+                         .join(expected, "video_path", "left"), "received_frames")
     in_range = (F.col("frame_id") >= 0) & (F.col("frame_id") < F.col("expected"))
     ranked = position_within(frames.where(in_range).withColumn("_one", F.lit(1)),
                              ["video_path"], "frame_id", "_one", out="_pos")

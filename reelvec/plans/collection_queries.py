@@ -11,7 +11,7 @@ from reelvec.operators import messages as M
 from reelvec.operators.positions import first_ids, max_id
 from reelvec.operators.reshape import explode_patch_grid
 from reelvec.plans import jobs as J
-from reelvec.session import shared_dir
+from reelvec.session import materialize, shared_dir
 from reelvec.sources.tables import read_table
 
 
@@ -51,8 +51,8 @@ def assign_patch_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh ids, above every stored id, for each grid cell of each frame."""
     latest = M.latest_messages(_read(spark, folder, "frame_features"))
     g = F.col("grid_rows") * F.col("grid_cols")
-    frames = latest.where(F.size("embeddings") >= g).select(
-        "video_path", "frame_id", "grid_cols", g.alias("n_cells"))
+    frames = materialize(latest.where(F.size("embeddings") >= g).select(
+        "video_path", "frame_id", "grid_cols", g.alias("n_cells")), "grid_frames")
     base = max_id(_read(spark, folder, "patch_store"))
     ids = first_ids(frames, "n_cells", base)
     return (ids.select("video_path", "frame_id", "grid_cols", "first_id",

@@ -41,7 +41,8 @@ def flatten_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_frame_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each video's pooled vectors as rows numbered by position in the video."""
-    p = mean_pool_frames(spark, folder)
+    from reelvec.session import materialize
+    p = materialize(mean_pool_frames(spark, folder), "pooled_frames")
     return R.explode_frame_vectors(p, "pooled")
 
 

@@ -11,6 +11,7 @@ from reelvec.operators import messages as M
 from reelvec.operators import search as S
 from reelvec.operators.positions import position_within
 from reelvec.operators.reshape import explode_patch_grid
+from reelvec.session import materialize
 from reelvec.sources.tables import read_table
 
 DIM = M.DIM
@@ -40,7 +41,7 @@ def segment_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_frames(spark: SparkSession, folder: str, min_cosine: float = 0.5) -> DataFrame:
     """Frames whose cosine to their video's mean vector is below ``min_cosine``."""
-    f = frame_vectors(spark, folder)
+    f = materialize(frame_vectors(spark, folder), "frame_vectors")
     means = M.mean_vectors(f, ["video_path"], "vec", DIM, "_n", out="mean").where(F.col("_n") > 1)
     cos = F.coalesce(V.cosine(F.col("vec"), F.col("mean")), F.lit(0.0))
     return (f.join(means, "video_path")
@@ -55,7 +56,7 @@ def scene_segments(spark: SparkSession, folder: str, min_cosine: float = 0.8) ->
     predecessor on (video, number); segment numbers are another prefix count
     of the scene starts. No step sees a whole video at once.
     """
-    f = frame_vectors(spark, folder).withColumn("_one", F.lit(1))
+    f = materialize(frame_vectors(spark, folder), "frame_vectors").withColumn("_one", F.lit(1))
     ranked = position_within(f, ["video_path"], "frame_id", "_one", out="_pos")
     prev = ranked.select("video_path", (F.col("_pos") + 1).alias("_pos"),
                          F.col("vec").alias("_prev"))
@@ -63,6 +64,7 @@ def scene_segments(spark: SparkSession, folder: str, min_cosine: float = 0.8) ->
     sim = F.coalesce(V.cosine(F.col("vec"), F.col("_prev")), F.lit(-2.0))
     starts = j.withColumn("_start", F.when((F.col("_pos") == 0) | (sim < min_cosine), 1)
                           .otherwise(0)).select("video_path", "frame_id", "_start")
+    starts = materialize(starts, "scene_starts")
     seg = position_within(starts, ["video_path"], "frame_id", "_start", out="_before")
     seg = seg.withColumn("segment", (F.col("_before") + F.col("_start") - 1).cast("int"))
     return seg.groupBy("video_path", "segment").agg(
@@ -118,8 +120,9 @@ def _count(spark, folder, table):
 
 def nearest_label_centroid(spark: SparkSession, folder: str) -> DataFrame:
     """Label unlabeled videos with the nearest centroid of manually labeled videos."""
-    vids = video_vectors(spark, folder).where(~V.is_zero(F.col("vec")))
-    labels = usable_labels(spark, folder)
+    vids = materialize(video_vectors(spark, folder).where(~V.is_zero(F.col("vec"))),
+                       "video_vectors")
+    labels = materialize(usable_labels(spark, folder), "usable_labels")
     labeled = vids.join(labels, "video_path")
     unit = labeled.select("label", V.normalize(F.col("vec")).alias("u"))
     cents = M.mean_vectors(unit, ["label"], "u", DIM, "_n")
@@ -208,7 +211,8 @@ def patch_localisation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _video_pairs_input(spark, folder):
-    vids = video_vectors(spark, folder).where(~V.is_zero(F.col("vec")))
+    vids = materialize(video_vectors(spark, folder).where(~V.is_zero(F.col("vec"))),
+                       "video_vectors")
     n = _count(spark, folder, "frame_features")
     return vids, n
 

@@ -83,3 +83,17 @@ def ensure_importable(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(archive)
     sc._reelvec_shipped = True
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to the shared folder and return the table read back.
+
+    Used for small derived tables (one row per frame or video) that a job
+    reads several times: the big input is scanned and shuffled once, the
+    lineage is cut, and a lost executor does not force the upstream work to
+    run again.
+    """
+    spark = df.sparkSession
+    path = shared_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -57,16 +57,32 @@ def integrity(clips: DataFrame) -> DataFrame:
                     rem.alias("remainder"), problem.alias("problem"))
 
 
-def validated(clips: DataFrame) -> DataFrame:
-    """Every path with its validity: (video_path, valid, reason)."""
+def validated(clips: DataFrame, with_metadata: bool = False) -> DataFrame:
+    """Every path with its validity: (video_path, valid, reason).
+
+    With ``with_metadata`` the clip's metadata columns and ``n_src`` are
+    included, taken from its (single distinct) row, so jobs that need no pixels
+    get everything from one aggregate over small columns.
+    """
     fp = fingerprinted(clips)
+    meta = ([F.first(c).alias(c) for c in ("width", "height", "src_fps", "start_time",
+                                           "duration")] if with_metadata else [])
     per = fp.groupBy("video_path").agg(
         F.count_distinct(_row_key()).alias("_variants"),
-        F.first("n_bytes").alias("_n"), F.first("frame_bytes").alias("_fb"))
+        F.first("n_bytes").alias("_n"), F.first("frame_bytes").alias("_fb"), *meta)
     reason = (F.when(F.col("_variants") > 1, "conflicting rows")
               .when(F.col("_n") == 0, "empty buffer")
               .when((F.col("_fb") <= 0) | (F.col("_n") % F.col("_fb") != 0), "truncated buffer"))
-    return per.select("video_path", reason.isNull().alias("valid"), reason.alias("reason"))
+    meta_cols = ["width", "height", "src_fps", "start_time", "duration"] if with_metadata else []
+    n_src = ([F.when(reason.isNull(), F.expr("CAST(_n DIV _fb AS INT)")).alias("n_src")]
+             if with_metadata else [])
+    return per.select("video_path", reason.isNull().alias("valid"), reason.alias("reason"),
+                      *meta_cols, *n_src)
+
+
+def valid_clip_metadata(clips: DataFrame) -> DataFrame:
+    """Metadata and frame count of each valid clip, without carrying pixels."""
+    return validated(clips, with_metadata=True).where("valid").drop("valid", "reason")
 
 
 def valid_clips(clips: DataFrame) -> DataFrame:
@@ -209,7 +225,7 @@ def frame_brightness(clips: DataFrame) -> DataFrame:
 
 def resample_index_table(clips: DataFrame, fps: float = 1.0) -> DataFrame:
     """Output frame -> source frame of constant-rate sampling, from clip metadata only."""
-    v = valid_clips(clips).select("video_path", "n_src", "src_fps")
+    v = valid_clip_metadata(clips).select("video_path", "n_src", "src_fps")
     count = FR.resampled_count(F.col("n_src"), F.col("src_fps"), fps)
     return (v.select("video_path", "src_fps",
                      F.explode(FR.output_frames(count)).alias("out_frame"))
@@ -219,7 +235,9 @@ def resample_index_table(clips: DataFrame, fps: float = 1.0) -> DataFrame:
 
 def timestamp_table(clips: DataFrame, fps: float = 1.0) -> DataFrame:
     """Frame time labels in both modes: 'fps' (fixed step) and 'spread' (over duration)."""
-    v = valid_clips(clips).select("video_path", "n_src", "src_fps", "start_time", "duration")
+    from reelvec.session import materialize
+    v = materialize(valid_clip_metadata(clips).select(
+        "video_path", "n_src", "src_fps", "start_time", "duration"), "clip_metadata")
     k = FR.resampled_count(F.col("n_src"), F.col("src_fps"), fps)
     fixed = (v.select("video_path", "start_time", F.explode(FR.output_frames(k)).alias("frame_id"))
              .select("video_path", F.lit("fps").alias("mode"), "frame_id",
