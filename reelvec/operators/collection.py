@@ -142,11 +142,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_collection(spark: SparkSession, root: str, name: str,
-                      specs: list[FieldSpec]) -> str:
+                      specs: list[FieldSpec], write_empty: bool = True) -> str:
     """Create an empty Parquet table for the collection unless it exists.
 
     An existing table must have the declared schema (names and types),
-    otherwise this raises instead of appending rows of another shape.
+    otherwise this raises instead of appending rows of another shape. With
+    ``write_empty=False`` an absent table is left for the first append to
+    create.
     """
     path = f"{root.rstrip('/')}/{name}"
     schema = collection_schema(specs)
@@ -157,10 +159,15 @@ def create_collection(spark: SparkSession, root: str, name: str,
         if want != got:
             raise ValueError(f"existing collection {name!r} has schema {got}, declared {want}")
         return path
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    if write_empty:
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return path
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, path)
+
+
 def create_collections(spark: SparkSession, fields: DataFrame, root: str) -> dict[str, str]:
     """Create every valid declared collection that is absent; skip invalid ones."""
     checked = validate_declarations(fields)

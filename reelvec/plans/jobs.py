@@ -16,6 +16,7 @@ auto-increment key).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,18 @@ class PhaseResult:
     counts: DataFrame        # video_path, rows_written, frames_rejected
 
 
+def run_concurrently(*actions) -> None:
+    """Submit independent Spark jobs from threads so their scheduling overlaps."""
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()
+
+
 def _max_existing_id(existing: list[DataFrame]) -> int:
+    """Largest id over the tables already holding a collection's rows (0 if none)."""
     from reelvec.operators.positions import max_id
+    if not existing:
+        return 0
     spark = existing[0].sparkSession
     return spark.range(1).select(max_id(*existing).alias("m")).first()["m"]
 
@@ -70,12 +81,14 @@ def run_patch_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest:
     frames = accepted.join(with_ids.select("video_path", "frame_id", "first_id"),
                            ["video_path", "frame_id"])
     rows = _explode_with_ids(frames)
-    rows.write.mode("append").parquet(dest)
+    run_concurrently(
+        lambda: rows.write.mode("append").parquet(dest),
+        lambda: (staged.where(F.col("patch_reason").isNotNull())
+                 .select("video_path", "frame_id", F.col("patch_reason").alias("reason"))
+                 .write.mode("append").parquet(quarantine)),
+        lambda: _counts(staged, "patch_reason", F.col("n_cells"))
+        .write.mode("overwrite").parquet(counts))
     appended = spark.read.parquet(dest).where(F.col("id") > base_id)
-    (staged.where(F.col("patch_reason").isNotNull())
-     .select("video_path", "frame_id", F.col("patch_reason").alias("reason"))
-     .write.mode("append").parquet(quarantine))
-    _counts(staged, "patch_reason", F.col("n_cells")).write.mode("overwrite").parquet(counts)
     return PhaseResult(phase, C.PATCH_COLLECTION, appended, spark.read.parquet(quarantine),
                        spark.read.parquet(counts))
 
@@ -104,12 +117,14 @@ def run_pooled_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest:
                     F.col("frame_id").cast("smallint"),
                     V.to_float(V.elementwise_mean(F.col("embeddings"), dim))
                     .alias("frame_embeddings")))
-    rows.write.mode("append").parquet(dest)
+    run_concurrently(
+        lambda: rows.write.mode("append").parquet(dest),
+        lambda: (staged.where(F.col("pooled_reason").isNotNull())
+                 .select("video_path", "frame_id", F.col("pooled_reason").alias("reason"))
+                 .write.mode("append").parquet(quarantine)),
+        lambda: _counts(staged, "pooled_reason", F.lit(1))
+        .write.mode("overwrite").parquet(counts))
     appended = spark.read.parquet(dest).where(F.col("id") > base_id)
-    (staged.where(F.col("pooled_reason").isNotNull())
-     .select("video_path", "frame_id", F.col("pooled_reason").alias("reason"))
-     .write.mode("append").parquet(quarantine))
-    _counts(staged, "pooled_reason", F.lit(1)).write.mode("overwrite").parquet(counts)
     return PhaseResult(phase, C.POOLED_COLLECTION, appended, spark.read.parquet(quarantine),
                        spark.read.parquet(counts))
 
@@ -149,8 +164,10 @@ def run_phases(spark: SparkSession, messages: DataFrame, existing: dict[str, lis
             raise ValueError(f"{p.collection}: declaration lacks dim or max_length")
         base = f"{root}/phase{number}"
         staged = stage_messages(spark, messages, f"{base}/staged", dim, max_len)
-        dest = C.create_collection(spark, root, p.collection, sp)
-        prior = existing.get(p.collection, []) + [spark.read.parquet(dest)]
+        dest = C.create_collection(spark, root, p.collection, sp, write_empty=False)
+        prior = list(existing.get(p.collection, []))
+        if C.table_exists(spark, dest):
+            prior.append(spark.read.parquet(dest))
         base_id = _max_existing_id(prior)
         if p.feature == "video_embedding":
             r = run_patch_phase(spark, staged, base_id, dest, f"{base}/quarantine",
