@@ -302,3 +302,50 @@ SELECT collection, position, name, spark_type, reason IS NULL AS valid, reason,
            OVER (PARTITION BY collection) = 1 AS collection_valid
 FROM r
 """
+
+_POOL_OK = """len(embeddings) >= 1
+    AND list_bool_and(list_transform(embeddings, lambda v: len(v) = 16))
+    AND frame_id <= 32767 AND octet_length(encode(video_path)) <= 512"""
+
+RUN_PHASES_SQL = f"""
+WITH {_LATEST},
+v AS (SELECT video_path,
+             sum(CASE WHEN {_ACCEPTED_FRAME} THEN grid_rows * grid_cols ELSE 0 END) AS p_rows,
+             count(*) FILTER (WHERE NOT ({_ACCEPTED_FRAME})) AS p_rej,
+             count(*) FILTER (WHERE {_POOL_OK}) AS q_rows,
+             count(*) FILTER (WHERE NOT ({_POOL_OK})) AS q_rej
+      FROM latest GROUP BY video_path)
+SELECT 1 AS phase, 'video_embedding_collection' AS collection, video_path,
+       CAST(p_rows AS BIGINT) AS rows_written, p_rej AS frames_rejected FROM v
+UNION ALL
+SELECT 2, 'video_embedding_pooling_collection', video_path, CAST(q_rows AS BIGINT), q_rej FROM v
+"""
+
+# The appended rows without their ids, which are assigned freely above the stored ones.
+EXTRACTED_PATCH_ROWS_SQL = f"""
+WITH {_LATEST},
+cells AS (SELECT video_path, frame_id, grid_cols, embeddings,
+                 unnest(range(grid_rows * grid_cols)) AS p
+          FROM latest WHERE {_ACCEPTED_FRAME})
+SELECT video_path, CAST(frame_id AS SMALLINT) AS frame_id,
+       CAST(p // grid_cols AS SMALLINT) AS row_idx, CAST(p % grid_cols AS SMALLINT) AS col_idx,
+       embeddings[p + 1] AS embeddings
+FROM cells
+"""
+
+EXTRACTED_POOLED_ROWS_SQL = f"""
+WITH {_LATEST}
+SELECT video_path, CAST(frame_id AS SMALLINT) AS frame_id,
+       list_transform(range(16), lambda i:
+           CAST(list_sum(list_transform(embeddings, lambda v: CAST(v[i + 1] AS DOUBLE)))
+                / len(embeddings) AS FLOAT)) AS frame_embeddings
+FROM latest WHERE {_POOL_OK}
+"""
+
+UPSERTED_COLLECTION_SQL = f"""
+WITH new AS ({EXTRACTED_PATCH_ROWS_SQL})
+SELECT video_path, frame_id, row_idx, col_idx, embeddings FROM patch_store
+WHERE video_path NOT IN (SELECT video_path FROM new)
+UNION ALL
+SELECT * FROM new
+"""
