@@ -48,7 +48,8 @@ def patch_reject_reason(dim: int = DIM, max_path_bytes: int = MAX_PATH_BYTES) ->
     """
     g = F.col("grid_rows") * F.col("grid_cols")
     used = F.slice(F.col("embeddings"), 1, F.greatest(g, F.lit(0)))
-    return (F.when(F.size("embeddings") < g, "too_few_vectors")
+    return (F.when((F.col("grid_rows") < 0) | (F.col("grid_cols") < 0), "bad_grid")
+            .when(F.size("embeddings") < g, "too_few_vectors")
             .when(~V.all_width(used, dim), "bad_dim")
             .when((F.col("frame_id") > MAX_INT16) | (F.col("frame_id") < -MAX_INT16 - 1),
                   "frame_id_range")

@@ -94,7 +94,7 @@ def run_patch_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest:
 
 
 def _explode_with_ids(frames: DataFrame) -> DataFrame:
-    g = F.col("n_cells")
+    g = F.greatest(F.col("n_cells"), F.lit(0))
     return (frames.select("video_path", "frame_id", "grid_cols", "first_id",
                           F.posexplode(F.slice("embeddings", 1, g)).alias("_pos", "embeddings"))
             .select((F.col("first_id") + F.col("_pos")).alias("id"),

@@ -131,7 +131,8 @@ def nearest_label_centroid(spark: SparkSession, folder: str) -> DataFrame:
                        F.array(F.lit(0)).alias("_blocks")))
     cands = cents.select(F.lit(0).alias("_block"), F.col("u").alias("cvec"), "label")
     part = S.block_search(queries, cands, q_key="video_path", payload=["label"],
-                          tie_cols=["label"], k_col="_k")
+                          tie_cols=["label"], k_col="_k",
+                          q_blocks=S.query_blocks(_count(spark, folder, "frame_features")))
     best = S.merge_topk(part, "video_path", F.lit(1), [F.col("label")])
     return best.select("video_path", F.col("label").alias("predicted"), "score")
 
@@ -151,8 +152,7 @@ def _exact(queries, cands, n_cands, n_queries, **kw):
     q = queries.withColumn("_blocks", F.sequence(F.lit(0), F.lit(blocks - 1)))
     c = cands.withColumn("_block", F.pmod(F.xxhash64(*kw.pop("block_by")), F.lit(blocks))
                          .cast("int"))
-    qb = max(1, -(-n_queries // S.QUERIES_PER_BLOCK))
-    return S.block_search(q, c, q_blocks=qb, **kw)
+    return S.block_search(q, c, q_blocks=S.query_blocks(n_queries), **kw)
 
 
 def frame_search_exact(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,7 @@ import math
 import struct
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelvec.functions import vectors as V
 from reelvec.operators import frames as FR
