@@ -179,6 +179,13 @@ def run_phases(spark: SparkSession, messages: DataFrame, existing: dict[str, lis
     return results
 
 
+def only_listed(messages: DataFrame, work_list: DataFrame) -> DataFrame:
+    """Restrict a run to the videos of a work list (``path`` column), such as
+    the one ``resume_after_stop`` writes after a stopped run."""
+    return messages.join(work_list.select(F.col("path").alias("video_path")).distinct(),
+                         "video_path", "left_semi")
+
+
 def phase_summary(results: list[PhaseResult]) -> DataFrame:
     """One row per (phase, video) with rows appended and frames rejected."""
     out = None

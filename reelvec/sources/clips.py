@@ -207,12 +207,14 @@ def frame_brightness(clips: DataFrame) -> DataFrame:
         for row in iter_clip_rows(batches):
             h, w, n = row["height"], row["width"], row["n_src"]
             frames = np.frombuffer(row["rgb"], dtype=np.uint8).reshape(n, h * w, 3)
-            luma = (frames.astype(np.float64) @ weights).mean(axis=1)
-            for f in range(n):
-                b = out.add({"video_path": row["video_path"], "frame_id": f,
-                             "luma": float(luma[f])}, 24)
-                if b is not None:
-                    yield b
+            step = max(1, (4 << 20) // max(h * w * 3, 1))   # about 4 MB of pixels at a time
+            for lo in range(0, n, step):
+                luma = (frames[lo:lo + step].astype(np.float64) @ weights).mean(axis=1)
+                for j, value in enumerate(luma):
+                    b = out.add({"video_path": row["video_path"], "frame_id": lo + j,
+                                 "luma": float(value)}, 24)
+                    if b is not None:
+                        yield b
         b = out.flush()
         if b is not None:
             yield b

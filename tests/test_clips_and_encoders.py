@@ -130,3 +130,15 @@ def test_clip_pipeline_writes_every_cell_of_every_sampled_frame(spark, sf001):
     stats = rows.agg(F.count("id").alias("n"), F.count_distinct("id").alias("d"),
                      F.min(F.size("embeddings")).alias("w")).first()
     assert stats["n"] == cells == stats["d"] and stats["w"] == 16
+
+
+def test_brightness_matches_direct_mean(clips):
+    got = {(r.video_path, r.frame_id): (r.luma, r.dark) for r in CL.frame_brightness(clips).collect()}
+    for v, w, h, n in [(1, 4, 6, 3), (2, 6, 4, 5), (4, 2, 2, 1)]:
+        for f in range(n):
+            px = [(pixel(v, f, y, x, 0), pixel(v, f, y, x, 1), pixel(v, f, y, x, 2))
+                  for y in range(h) for x in range(w)]
+            luma = sum(0.299 * r + 0.587 * g + 0.114 * b for r, g, b in px) / len(px)
+            value, dark = got[(f"clips/{v}.mp4", f)]
+            assert abs(value - luma) < 1e-9 and dark == (luma < 16)
+    assert len(got) == 3 + 5 + 1
