@@ -61,3 +61,9 @@ def output_frames(count: Column) -> Column:
 def spread_timestamp(start: Column, duration: Column, i: Column, n: Column) -> Column:
     """Evenly spread labels over the clip, end included; ``start`` when n = 1."""
     return F.when(n == 1, start).otherwise(start + i.cast("double") * duration / (n - 1))
+
+
+def trim_frames(frames, start: Column, duration: Column, ts_col: str = "ts"):
+    """Keep frames whose time label lies in [start, start + duration)."""
+    ts = F.col(ts_col)
+    return frames.where((ts >= start) & (ts < start + duration))

@@ -32,8 +32,10 @@ def extract_from_video_files(spark: SparkSession, folder: str, start: float | No
 
 def extract_clip_patch_collection(spark: SparkSession, folder: str) -> DataFrame:
     """The whole extraction path from raw clips: decode at 1 frame/s, run the
-    patch encoder (one model per worker), and append checked patch rows to the
-    patch collection, with rejected frames and encoder failures quarantined.
+    patch encoder once (one model per worker), and from that single encoding
+    append checked patch rows and then mean-pooled frame rows to their
+    collections, with rejected frames and encoder failures quarantined.
+    Returns the patch rows.
 
     The bundled encoder is the fixed NumPy projection, widened to the
     collection's declared 16 dimensions.
@@ -48,7 +50,9 @@ def extract_clip_patch_collection(spark: SparkSession, folder: str) -> DataFrame
     written = spark.read.parquet(f"{run}/encoded")
     messages, errors = EN.split_errors(written)
     errors.write.parquet(f"{run}/encoder_errors")
-    existing = {C.PATCH_COLLECTION: [read_table(spark, folder, "patch_store")]}
+    store = read_table(spark, folder, "patch_store")
+    existing = {C.PATCH_COLLECTION: [store], C.POOLED_COLLECTION: [store]}
+    # One encoding feeds both features: patch rows first, then pooled frame vectors.
     result = J.run_phases(spark, messages, existing, fields, f"{run}/collections",
-                          [J.Phase("video_embedding")])
+                          [J.Phase("video_embedding"), J.Phase("video_embedding_pooling")])
     return result[0].appended
