@@ -349,3 +349,40 @@ WHERE video_path NOT IN (SELECT video_path FROM new)
 UNION ALL
 SELECT * FROM new
 """
+
+
+def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Why frames would be kept out of the patch collection: per reason, the
+    frames and videos affected and the largest frame id seen.
+
+    Uses the limits declared for the patch collection; reasons are computed on
+    each message before the latest-message dedupe, so only small columns move.
+    """
+    fields = _read(spark, folder, "collection_fields")
+    specs = C.require_declared(fields, C.PATCH_COLLECTION, C.PATCH_FIELDS)
+    dim = C.field_option(specs, "embeddings", "dim")
+    max_len = C.field_option(specs, "video_path", "max_length")
+    ff = _read(spark, folder, "frame_features")
+    small = ff.select("video_path", "frame_id", "emitted_at",
+                      M.patch_reject_reason(dim, max_len).alias("reason"))
+    latest = M.latest_per_key(small).where(F.col("reason").isNotNull())
+    return latest.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("frames"), F.count_distinct("video_path").alias("videos"),
+        F.max("frame_id").alias("max_frame_id"))
+
+
+REJECTION_SUMMARY_SQL = f"""
+WITH {_LATEST},
+r AS (SELECT video_path, frame_id, CASE
+        WHEN grid_rows < 0 OR grid_cols < 0 THEN 'bad_grid'
+        WHEN len(embeddings) < grid_rows * grid_cols THEN 'too_few_vectors'
+        WHEN NOT list_bool_and(list_transform(list_slice(embeddings, 1, grid_rows * grid_cols),
+                                              lambda v: len(v) = 16)) THEN 'bad_dim'
+        WHEN frame_id NOT BETWEEN -32768 AND 32767 THEN 'frame_id_range'
+        WHEN octet_length(encode(video_path)) > 512 THEN 'path_too_long'
+        WHEN grid_rows > 32768 OR grid_cols > 32768 THEN 'index_range' END AS reason
+      FROM latest)
+SELECT reason, count(*) AS frames, count(DISTINCT video_path) AS videos,
+       max(frame_id) AS max_frame_id
+FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""
