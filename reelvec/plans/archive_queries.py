@@ -177,10 +177,10 @@ def frame_wallclock_times(spark: SparkSession, folder: str) -> DataFrame:
                     F.timestamp_micros(F.unix_micros("_created") + offset_us).alias("wall_time")))
 
 
-def _frame_verdicts(spark, folder):
+def _frame_decisions(spark, folder):
     """Per video: distinct frames received and frames the patch job would write.
 
-    The verdict is computed on each message before the dedupe, so only a few
+    The decision is computed on each message before the dedupe, so only a few
     small columns are shuffled.
     """
     ff = read_table(spark, folder, "frame_features")
@@ -200,7 +200,7 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
               .when(F.col("error").isNotNull(), "error")
               .when(~F.col("has_video"), "no_video")
               .otherwise("ok"))
-    v = _frame_verdicts(spark, folder).withColumnRenamed("video_path", "path")
+    v = _frame_decisions(spark, folder).withColumnRenamed("video_path", "path")
     j = (files.join(p, "path", "left").withColumn("probe_status", status)
          .withColumn("duration", F.when(F.col("probe_status") == "ok", F.col("duration")))
          .join(v, "path", "left")
@@ -253,7 +253,7 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB statements over the input tables registered as views under their own
 # names; tests compare them with the Spark queries.
 
@@ -278,7 +278,7 @@ typed AS (
            coalesce(vs IS NOT NULL, false) AS has_video
     FROM probed)"""
 
-_LATEST_FOR_REPORTS = """verdict AS (
+_LATEST_FOR_REPORTS = """decision AS (
     SELECT video_path, frame_id,
            len(embeddings) >= grid_rows * grid_cols
            AND list_bool_and(list_transform(list_slice(embeddings, 1, grid_rows * grid_cols),
@@ -398,7 +398,7 @@ RUN_REPORT_SQL = f"""
 WITH {_PROBED},
 {_LATEST_FOR_REPORTS},
 v AS (SELECT video_path AS path, count(*) AS received,
-             count(*) FILTER (WHERE accepted) AS written FROM verdict GROUP BY video_path),
+             count(*) FILTER (WHERE accepted) AS written FROM decision GROUP BY video_path),
 r AS (SELECT f.path,
              CASE WHEN t.probed_at IS NULL THEN 'missing' WHEN t.error IS NOT NULL THEN 'error'
                   WHEN NOT t.has_video THEN 'no_video' ELSE 'ok' END AS probe_status,

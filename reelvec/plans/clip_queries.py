@@ -93,7 +93,7 @@ def embed_pooler(spark: SparkSession, folder: str) -> DataFrame:
     return ok.select("video_path", "frame_id", F.col("pooler").alias("hidden_state"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB statements over the input tables registered as views under their own
 # names; tests compare them with the Spark queries.
 

@@ -193,7 +193,7 @@ def store_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return C.coverage(_read(spark, folder, "patch_store"), _read(spark, folder, "video_files"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB statements over the input tables registered as views under their own
 # names; tests compare them with the Spark queries.
 

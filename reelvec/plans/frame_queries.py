@@ -94,7 +94,7 @@ def embedding_dimension_stats(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select(F.explode(rows).alias("r")).select("r.*")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB statements over the input tables registered as views under their own
 # names. Tests run them beside the Spark queries and compare the results.
 

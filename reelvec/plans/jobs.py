@@ -55,7 +55,7 @@ def _max_existing_id(existing: list[DataFrame]) -> int:
 
 def stage_messages(spark: SparkSession, messages: DataFrame, path: str, dim: int,
                    max_path_bytes: int) -> DataFrame:
-    """Latest message per frame with both phases' verdicts, written once to ``path``."""
+    """Latest message per frame with both phases' decisions, written once to ``path``."""
     latest = M.latest_messages(messages).select(
         "video_path", "frame_id", "grid_rows", "grid_cols", "embeddings",
         M.patch_reject_reason(dim, max_path_bytes).alias("patch_reason"),

@@ -29,7 +29,7 @@ def stream_patch_append(spark: SparkSession, folder: str) -> DataFrame:
     return SJ.patch_append(spark, folder, shared_dir(spark, "stream_patch_append"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # Batch answers the streaming queries must reach once all input has arrived.
 
 STREAM_FRAME_PROGRESS_SQL = """

@@ -262,7 +262,7 @@ def sample_frames_for_review(spark: SparkSession, folder: str, per_video: int =
             .where(F.col("_rn") <= per_video).select("video_path", "frame_id"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB statements over the input tables registered as views under their own
 # names; tests compare them with the Spark queries.
 

@@ -66,7 +66,7 @@ def ensure_importable(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session.
 
     Stages that run Python inside tasks (decoding, encoding, search scoring)
-    pickle functions by reference to this package. When the package is not
+    pickle functions by module name from this package. When the package is not
     installed on the executors, it is zipped once per SparkContext and shipped
     with ``addPyFile``, as ``--py-files`` would.
     """

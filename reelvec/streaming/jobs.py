@@ -69,10 +69,10 @@ def patch_append(spark: SparkSession, folder: str, work: str) -> DataFrame:
 
     The state store keeps the latest message per frame. Each micro-batch gets
     the frames whose latest message changed, checks them like the batch job,
-    and writes accepted rows, rejected frames and per-frame verdicts into its
+    and writes accepted rows, rejected frames and per-frame decisions into its
     own batch folders. Ids continue after every id already stored, including
     those of earlier batches. The collection is the accepted rows of each
-    frame's most recent verdict.
+    frame's most recent decision.
     """
     fields = spark.read.parquet(f"{folder}/collection_fields.parquet")
     specs = C.require_declared(fields, C.PATCH_COLLECTION, C.PATCH_FIELDS)
@@ -83,7 +83,7 @@ def patch_append(spark: SparkSession, folder: str, work: str) -> DataFrame:
     cols = ["grid_rows", "grid_cols", "embeddings", "emitted_at"]
     agg = stream.groupBy("video_path", "frame_id").agg(
         F.max_by(F.struct(*cols), "emitted_at").alias("m"))
-    rows_dir, verdict_dir, quarantine_dir = (f"{work}/collection", f"{work}/verdicts",
+    rows_dir, decision_dir, quarantine_dir = (f"{work}/collection", f"{work}/decisions",
                                              f"{work}/quarantine")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
@@ -112,13 +112,13 @@ def patch_append(spark: SparkSession, folder: str, work: str) -> DataFrame:
          .select("video_path", "frame_id", F.col("patch_reason").alias("reason"))
          .write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id)))
         (staged.select("video_path", "frame_id", F.col("patch_reason").isNull().alias("accepted"))
-         .write.mode("overwrite").parquet(batch_folder(verdict_dir, batch_id)))
+         .write.mode("overwrite").parquet(batch_folder(decision_dir, batch_id)))
 
     run_changelog(agg, rows_dir, f"{work}/_checkpoints/append", handler=handle)
-    verdicts = spark.read.parquet(verdict_dir)
+    decisions = spark.read.parquet(decision_dir)
     from pyspark.sql import Window
     w = Window.partitionBy("video_path", "frame_id").orderBy(F.col("batch_id").desc())
-    current = (verdicts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 AND accepted")
+    current = (decisions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 AND accepted")
                .select("video_path", F.col("frame_id").cast("smallint").alias("frame_id"),
                        "batch_id"))
     rows = spark.read.parquet(rows_dir)

@@ -13,7 +13,7 @@ from reelvec.operators import reshape as R
 from reelvec.operators.positions import first_ids, position_within
 
 
-def bf16_reference(x: float) -> float:
+def bf16_by_bits(x: float) -> float:
     """Round-to-nearest-even to bfloat16 by bit manipulation of the float32."""
     bits = struct.unpack("<I", struct.pack("<f", x))[0]
     if (bits & 0x7F800000) == 0x7F800000:
@@ -32,7 +32,7 @@ def test_round_bfloat16_edges(spark):
     df = spark.createDataFrame([(float(np.float32(v)),) for v in values], "x float")
     got = [r[0] for r in df.select(V.round_bfloat16(F.col("x"))).collect()]
     for v, g in zip(values, got):
-        want = bf16_reference(float(np.float32(v)))
+        want = bf16_by_bits(float(np.float32(v)))
         if math.isnan(want):
             assert math.isnan(g)
         else:

@@ -1,4 +1,4 @@
-"""The extraction jobs: content against reference SQL, ids against their contract."""
+"""The extraction jobs: content against check SQL, ids against their rules."""
 
 import pytest
 from pyspark.sql import functions as F
