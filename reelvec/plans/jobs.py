@@ -16,6 +16,7 @@ auto-increment key).
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -155,6 +156,9 @@ def run_phases(spark: SparkSession, messages: DataFrame, existing: dict[str, lis
     specs = {p.collection: C.require_declared(fields, p.collection, FEATURES[p.feature])
              for p in phases}
     results = []
+    # Collections live under root and persist across runs; staging, quarantine
+    # and counts of this run go to a folder of its own.
+    run_root = f"{root}/_runs/{uuid.uuid4().hex[:12]}"
     for number, p in enumerate(phases, start=1):
         sp = specs[p.collection]
         vec_field = FEATURES[p.feature][-1][0]
@@ -162,7 +166,7 @@ def run_phases(spark: SparkSession, messages: DataFrame, existing: dict[str, lis
         max_len = C.field_option(sp, "video_path", "max_length")
         if dim is None or max_len is None:
             raise ValueError(f"{p.collection}: declaration lacks dim or max_length")
-        base = f"{root}/phase{number}"
+        base = f"{run_root}/phase{number}"
         staged = stage_messages(spark, messages, f"{base}/staged", dim, max_len)
         dest = C.create_collection(spark, root, p.collection, sp, write_empty=False)
         prior = list(existing.get(p.collection, []))
