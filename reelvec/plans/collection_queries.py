@@ -142,7 +142,8 @@ def upsert_collection(spark: SparkSession, folder: str) -> DataFrame:
     store = _read(spark, folder, "patch_store")
     run = shared_dir(spark, "upsert")
     staged = J.stage_messages(spark, _read(spark, folder, "frame_features"),
-                              f"{run}/staged", dim, max_len)
+                              f"{run}/staged",
+                              {"patch_reason": M.patch_reject_reason(dim, max_len)})
     base = spark.range(1).select(max_id(store).alias("m")).first()["m"]
     J.run_patch_phase(spark, staged, base, f"{run}/new_rows", f"{run}/quarantine",
                       f"{run}/counts")

@@ -1,17 +1,16 @@
 """The extraction jobs: frame messages in, checked collection rows out.
 
-A phase reads the encoder's frame messages once, keeps the latest message per
-frame, decides per frame whether it can be stored, and then
+A run reads the encoder's frame messages once, keeps the latest message per
+frame and stages it, together with each phase's decision (why a frame cannot
+go to that phase's collection, or null), in the run's folder. Each phase then
 
 * appends the accepted rows to its collection (Parquet, append mode),
 * writes every rejected frame with its reason to a quarantine table, and
 * writes per-video counts of rows written and frames rejected.
 
-The deduplicated messages are staged once in the run folder, so the three
-outputs are derived from one shuffle of the messages, and a lost executor
-never forces the dedupe to run again. Ids continue after the largest id
-already stored (one writer per collection is assumed, as for any
-auto-increment key).
+All outputs come from one shuffle of the messages, and a lost executor never
+forces the dedupe to run again. Ids continue after the largest id already
+stored (one writer per collection is assumed, as for any auto-increment key).
 """
 
 from __future__ import annotations
@@ -54,13 +53,17 @@ def _max_existing_id(existing: list[DataFrame]) -> int:
     return spark.range(1).select(max_id(*existing).alias("m")).first()["m"]
 
 
-def stage_messages(spark: SparkSession, messages: DataFrame, path: str, dim: int,
-                   max_path_bytes: int) -> DataFrame:
-    """Latest message per frame with both phases' decisions, written once to ``path``."""
+def stage_messages(spark: SparkSession, messages: DataFrame, path: str,
+                   reasons: dict) -> DataFrame:
+    """Latest message per frame, with one rejection-reason column per entry of
+    ``reasons`` (name -> column expression), written once to ``path``.
+
+    Phases then read only the small columns they need to split accepted from
+    rejected frames; the vectors are read once more, by the phase that writes them.
+    """
     latest = M.latest_messages(messages).select(
         "video_path", "frame_id", "grid_rows", "grid_cols", "embeddings",
-        M.patch_reject_reason(dim, max_path_bytes).alias("patch_reason"),
-        M.pooled_reject_reason(dim, max_path_bytes).alias("pooled_reason"),
+        *[expr.alias(name) for name, expr in reasons.items()],
         (F.col("grid_rows") * F.col("grid_cols")).alias("n_cells"))
     latest.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -74,9 +77,10 @@ def _counts(staged: DataFrame, reason_col: str, rows_expr) -> DataFrame:
 
 
 def run_patch_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest: str,
-                    quarantine: str, counts: str, phase: int = 1) -> PhaseResult:
+                    quarantine: str, counts: str, phase: int = 1,
+                    reason_col: str = "patch_reason") -> PhaseResult:
     """Append one row per grid cell of every accepted frame."""
-    accepted = staged.where(F.col("patch_reason").isNull())
+    accepted = staged.where(F.col(reason_col).isNull())
     with_ids = first_ids(accepted.select("video_path", "frame_id", "n_cells"), "n_cells",
                          F.lit(base_id))
     frames = accepted.join(with_ids.select("video_path", "frame_id", "first_id"),
@@ -84,10 +88,10 @@ def run_patch_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest:
     rows = _explode_with_ids(frames)
     run_concurrently(
         lambda: rows.write.mode("append").parquet(dest),
-        lambda: (staged.where(F.col("patch_reason").isNotNull())
-                 .select("video_path", "frame_id", F.col("patch_reason").alias("reason"))
+        lambda: (staged.where(F.col(reason_col).isNotNull())
+                 .select("video_path", "frame_id", F.col(reason_col).alias("reason"))
                  .write.mode("append").parquet(quarantine)),
-        lambda: _counts(staged, "patch_reason", F.col("n_cells"))
+        lambda: _counts(staged, reason_col, F.col("n_cells"))
         .write.mode("overwrite").parquet(counts))
     appended = spark.read.parquet(dest).where(F.col("id") > base_id)
     return PhaseResult(phase, C.PATCH_COLLECTION, appended, spark.read.parquet(quarantine),
@@ -107,9 +111,10 @@ def _explode_with_ids(frames: DataFrame) -> DataFrame:
 
 
 def run_pooled_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest: str,
-                     quarantine: str, counts: str, dim: int, phase: int = 2) -> PhaseResult:
+                     quarantine: str, counts: str, dim: int, phase: int = 2,
+                     reason_col: str = "pooled_reason") -> PhaseResult:
     """Append one mean-pooled vector per accepted frame."""
-    accepted = staged.where(F.col("pooled_reason").isNull())
+    accepted = staged.where(F.col(reason_col).isNull())
     with_ids = first_ids(accepted.select("video_path", "frame_id", F.lit(1).alias("_w")), "_w",
                          F.lit(base_id))
     rows = (accepted.join(with_ids.select("video_path", "frame_id", "first_id"),
@@ -120,10 +125,10 @@ def run_pooled_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest:
                     .alias("frame_embeddings")))
     run_concurrently(
         lambda: rows.write.mode("append").parquet(dest),
-        lambda: (staged.where(F.col("pooled_reason").isNotNull())
-                 .select("video_path", "frame_id", F.col("pooled_reason").alias("reason"))
+        lambda: (staged.where(F.col(reason_col).isNotNull())
+                 .select("video_path", "frame_id", F.col(reason_col).alias("reason"))
                  .write.mode("append").parquet(quarantine)),
-        lambda: _counts(staged, "pooled_reason", F.lit(1))
+        lambda: _counts(staged, reason_col, F.lit(1))
         .write.mode("overwrite").parquet(counts))
     appended = spark.read.parquet(dest).where(F.col("id") > base_id)
     return PhaseResult(phase, C.POOLED_COLLECTION, appended, spark.read.parquet(quarantine),
@@ -159,6 +164,7 @@ def run_phases(spark: SparkSession, messages: DataFrame, existing: dict[str, lis
     # Collections live under root and persist across runs; staging, quarantine
     # and counts of this run go to a folder of its own.
     run_root = f"{root}/_runs/{uuid.uuid4().hex[:12]}"
+    limits, reasons = {}, {}
     for number, p in enumerate(phases, start=1):
         sp = specs[p.collection]
         vec_field = FEATURES[p.feature][-1][0]
@@ -166,8 +172,16 @@ def run_phases(spark: SparkSession, messages: DataFrame, existing: dict[str, lis
         max_len = C.field_option(sp, "video_path", "max_length")
         if dim is None or max_len is None:
             raise ValueError(f"{p.collection}: declaration lacks dim or max_length")
+        limits[number] = dim
+        check = (M.patch_reject_reason if p.feature == "video_embedding"
+                 else M.pooled_reject_reason)
+        reasons[f"reason_{number}"] = check(dim, max_len)
+    # The messages are deduplicated and staged once; every phase reads the staged table.
+    staged = stage_messages(spark, messages, f"{run_root}/staged", reasons)
+    for number, p in enumerate(phases, start=1):
+        sp = specs[p.collection]
+        dim = limits[number]
         base = f"{run_root}/phase{number}"
-        staged = stage_messages(spark, messages, f"{base}/staged", dim, max_len)
         dest = C.create_collection(spark, root, p.collection, sp, write_empty=False)
         prior = list(existing.get(p.collection, []))
         if C.table_exists(spark, dest):
@@ -175,10 +189,10 @@ def run_phases(spark: SparkSession, messages: DataFrame, existing: dict[str, lis
         base_id = _max_existing_id(prior)
         if p.feature == "video_embedding":
             r = run_patch_phase(spark, staged, base_id, dest, f"{base}/quarantine",
-                                f"{base}/counts", number)
+                                f"{base}/counts", number, f"reason_{number}")
         else:
             r = run_pooled_phase(spark, staged, base_id, dest, f"{base}/quarantine",
-                                 f"{base}/counts", dim, number)
+                                 f"{base}/counts", dim, number, f"reason_{number}")
         results.append(r)
     return results
 
