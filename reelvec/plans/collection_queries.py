@@ -145,10 +145,17 @@ def upsert_collection(spark: SparkSession, folder: str) -> DataFrame:
                               f"{run}/staged",
                               {"patch_reason": M.patch_reject_reason(dim, max_len)})
     base = spark.range(1).select(max_id(store).alias("m")).first()["m"]
-    J.run_patch_phase(spark, staged, base, f"{run}/new_rows", f"{run}/quarantine",
-                      f"{run}/counts")
-    new_rows = spark.read.parquet(f"{run}/new_rows")
-    C.replace_videos(store, new_rows).write.parquet(f"{run}/collection")
+    new_rows = J.patch_rows(staged, base)
+    # Videos with at least one new row, from the small staged columns.
+    replaced = (staged.where(F.col("patch_reason").isNull() & (F.col("n_cells") > 0))
+                .select("video_path").distinct())
+    kept = store.join(replaced, "video_path", "left_anti").select(*store.columns)
+    J.run_concurrently(
+        lambda: kept.unionByName(new_rows.select(*store.columns))
+        .write.parquet(f"{run}/collection"),
+        lambda: (staged.where(F.col("patch_reason").isNotNull())
+                 .select("video_path", "frame_id", F.col("patch_reason").alias("reason"))
+                 .write.parquet(f"{run}/quarantine")))
     return spark.read.parquet(f"{run}/collection")
 
 

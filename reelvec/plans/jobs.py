@@ -80,12 +80,7 @@ def run_patch_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest:
                     quarantine: str, counts: str, phase: int = 1,
                     reason_col: str = "patch_reason") -> PhaseResult:
     """Append one row per grid cell of every accepted frame."""
-    accepted = staged.where(F.col(reason_col).isNull())
-    with_ids = first_ids(accepted.select("video_path", "frame_id", "n_cells"), "n_cells",
-                         F.lit(base_id))
-    frames = accepted.join(with_ids.select("video_path", "frame_id", "first_id"),
-                           ["video_path", "frame_id"])
-    rows = _explode_with_ids(frames)
+    rows = patch_rows(staged, base_id, reason_col)
     run_concurrently(
         lambda: rows.write.mode("append").parquet(dest),
         lambda: (staged.where(F.col(reason_col).isNotNull())
@@ -98,6 +93,16 @@ def run_patch_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest:
                        spark.read.parquet(counts))
 
 
+def patch_rows(staged: DataFrame, base_id: int, reason_col: str = "patch_reason") -> DataFrame:
+    """Collection rows (with fresh ids above ``base_id``) of the accepted staged frames."""
+    accepted = staged.where(F.col(reason_col).isNull())
+    with_ids = first_ids(accepted.select("video_path", "frame_id", "n_cells"), "n_cells",
+                         F.lit(base_id))
+    frames = accepted.join(with_ids.select("video_path", "frame_id", "first_id"),
+                           ["video_path", "frame_id"])
+    return _explode_with_ids(frames)
+
+
 def _explode_with_ids(frames: DataFrame) -> DataFrame:
     g = F.greatest(F.col("n_cells"), F.lit(0))
     return (frames.select("video_path", "frame_id", "grid_cols", "first_id",
