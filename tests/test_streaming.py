@@ -65,3 +65,38 @@ def test_stream_patch_append_equals_batch_job(spark, sf001, split_folder):
                        F.min("id").alias("lo")).first()
     store_max = spark.read.parquet(f"{sf001}/patch_store.parquet").agg(F.max("id")).first()[0]
     assert ids["n"] == ids["d"] and ids["lo"] > store_max
+
+
+def _messages(rows):
+    """Made-up encoder messages: (path, frame, n_vectors, width, emitted hour)."""
+    import pyarrow as pa
+    from datetime import datetime, timedelta
+    t0 = datetime(2026, 3, 2)
+    return pa.table({
+        "video_path": [r[0] for r in rows],
+        "frame_id": pa.array([r[1] for r in rows], pa.int32()),
+        "grid_rows": pa.array([1] * len(rows), pa.int32()),
+        "grid_cols": pa.array([2] * len(rows), pa.int32()),
+        "embeddings": pa.array([[[float(r[4])] * r[3]] * r[2] for r in rows],
+                               pa.list_(pa.list_(pa.float32()))),
+        "emitted_at": pa.array([t0 + timedelta(hours=r[4]) for r in rows],
+                               pa.timestamp("us", tz="UTC")),
+    })
+
+
+def test_latest_version_wins_however_late(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="reelvec-late-")
+    for name in ("collection_fields", "patch_store"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), folder)
+    work = tempfile.mkdtemp(prefix="reelvec-late-work-")
+    # frame 0: accepted at hour 1; frame 1: accepted at hour 1.
+    pq.write_table(_messages([("/made/up/a.mp4", 0, 2, 16, 1), ("/made/up/a.mp4", 1, 2, 16, 1)]),
+                   os.path.join(folder, "frame_features.parquet"))
+    SJ.patch_append(spark, folder, work)
+    # Later file: a newer version of frame 0 that is rejected (too few vectors), and an
+    # older copy of frame 1 that must not replace the newer one already stored.
+    pq.write_table(_messages([("/made/up/a.mp4", 0, 1, 16, 5), ("/made/up/a.mp4", 1, 2, 15, 0)]),
+                   os.path.join(folder, "frame_features_later.parquet"))
+    out = SJ.patch_append(spark, folder, work).collect()
+    assert sorted((r.frame_id, r.col_idx) for r in out) == [(1, 0), (1, 1)]
+    assert all(len(r.embeddings) == 16 for r in out)
