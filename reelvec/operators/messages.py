@@ -67,22 +67,43 @@ def pooled_reject_reason(dim: int = DIM, max_path_bytes: int = MAX_PATH_BYTES) -
             .when(utf8_length(F.col("video_path")) > max_path_bytes, "path_too_long"))
 
 
+def stats_patch_reason(max_path_bytes: int = MAX_PATH_BYTES) -> Column:
+    """:func:`patch_reject_reason` from precomputed message statistics."""
+    g = F.col("grid_rows") * F.col("grid_cols")
+    return (F.when((F.col("grid_rows") < 0) | (F.col("grid_cols") < 0), "bad_grid")
+            .when(F.col("n_vectors") < g, "too_few_vectors")
+            .when(~F.col("used_width_ok"), "bad_dim")
+            .when((F.col("frame_id") > MAX_INT16) | (F.col("frame_id") < -MAX_INT16 - 1),
+                  "frame_id_range")
+            .when(utf8_length(F.col("video_path")) > max_path_bytes, "path_too_long")
+            .when((F.col("grid_rows") > MAX_INT16 + 1) | (F.col("grid_cols") > MAX_INT16 + 1),
+                  "index_range"))
+
+
+def stats_pooled_reason(max_path_bytes: int = MAX_PATH_BYTES) -> Column:
+    """:func:`pooled_reject_reason` from precomputed message statistics."""
+    return (F.when(F.col("n_vectors") < 1, "no_vectors")
+            .when(~F.col("width_ok"), "bad_dim")
+            .when((F.col("frame_id") > MAX_INT16) | (F.col("frame_id") < -MAX_INT16 - 1),
+                  "frame_id_range")
+            .when(utf8_length(F.col("video_path")) > max_path_bytes, "path_too_long"))
+
+
 def pooled_messages(ff: DataFrame, dim: int = DIM) -> DataFrame:
     """Latest message per frame reduced to its mean vector and acceptance flags.
 
     Columns: video_path, frame_id, n_vectors, width_ok, has_nan, pooled
     (array<double>, null unless every vector has width ``dim``), reason
-    (pooled-collection rejection reason).
+    (pooled-collection rejection reason). The statistics are computed on each
+    message before the dedupe (vectorised, see ``message_stats``), so the
+    shuffle carries 16 numbers per frame instead of the grid.
     """
-    ok = (F.size("embeddings") >= 1) & V.all_width(F.col("embeddings"), dim)
-    small = ff.select(
-        "video_path", "frame_id", "emitted_at",
-        F.size("embeddings").alias("n_vectors"),
-        ok.alias("width_ok"),
-        V.any_nan(F.col("embeddings")).alias("has_nan"),
-        F.when(ok, V.elementwise_mean(F.col("embeddings"), dim)).alias("pooled"),
-        pooled_reject_reason(dim).alias("reason"),
-    )
+    from reelvec.operators.message_stats import with_message_stats
+
+    small = with_message_stats(
+        ff.select("video_path", "frame_id", "emitted_at", "embeddings"), dim)
+    small = small.select("video_path", "frame_id", "emitted_at", "n_vectors", "width_ok",
+                         "has_nan", "pooled", stats_pooled_reason().alias("reason"))
     return latest_messages(small).drop("emitted_at")
 
 

@@ -183,9 +183,11 @@ def _frame_decisions(spark, folder):
     The decision is computed on each message before the dedupe, so only a few
     small columns are shuffled.
     """
-    ff = read_table(spark, folder, "frame_features")
-    small = ff.select("video_path", "frame_id", "emitted_at",
-                      M.patch_reject_reason().isNull().alias("_ok"))
+    from reelvec.operators.message_stats import with_message_stats
+    ff = read_table(spark, folder, "frame_features").select(
+        "video_path", "frame_id", "emitted_at", "grid_rows", "grid_cols", "embeddings")
+    small = with_message_stats(ff, M.DIM).select(
+        "video_path", "frame_id", "emitted_at", M.stats_patch_reason().isNull().alias("_ok"))
     latest = M.latest_per_key(small)
     return latest.groupBy("video_path").agg(
         F.count(F.lit(1)).alias("frames_received"),

@@ -64,8 +64,11 @@ def assign_patch_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Write plan for an external store: per accepted frame, batches of <= 1000 rows."""
-    latest = M.latest_messages(_read(spark, folder, "frame_features"))
-    frames = latest.where(M.patch_reject_reason().isNull()).select(
+    from reelvec.operators.message_stats import with_message_stats
+    ff = _read(spark, folder, "frame_features").select(
+        "video_path", "frame_id", "emitted_at", "grid_rows", "grid_cols", "embeddings")
+    latest = M.latest_messages(with_message_stats(ff, M.DIM))
+    frames = latest.where(M.stats_patch_reason().isNull()).select(
         "video_path", "frame_id", (F.col("grid_rows") * F.col("grid_cols")).alias("n_cells"))
     return C.batch_plan(frames, 1000)
 
@@ -143,7 +146,7 @@ def upsert_collection(spark: SparkSession, folder: str) -> DataFrame:
     run = shared_dir(spark, "upsert")
     staged = J.stage_messages(spark, _read(spark, folder, "frame_features"),
                               f"{run}/staged",
-                              {"patch_reason": M.patch_reject_reason(dim, max_len)})
+                              {"patch_reason": M.stats_patch_reason(max_len)}, dim)
     base = spark.range(1).select(max_id(store).alias("m")).first()["m"]
     new_rows = J.patch_rows(staged, base)
     # Videos with at least one new row, from the small staged columns.
@@ -370,9 +373,11 @@ def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     specs = C.require_declared(fields, C.PATCH_COLLECTION, C.PATCH_FIELDS)
     dim = C.field_option(specs, "embeddings", "dim")
     max_len = C.field_option(specs, "video_path", "max_length")
-    ff = _read(spark, folder, "frame_features")
-    small = ff.select("video_path", "frame_id", "emitted_at",
-                      M.patch_reject_reason(dim, max_len).alias("reason"))
+    from reelvec.operators.message_stats import with_message_stats
+    ff = _read(spark, folder, "frame_features").select(
+        "video_path", "frame_id", "emitted_at", "grid_rows", "grid_cols", "embeddings")
+    small = with_message_stats(ff, dim).select(
+        "video_path", "frame_id", "emitted_at", M.stats_patch_reason(max_len).alias("reason"))
     latest = M.latest_per_key(small).where(F.col("reason").isNotNull())
     return latest.groupBy("reason").agg(
         F.count(F.lit(1)).alias("frames"), F.count_distinct("video_path").alias("videos"),

@@ -48,15 +48,16 @@ def explode_frame_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_frame_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Frames whose message repeats or would break the patch collection."""
-    ff = _messages(spark, folder)
+    from reelvec.operators.message_stats import with_message_stats
+    ff = _messages(spark, folder).select(
+        "video_path", "frame_id", "emitted_at", "grid_rows", "grid_cols", "embeddings")
     g = F.col("grid_rows") * F.col("grid_cols")
-    small = ff.select(
-        "video_path", "frame_id", "emitted_at",
-        F.size("embeddings").alias("n_vectors"),
-        (F.size("embeddings") < g).alias("too_few"),
-        (F.size("embeddings") > g).alias("too_many"),
-        (~V.all_width(F.col("embeddings"), M.DIM)).alias("bad_width"),
-        V.any_nan(F.col("embeddings")).alias("has_nan"),
+    small = with_message_stats(ff, M.DIM).select(
+        "video_path", "frame_id", "emitted_at", "n_vectors",
+        (F.col("n_vectors") < g).alias("too_few"),
+        (F.col("n_vectors") > g).alias("too_many"),
+        (~F.col("width_ok") & (F.col("n_vectors") >= 1)).alias("bad_width"),
+        "has_nan",
         (F.col("frame_id") > M.MAX_INT16).alias("id_overflow"),
         (utf8_length(F.col("video_path")) > M.MAX_PATH_BYTES).alias("path_too_long"),
     )

@@ -54,14 +54,21 @@ def _max_existing_id(existing: list[DataFrame]) -> int:
 
 
 def stage_messages(spark: SparkSession, messages: DataFrame, path: str,
-                   reasons: dict) -> DataFrame:
+                   reasons: dict, dim: int | None = None) -> DataFrame:
     """Latest message per frame, with one rejection-reason column per entry of
     ``reasons`` (name -> column expression), written once to ``path``.
 
     Phases then read only the small columns they need to split accepted from
     rejected frames; the vectors are read once more, by the phase that writes them.
     """
-    latest = M.latest_messages(messages).select(
+    latest = M.latest_messages(messages)
+    if dim is not None:
+        # Vector statistics from the Arrow kernel; the reasons then read them.
+        from reelvec.operators.message_stats import with_message_stats
+        latest = with_message_stats(
+            latest.select("video_path", "frame_id", "grid_rows", "grid_cols", "embeddings"),
+            dim, keep_vectors=True)
+    latest = latest.select(
         "video_path", "frame_id", "grid_rows", "grid_cols", "embeddings",
         *[expr.alias(name) for name, expr in reasons.items()],
         (F.col("grid_rows") * F.col("grid_cols")).alias("n_cells"))
@@ -177,15 +184,23 @@ def run_phases(spark: SparkSession, messages: DataFrame, existing: dict[str, lis
         max_len = C.field_option(sp, "video_path", "max_length")
         if dim is None or max_len is None:
             raise ValueError(f"{p.collection}: declaration lacks dim or max_length")
-        limits[number] = dim
-        check = (M.patch_reject_reason if p.feature == "video_embedding"
-                 else M.pooled_reject_reason)
-        reasons[f"reason_{number}"] = check(dim, max_len)
+        limits[number] = (dim, max_len)
+    shared = len({d for d, _ in limits.values()}) == 1
+    for number, p in enumerate(phases, start=1):
+        dim, max_len = limits[number]
+        patch = p.feature == "video_embedding"
+        if shared:
+            check = M.stats_patch_reason if patch else M.stats_pooled_reason
+            reasons[f"reason_{number}"] = check(max_len)
+        else:
+            check = M.patch_reject_reason if patch else M.pooled_reject_reason
+            reasons[f"reason_{number}"] = check(dim, max_len)
     # The messages are deduplicated and staged once; every phase reads the staged table.
-    staged = stage_messages(spark, messages, f"{run_root}/staged", reasons)
+    staged = stage_messages(spark, messages, f"{run_root}/staged", reasons,
+                            limits[1][0] if shared else None)
     for number, p in enumerate(phases, start=1):
         sp = specs[p.collection]
-        dim = limits[number]
+        dim = limits[number][0]
         base = f"{run_root}/phase{number}"
         dest = C.create_collection(spark, root, p.collection, sp, write_empty=False)
         prior = list(existing.get(p.collection, []))
