@@ -70,6 +70,7 @@ def stage_messages(spark: SparkSession, messages: DataFrame, path: str,
             dim, keep_vectors=True)
     latest = latest.select(
         "video_path", "frame_id", "grid_rows", "grid_cols", "embeddings",
+        *(["pooled"] if dim is not None else []),
         *[expr.alias(name) for name, expr in reasons.items()],
         (F.col("grid_rows") * F.col("grid_cols")).alias("n_cells"))
     latest.write.mode("errorifexists").parquet(path)
@@ -127,14 +128,16 @@ def run_pooled_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest:
                      reason_col: str = "pooled_reason") -> PhaseResult:
     """Append one mean-pooled vector per accepted frame."""
     accepted = staged.where(F.col(reason_col).isNull())
+    # The staging kernel already averaged the vectors when it knew the width.
+    mean = (F.col("pooled") if "pooled" in staged.columns
+            else V.elementwise_mean(F.col("embeddings"), dim))
     with_ids = first_ids(accepted.select("video_path", "frame_id", F.lit(1).alias("_w")), "_w",
                          F.lit(base_id))
     rows = (accepted.join(with_ids.select("video_path", "frame_id", "first_id"),
                           ["video_path", "frame_id"])
             .select(F.col("first_id").alias("id"), "video_path",
                     F.col("frame_id").cast("smallint"),
-                    V.to_float(V.elementwise_mean(F.col("embeddings"), dim))
-                    .alias("frame_embeddings")))
+                    V.to_float(mean).alias("frame_embeddings")))
     run_concurrently(
         lambda: rows.write.mode("append").parquet(dest),
         lambda: (staged.where(F.col(reason_col).isNotNull())
