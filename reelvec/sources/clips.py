@@ -85,8 +85,56 @@ def valid_clip_metadata(clips: DataFrame) -> DataFrame:
     return validated(clips, with_metadata=True).where("valid").drop("valid", "reason")
 
 
+MAX_BROADCAST_PATHS = 200_000
+
+
+def _row_identity(clips: DataFrame):
+    """(file, row index) columns of each row when it was read from files, else None."""
+    try:
+        clips.select("_metadata.file_path", "_metadata.row_index")
+    except Exception:
+        return None
+    return F.col("_metadata.file_path"), F.col("_metadata.row_index")
+
+
 def valid_clips(clips: DataFrame) -> DataFrame:
-    """One row per valid clip (exact copies collapsed), with ``n_src`` frames."""
+    """One row per valid clip (exact copies collapsed), with ``n_src`` frames.
+
+    A clip's buffer length is checked on its own row; only paths with several
+    physical rows need a path-level decision (conflicting content, or which
+    identical copy to keep). Those are decided on a small table of
+    fingerprints and row identities, and the clip rows are filtered against it
+    without moving their pixel buffers (the table is broadcast when it is
+    measured to be small).
+    """
+    ident = _row_identity(clips)
+    if ident is None:
+        return _valid_clips_by_shuffle(clips)
+    file_col, row_col = ident
+    fp = (fingerprinted(clips).withColumn("_file", file_col).withColumn("_row", row_col))
+    length_ok = ((F.col("n_bytes") > 0) & (F.col("frame_bytes") > 0)
+                 & (F.col("n_bytes") % F.col("frame_bytes") == 0))
+    multi = (fp.groupBy("video_path")
+             .agg(F.count(F.lit(1)).alias("_copies"),
+                  F.count_distinct(_row_key()).alias("_variants"),
+                  F.min(F.struct("_file", "_row")).alias("_keep"))
+             .where(F.col("_copies") > 1)
+             .select("video_path", "_variants", F.col("_keep._file").alias("_kfile"),
+                     F.col("_keep._row").alias("_krow")))
+    from reelvec.session import materialize
+    multi = materialize(multi, "clip_copies")
+    small = multi.count() <= MAX_BROADCAST_PATHS
+    side = F.broadcast(multi) if small else multi
+    j = fp.join(side, "video_path", "left")
+    keep = length_ok & (F.col("_variants").isNull()
+                        | ((F.col("_variants") == 1) & (F.col("_file") == F.col("_kfile"))
+                           & (F.col("_row") == F.col("_krow"))))
+    return (j.where(keep).drop("_variants", "_kfile", "_krow", "_file", "_row")
+            .withColumn("n_src", (F.col("n_bytes") / F.col("frame_bytes")).cast("int")))
+
+
+def _valid_clips_by_shuffle(clips: DataFrame) -> DataFrame:
+    """``valid_clips`` for in-memory inputs that carry no file row identity."""
     fp = fingerprinted(clips)
     ok = validated(clips).where("valid").select("video_path")
     chosen = fp.join(ok, "video_path", "left_semi")
