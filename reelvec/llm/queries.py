@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelvec.llm.bpe import load_merges, round_trip_digests
 from reelvec.llm.credentials import credential_spans
+from reelvec.llm.simhash import near_duplicate_groups
 from reelvec.session import ensure_importable
 from reelvec.sources.tables import read_table
 
@@ -52,3 +53,9 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = Non
     merges = load_merges(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     coded = _table(spark, folder, "documents").select("doc_id", round_trip_digests("text", merges).alias("coded"))
     return coded.select("doc_id", "coded.n_tokens", "coded.ids_sha256", "coded.decoded_sha256")
+
+
+def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document, and its group of near duplicates."""
+    groups = near_duplicate_groups(_table(spark, folder, "documents"), "doc_id", "text")
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
