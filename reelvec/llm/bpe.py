@@ -35,6 +35,13 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def byte_tokens(text: str) -> dict[int, bytes]:
+    """Tokens by id of the JSON file of a byte-level tokenizer, special ones left out."""
+    spec, letters = json.loads(text), _byte_letters()
+    special = {t["content"] for t in spec.get("added_tokens") or []}
+    return {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if t not in special}
+
+
 class MergeList:
     """Byte tokens by id, and the merges in order of rank as (left id, right id, new id)."""
 
@@ -51,12 +58,11 @@ class MergeList:
     @classmethod
     def from_json(cls, text: str) -> MergeList:
         """Read the JSON file of a byte-level BPE tokenizer."""
-        spec, letters = json.loads(text), _byte_letters()
+        spec = json.loads(text)
         vocab = spec["model"]["vocab"]
         pairs = [p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"]]
         special = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
-        tokens = {i: bytes(letters[c] for c in t) for t, i in vocab.items() if t not in special}
-        return cls(tokens | {i: t.encode() for t, i in special.items()},
+        return cls(byte_tokens(text) | {i: t.encode() for t, i in special.items()},
                    [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs], special)
 
     def _lookahead(self) -> int:

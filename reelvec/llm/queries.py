@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelvec.llm.bpe import load_merges, round_trip_digests
+from reelvec.llm.contamination import benchmark_matches, is_contaminated, load_items
 from reelvec.llm.credentials import credential_spans
+from reelvec.llm.piece_counts import piece_counts
 from reelvec.llm.simhash import near_duplicate_groups
 from reelvec.session import ensure_importable
 from reelvec.sources.tables import read_table
@@ -44,14 +47,18 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(line(of(*alone)), 256).alias("base_sha256"), line(F.col("found")).alias("spans"))
 
 
+def _tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
+    return load_merges(spark, path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text decoded from them.
 
     ``tokenizer`` is the JSON file of a byte-level BPE tokenizer, by default the
     50k vocabulary in ``$TOKENIZER_DIR``.
     """
-    merges = load_merges(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = _table(spark, folder, "documents").select("doc_id", round_trip_digests("text", merges).alias("coded"))
+    coded = _table(spark, folder, "documents").select(
+        "doc_id", round_trip_digests("text", _tokenizer(spark, tokenizer)).alias("coded"))
     return coded.select("doc_id", "coded.n_tokens", "coded.ids_sha256", "coded.decoded_sha256")
 
 
@@ -59,3 +66,20 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document, and its group of near duplicates."""
     groups = near_duplicate_groups(_table(spark, folder, "documents"), "doc_id", "text")
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document occurs in benchmark items, and in which."""
+    items = load_items(_table(spark, folder, "benchmark"), "item_id", "text")
+    found = _table(spark, folder, "documents").select("doc_id", benchmark_matches("text", items).alias("found"))
+    return found.select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        is_contaminated(F.col("found")).alias("contaminated"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Words and greedy longest-match tokens of each document, to plan batches and budgets."""
+    counted = _table(spark, folder, "documents").select(
+        "doc_id", piece_counts("text", _tokenizer(spark, tokenizer)).alias("counted"))
+    return counted.select("doc_id", "counted.n_words", "counted.n_pieces")
