@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelvec.llm.bpe import load_merges, round_trip_digests
 from reelvec.llm.contamination import benchmark_matches, is_contaminated, load_items
 from reelvec.llm.credentials import credential_spans
+from reelvec.llm.ngram_model import log_probability, train
 from reelvec.llm.piece_counts import piece_counts
 from reelvec.llm.simhash import near_duplicate_groups
 from reelvec.session import ensure_importable
@@ -83,3 +84,16 @@ def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None)
     counted = _table(spark, folder, "documents").select(
         "doc_id", piece_counts("text", _tokenizer(spark, tokenizer)).alias("counted"))
     return counted.select("doc_id", "counted.n_words", "counted.n_pieces")
+
+
+def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a bigram model of the training documents.
+
+    One document in seven, by the checksum of its id, is held out of training.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = train(docs.where("not held_out"), "text")
+    scored = docs.select("doc_id", "held_out", log_probability("text", model).alias("scores"))
+    return scored.select("doc_id", "held_out", "scores.n_tokens", "scores.n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "scores.base_score", "scores.score")
