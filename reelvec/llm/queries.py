@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from reelvec.llm.bpe import load_merges, round_trip_digests
 from reelvec.llm.contamination import benchmark_matches, is_contaminated, load_items
 from reelvec.llm.credentials import credential_spans
+from reelvec.llm.importance import fit_quality
 from reelvec.llm.ngram_model import log_probability, train
 from reelvec.llm.piece_counts import piece_counts
 from reelvec.llm.simhash import near_duplicate_groups
+from reelvec.llm.sketches import likeness, sketch, with_next_text
 from reelvec.session import ensure_importable
 from reelvec.sources.tables import read_table
 
@@ -97,3 +99,32 @@ def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", "held_out", log_probability("text", model).alias("scores"))
     return scored.select("doc_id", "held_out", "scores.n_tokens", "scores.n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "scores.base_score", "scores.score")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, and how it tells an edit from another document.
+
+    The edited text has the last quarter replaced by as much of the next document's
+    beginning. Both likenesses are estimated from fingerprints alone.
+    """
+    pairs = with_next_text(_table(spark, folder, "documents"), "doc_id", "text")
+    size = F.char_length("text")
+    quarter = F.floor(size / 4).cast("int")
+    pairs = pairs.withColumn("edited", F.concat(
+        F.substring("text", F.lit(1), size - quarter), F.substring("next_text", F.lit(1), quarter)))
+    found = pairs.select("doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                         sketch("text").alias("own"), sketch("edited").alias("edit"), sketch("next_text").alias("next"))
+
+    def line(value: str) -> Column:
+        return F.translate(F.base64(value), "\r\n", "")
+
+    return found.select("doc_id", "n_chars", "edited_sha256", line("own").alias("fingerprint"),
+                        line("edit").alias("edited_fingerprint"), likeness("own", "edit").alias("near_edited"),
+                        likeness("own", "next").alias("near_next"))
+
+
+def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents importance resampling chooses as good text, with their weights."""
+    fitted, weights = fit_quality(
+        _table(spark, folder, "documents"), _table(spark, folder, "labels"), "doc_id", "text")
+    return weights.withColumn("chosen", fitted.chosen("doc_id", F.col("weight")))
