@@ -16,6 +16,7 @@ from reelvec.llm.bpe import load_merges, round_trip_digests
 from reelvec.llm.contamination import benchmark_matches, is_contaminated, load_items
 from reelvec.llm.credentials import credential_spans
 from reelvec.llm.importance import fit_quality
+from reelvec.llm.main_text import main_text
 from reelvec.llm.ngram_model import log_probability, train
 from reelvec.llm.piece_counts import piece_counts
 from reelvec.llm.simhash import near_duplicate_groups
@@ -128,3 +129,9 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     fitted, weights = fit_quality(
         _table(spark, folder, "documents"), _table(spark, folder, "labels"), "doc_id", "text")
     return weights.withColumn("chosen", fitted.chosen("doc_id", F.col("weight")))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, without what surrounds it."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
