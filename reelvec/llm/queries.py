@@ -16,6 +16,7 @@ from reelvec.llm.bpe import load_merges, round_trip_digests
 from reelvec.llm.contamination import benchmark_matches, is_contaminated, load_items
 from reelvec.llm.credentials import credential_spans
 from reelvec.llm.importance import fit_quality
+from reelvec.llm.line_dedup import without_repeated_lines
 from reelvec.llm.main_text import main_text
 from reelvec.llm.ngram_model import log_probability, train
 from reelvec.llm.piece_counts import piece_counts
@@ -135,3 +136,9 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page, without what surrounds it."""
     pages = _table(spark, folder, "pages").select("page_id", "url", main_text("html").alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    kept = without_repeated_lines(_table(spark, folder, "documents"), "doc_id", "text")
+    return kept.select("doc_id", "n_removed", "text")

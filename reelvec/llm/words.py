@@ -7,7 +7,7 @@ over the buffer, so no Python object is made for any word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,14 @@ def _tables(n: int) -> list[np.ndarray]:
     return _TABLES
 
 
+def prefix_hashes(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Hashes of any parts of an array of integers, given their starts and sizes."""
+    power, inverse = _tables(len(codes) + 1)
+    total = np.append(np.uint64(0), np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * power[:len(codes)],
+                                              dtype=np.uint64))
+    return lambda start, size: (total[start + size] - total[start]) * inverse[start]
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts end to end, and where each begins; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
