@@ -141,12 +141,6 @@ TOKENS_SCHEMA = ("video_path string, frame_id int, tokens array<array<float>>, "
                  "pooler array<float>, error string")
 
 
-def _frames_of(row, fps):
-    h, w, n = row["height"], row["width"], row["n_src"]
-    for k, i in CL.sampled_sources(n, row["src_fps"], fps):
-        yield k, CL.to_chw(CL.frame_hwc(row["rgb"], i, h, w))
-
-
 def encode_clips(clips: DataFrame, spec, fps: float | None = None) -> DataFrame:
     """Decode valid clips and run a patch encoder on every frame, in one Python stage.
 
@@ -163,29 +157,22 @@ def encode_clips(clips: DataFrame, spec, fps: float | None = None) -> DataFrame:
 
     def run(batches):
         encoder = load_encoder(spec)
+
+        def encoded(k, frame):
+            rows, cols, vecs = encoder(frame)
+            return {"grid_rows": rows, "grid_cols": cols, "embeddings": vecs.tolist()}, vecs.nbytes
+
         out = CL.BatchBuilder(arrow_schema)
         for row in CL.iter_clip_rows(batches):
-            for k, frame in _frames_of(row, fps):
-                try:
-                    rows, cols, vecs = encoder(frame)
-                    rec = {"video_path": row["video_path"], "frame_id": k, "grid_rows": rows,
-                           "grid_cols": cols, "embeddings": vecs.tolist()}
-                    size = vecs.nbytes
-                except Exception as exc:
-                    rec = {"video_path": row["video_path"], "frame_id": k,
-                           "error": f"{type(exc).__name__}: {exc}"}
-                    size = 64
-                b = out.add(rec, size)
-                if b is not None:
+            for values, size in CL.frames_or_error(row, fps, encoded):
+                if (b := out.add(values, size)) is not None:
                     yield b
-                if rec.get("error"):
-                    break
         b = out.flush()
         if b is not None:
             yield b
 
     cols = ["video_path", "height", "width", "src_fps", "rgb", "n_src"]
-    return CL.valid_clips(clips).select(*cols).mapInArrow(run, FEATURES_SCHEMA)
+    return CL.valid_clips(clips, CL.fingerprints(clips)).select(*cols).mapInArrow(run, FEATURES_SCHEMA)
 
 
 def encode_clip_tokens(clips: DataFrame, spec, fps: float | None = None) -> DataFrame:
@@ -199,29 +186,22 @@ def encode_clip_tokens(clips: DataFrame, spec, fps: float | None = None) -> Data
 
     def run(batches):
         encoder = load_encoder(spec)
+
+        def encoded(k, frame):
+            tokens, pooler = encoder(frame)
+            return {"tokens": tokens.tolist(), "pooler": pooler.tolist()}, tokens.nbytes
+
         out = CL.BatchBuilder(arrow_schema)
         for row in CL.iter_clip_rows(batches):
-            for k, frame in _frames_of(row, fps):
-                try:
-                    tokens, pooler = encoder(frame)
-                    rec = {"video_path": row["video_path"], "frame_id": k,
-                           "tokens": tokens.tolist(), "pooler": pooler.tolist()}
-                    size = tokens.nbytes
-                except Exception as exc:
-                    rec = {"video_path": row["video_path"], "frame_id": k,
-                           "error": f"{type(exc).__name__}: {exc}"}
-                    size = 64
-                b = out.add(rec, size)
-                if b is not None:
+            for values, size in CL.frames_or_error(row, fps, encoded):
+                if (b := out.add(values, size)) is not None:
                     yield b
-                if rec.get("error"):
-                    break
         b = out.flush()
         if b is not None:
             yield b
 
     cols = ["video_path", "height", "width", "src_fps", "rgb", "n_src"]
-    return CL.valid_clips(clips).select(*cols).mapInArrow(run, TOKENS_SCHEMA)
+    return CL.valid_clips(clips, CL.fingerprints(clips)).select(*cols).mapInArrow(run, TOKENS_SCHEMA)
 
 
 def encode_frames(frames: DataFrame, spec) -> DataFrame:

@@ -36,7 +36,9 @@ def target_size(width: Column, height: Column, size: int | None, multiple: int):
     m = F.lit(multiple)
     if size is None:
         return (F.floor(width / m) * m).cast("int"), (F.floor(height / m) * m).cast("int")
-    k = F.lit(float(size)) / F.least(width, height).cast("double")
+    short = F.least(width, height).cast("double")
+    # A side of 0 has no scale; it stays 0 and is reported as such.
+    k = F.when(short > 0, F.lit(float(size)) / short).otherwise(F.lit(0.0))
     new_w = (F.floor(F.bround(width.cast("double") * k, 0) / m) * m).cast("int")
     new_h = (F.floor(F.bround(height.cast("double") * k, 0) / m) * m).cast("int")
     return new_w, new_h
@@ -47,9 +49,14 @@ def resampled_count(n_src: Column, src_fps: Column, fps: float) -> Column:
     return F.floor(n_src.cast("double") * F.lit(float(fps)) / src_fps).cast("int")
 
 
-def source_index(k: Column, src_fps: Column, fps: float) -> Column:
-    """Source frame shown by output frame k: ceil((k+1) * src_fps / fps) - 1."""
-    return (F.ceil((k + 1).cast("double") * src_fps / F.lit(float(fps))) - 1).cast("int")
+def source_index(k: Column, src_fps: Column, fps: float, n_src: Column) -> Column:
+    """Source frame shown by output frame k: ceil((k+1) * src_fps / fps) - 1.
+
+    Rounding of rates such as 24000/1001 can lead past the last frame, which is
+    then the one shown.
+    """
+    index = F.ceil((k + 1).cast("double") * src_fps / F.lit(float(fps))) - 1
+    return F.least(index, n_src - 1).cast("int")
 
 
 def output_frames(count: Column) -> Column:

@@ -168,7 +168,7 @@ def frame_wallclock_times(spark: SparkSession, folder: str) -> DataFrame:
     p = (probed(spark, folder)
          .where(F.col("creation_time").isNotNull() & F.col("start_time").isNotNull())
          .select(F.col("path").alias("video_path"),
-                 F.to_timestamp("creation_time").alias("_created"), "start_time")
+                 F.try_to_timestamp("creation_time").alias("_created"), "start_time")
          .where(F.col("_created").isNotNull()))
     frames = read_table(spark, folder, "frame_features").select("video_path", "frame_id").distinct()
     offset_us = F.bround((F.col("start_time") + F.col("frame_id")) * F.lit(1e6), 0).cast("bigint")

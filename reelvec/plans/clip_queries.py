@@ -16,8 +16,15 @@ def _clips(spark, folder):
     return read_table(spark, folder, "raw_clips")
 
 
-def _with_invalid_report(spark, clips, name):
-    CL.invalid_clips(clips).write.parquet(shared_dir(spark, name))
+def _decoded(spark, clips, fps):
+    """Frames decoded once into the run's folder; invalid and failed clips go to tables beside them."""
+    run = shared_dir(spark, "decode")
+    fp = CL.fingerprints(clips)
+    CL.invalid_clips(fp).write.parquet(f"{run}/invalid_clips")
+    CL.decode_frames(clips, fp, fps).write.parquet(f"{run}/frames")
+    frames = spark.read.parquet(f"{run}/frames")
+    frames.where("error IS NOT NULL").select("video_path", "frame_id", "error").write.parquet(f"{run}/errors")
+    return frames.where("error IS NULL").drop("error")
 
 
 def clip_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +34,7 @@ def clip_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_clip_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Every source frame of each valid clip, channel-planar; invalid clips are reported."""
-    clips = _clips(spark, folder)
-    _with_invalid_report(spark, clips, "invalid_clips")
-    return (CL.decode_frames(clips, fps=None)
+    return (_decoded(spark, _clips(spark, folder), None)
             .select("video_path", "frame_id", "height", "width", "pixels"))
 
 
@@ -45,9 +50,7 @@ def frame_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_clip_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Frames at one per second, native size, no trim, with time labels."""
-    clips = _clips(spark, folder)
-    _with_invalid_report(spark, clips, "invalid_clips")
-    return CL.decode_frames(clips, fps=1.0)
+    return _decoded(spark, _clips(spark, folder), 1.0)
 
 
 def frame_brightness(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +61,7 @@ def frame_brightness(spark: SparkSession, folder: str) -> DataFrame:
 def resize_frames(spark: SparkSession, folder: str, size: int = 4,
                   multiple: int = 2) -> DataFrame:
     """1 frame/s frames rescaled to each clip's target size where it differs."""
-    frames = CL.decode_frames(_clips(spark, folder), fps=1.0)
+    frames = _decoded(spark, _clips(spark, folder), 1.0)
     w, h = FR.target_size(F.col("width"), F.col("height"), size, multiple)
     return EN.resize_frames(frames.withColumn("new_width", w).withColumn("new_height", h))
 

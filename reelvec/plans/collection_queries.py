@@ -49,9 +49,10 @@ def conform_patch_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_patch_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh ids, above every stored id, for each grid cell of each frame."""
-    latest = M.latest_messages(_read(spark, folder, "frame_features"))
     g = F.col("grid_rows") * F.col("grid_cols")
-    frames = materialize(latest.where(F.size("embeddings") >= g).select(
+    latest = M.latest_messages(_read(spark, folder, "frame_features").select(
+        "video_path", "frame_id", "emitted_at", "grid_rows", "grid_cols", F.size("embeddings").alias("n_vectors")))
+    frames = materialize(latest.where((g > 0) & (F.col("n_vectors") >= g)).select(
         "video_path", "frame_id", "grid_cols", g.alias("n_cells")), "grid_frames")
     base = max_id(_read(spark, folder, "patch_store"))
     ids = first_ids(frames, "n_cells", base)

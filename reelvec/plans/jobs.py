@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from reelvec.functions import vectors as V
 from reelvec.operators import collection as C
 from reelvec.operators import messages as M
-from reelvec.operators.positions import first_ids
 
 
 @dataclass
@@ -101,22 +100,21 @@ def run_patch_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest:
                        spark.read.parquet(counts))
 
 
+def fresh_id(base_id: int):
+    """A unique id above ``base_id`` for each row of a table that is written once.
+
+    Ids follow the order of rows in a task and have gaps between tasks. They end
+    at 2**63, where the addition fails instead of starting again.
+    """
+    return F.lit(base_id + 1).cast("bigint") + F.monotonically_increasing_id()
+
+
 def patch_rows(staged: DataFrame, base_id: int, reason_col: str = "patch_reason") -> DataFrame:
     """Collection rows (with fresh ids above ``base_id``) of the accepted staged frames."""
-    accepted = staged.where(F.col(reason_col).isNull())
-    with_ids = first_ids(accepted.select("video_path", "frame_id", "n_cells"), "n_cells",
-                         F.lit(base_id))
-    frames = accepted.join(with_ids.select("video_path", "frame_id", "first_id"),
-                           ["video_path", "frame_id"])
-    return _explode_with_ids(frames)
-
-
-def _explode_with_ids(frames: DataFrame) -> DataFrame:
-    g = F.greatest(F.col("n_cells"), F.lit(0))
-    return (frames.select("video_path", "frame_id", "grid_cols", "first_id",
-                          F.posexplode(F.slice("embeddings", 1, g)).alias("_pos", "embeddings"))
-            .select((F.col("first_id") + F.col("_pos")).alias("id"),
-                    "video_path",
+    cells = F.slice("embeddings", 1, F.greatest(F.col("n_cells"), F.lit(0)))
+    return (staged.where(F.col(reason_col).isNull())
+            .select("video_path", "frame_id", "grid_cols", F.posexplode(cells).alias("_pos", "embeddings"))
+            .select(fresh_id(base_id).alias("id"), "video_path",
                     F.col("frame_id").cast("smallint"),
                     F.expr("CAST(_pos DIV grid_cols AS SMALLINT)").alias("row_idx"),
                     F.expr("CAST(_pos % grid_cols AS SMALLINT)").alias("col_idx"),
@@ -131,13 +129,8 @@ def run_pooled_phase(spark: SparkSession, staged: DataFrame, base_id: int, dest:
     # The staging kernel already averaged the vectors when it knew the width.
     mean = (F.col("pooled") if "pooled" in staged.columns
             else V.elementwise_mean(F.col("embeddings"), dim))
-    with_ids = first_ids(accepted.select("video_path", "frame_id", F.lit(1).alias("_w")), "_w",
-                         F.lit(base_id))
-    rows = (accepted.join(with_ids.select("video_path", "frame_id", "first_id"),
-                          ["video_path", "frame_id"])
-            .select(F.col("first_id").alias("id"), "video_path",
-                    F.col("frame_id").cast("smallint"),
-                    V.to_float(mean).alias("frame_embeddings")))
+    rows = accepted.select(fresh_id(base_id).alias("id"), "video_path", F.col("frame_id").cast("smallint"),
+                           V.to_float(mean).alias("frame_embeddings"))
     run_concurrently(
         lambda: rows.write.mode("append").parquet(dest),
         lambda: (staged.where(F.col(reason_col).isNotNull())

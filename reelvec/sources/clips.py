@@ -22,17 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelvec.operators import frames as FR
-from reelvec.session import ensure_importable
+from reelvec.session import ensure_importable, materialize
 
 CLIP_COLUMNS = ("video_path", "width", "height", "src_fps", "start_time", "duration")
 OUTPUT_BATCH_BYTES = 16 << 20
 
 
-def fingerprinted(clips: DataFrame) -> DataFrame:
-    """Clips with ``_fp`` (SHA-256 of the buffer), ``n_bytes`` and ``frame_bytes``."""
-    return (clips.withColumn("_fp", F.sha2(F.col("rgb"), 256))
-            .withColumn("n_bytes", F.octet_length("rgb").cast("bigint"))
-            .withColumn("frame_bytes", (F.col("height").cast("bigint") * F.col("width") * 3)))
+def fingerprints(clips: DataFrame) -> DataFrame:
+    """The clips without their pixels: ``_fp`` (SHA-256 of the buffer), ``n_bytes``
+    and ``frame_bytes``, written once for all checks of a job."""
+    return materialize(clips.select(
+        *CLIP_COLUMNS, F.sha2("rgb", 256).alias("_fp"), F.octet_length("rgb").cast("bigint").alias("n_bytes"),
+        (F.col("height").cast("bigint") * F.col("width") * 3).alias("frame_bytes")), "clip_fingerprints")
 
 
 def _row_key():
@@ -41,8 +42,7 @@ def _row_key():
 
 def integrity(clips: DataFrame) -> DataFrame:
     """One row per distinct clip row with its copies and the first problem found."""
-    fp = fingerprinted(clips)
-    distinct = fp.groupBy(*CLIP_COLUMNS, "_fp", "n_bytes", "frame_bytes").agg(
+    distinct = fingerprints(clips).groupBy(*CLIP_COLUMNS, "_fp", "n_bytes", "frame_bytes").agg(
         F.count(F.lit(1)).alias("copies"))
     w = Window.partitionBy("video_path")
     d = distinct.withColumn("_variants", F.count(F.lit(1)).over(w))
@@ -57,14 +57,13 @@ def integrity(clips: DataFrame) -> DataFrame:
                     rem.alias("remainder"), problem.alias("problem"))
 
 
-def validated(clips: DataFrame, with_metadata: bool = False) -> DataFrame:
+def validated(fp: DataFrame, with_metadata: bool = False) -> DataFrame:
     """Every path with its validity: (video_path, valid, reason).
 
-    With ``with_metadata`` the clip's metadata columns and ``n_src`` are
+    ``fp`` is the table of :func:`fingerprints`. With ``with_metadata`` the clip's metadata columns and ``n_src`` are
     included, taken from its (single distinct) row, so jobs that need no pixels
     get everything from one aggregate over small columns.
     """
-    fp = fingerprinted(clips)
     meta = ([F.first(c).alias(c) for c in ("width", "height", "src_fps", "start_time",
                                            "duration")] if with_metadata else [])
     per = fp.groupBy("video_path").agg(
@@ -82,69 +81,36 @@ def validated(clips: DataFrame, with_metadata: bool = False) -> DataFrame:
 
 def valid_clip_metadata(clips: DataFrame) -> DataFrame:
     """Metadata and frame count of each valid clip, without carrying pixels."""
-    return validated(clips, with_metadata=True).where("valid").drop("valid", "reason")
+    return validated(fingerprints(clips), with_metadata=True).where("valid").drop("valid", "reason")
 
 
-MAX_BROADCAST_PATHS = 200_000
-
+def valid_clips(clips: DataFrame, fp: DataFrame) -> DataFrame:
+    """One row per valid clip (exact copies collapsed), with ``n_src`` frames.
 
-def _row_identity(clips: DataFrame):
-    """(file, row index) columns of each row when it was read from files, else None."""
-    try:
-        clips.select("_metadata.file_path", "_metadata.row_index")
-    except Exception:
-        return None
-    return F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    A path with one row is decided on that row, where it is read. Only paths with
+    several rows move their pixels. The two are told apart by 20 bits of the
+    path's hash, at most a million values whatever the number of paths.
+    """
+    def place(path: str):
+        return F.pmod(F.xxhash64(path), F.lit(1 << 20))
 
+    repeated = materialize(fp.groupBy("video_path").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct(_row_key()).alias("_variants"))
+        .where("_rows > 1"), "clip_copies")
+    places = F.broadcast(repeated.select(place("video_path").alias("_place")).distinct())
+    size = F.octet_length("rgb")
+    frame = F.col("height").cast("bigint") * F.col("width") * 3
+    whole = clips.where((size > 0) & (frame > 0)).where(size % frame == 0).withColumn(
+        "n_src", (size / frame).cast("int"))
+    shared = place("video_path") == F.col("_place")
+    moved = (whole.join(places, shared, "left_semi").join(repeated, "video_path", "left")
+             .where("_variants IS NULL OR _variants = 1").select(whole.columns)
+             .dropDuplicates(["video_path"]))
+    return whole.join(places, shared, "left_anti").unionByName(moved)
 
-def valid_clips(clips: DataFrame) -> DataFrame:
-    """One row per valid clip (exact copies collapsed), with ``n_src`` frames.
 
-    A clip's buffer length is checked on its own row; only paths with several
-    physical rows need a path-level decision (conflicting content, or which
-    identical copy to keep). Those are decided on a small table of
-    fingerprints and row identities, and the clip rows are filtered against it
-    without moving their pixel buffers (the table is broadcast when it is
-    measured to be small).
-    """
-    ident = _row_identity(clips)
-    if ident is None:
-        return _valid_clips_by_shuffle(clips)
-    file_col, row_col = ident
-    fp = (fingerprinted(clips).withColumn("_file", file_col).withColumn("_row", row_col))
-    length_ok = ((F.col("n_bytes") > 0) & (F.col("frame_bytes") > 0)
-                 & (F.col("n_bytes") % F.col("frame_bytes") == 0))
-    multi = (fp.groupBy("video_path")
-             .agg(F.count(F.lit(1)).alias("_copies"),
-                  F.count_distinct(_row_key()).alias("_variants"),
-                  F.min(F.struct("_file", "_row")).alias("_keep"))
-             .where(F.col("_copies") > 1)
-             .select("video_path", "_variants", F.col("_keep._file").alias("_kfile"),
-                     F.col("_keep._row").alias("_krow")))
-    from reelvec.session import materialize
-    multi = materialize(multi, "clip_copies")
-    small = multi.count() <= MAX_BROADCAST_PATHS
-    side = F.broadcast(multi) if small else multi
-    j = fp.join(side, "video_path", "left")
-    keep = length_ok & (F.col("_variants").isNull()
-                        | ((F.col("_variants") == 1) & (F.col("_file") == F.col("_kfile"))
-                           & (F.col("_row") == F.col("_krow"))))
-    return (j.where(keep).drop("_variants", "_kfile", "_krow", "_file", "_row")
-            .withColumn("n_src", (F.col("n_bytes") / F.col("frame_bytes")).cast("int")))
-
-
-def _valid_clips_by_shuffle(clips: DataFrame) -> DataFrame:
-    """``valid_clips`` for in-memory inputs that carry no file row identity."""
-    fp = fingerprinted(clips)
-    ok = validated(clips).where("valid").select("video_path")
-    chosen = fp.join(ok, "video_path", "left_semi")
-    w = Window.partitionBy("video_path").orderBy("_fp")
-    one = chosen.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    return one.withColumn("n_src", (F.col("n_bytes") / F.col("frame_bytes")).cast("int"))
-
-
-def invalid_clips(clips: DataFrame) -> DataFrame:
-    return validated(clips).where(~F.col("valid")).select("video_path", "reason")
+def invalid_clips(fp: DataFrame) -> DataFrame:
+    return validated(fp).where(~F.col("valid")).select("video_path", "reason")
 
 
 # ------------------------------------------------------------------ decoding
@@ -160,12 +126,13 @@ def to_chw(frame: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(frame.transpose(2, 0, 1))
 
 
-def sampled_sources(n_src: int, src_fps: float, fps: float | None) -> list[tuple[int, int]]:
+def sampled_sources(n_src: int, src_fps: float, fps: float | None) -> Iterator[tuple[int, int]]:
     """(output frame, source frame) pairs of constant-rate sampling; all frames if no fps."""
     if fps is None:
-        return [(i, i) for i in range(n_src)]
-    count = int(np.floor(n_src * fps / src_fps))
-    return [(k, int(np.ceil((k + 1) * src_fps / fps)) - 1) for k in range(max(count, 0))]
+        yield from ((i, i) for i in range(n_src))
+        return
+    for k in range(int(np.floor(n_src * fps / src_fps))):
+        yield k, min(int(np.ceil((k + 1) * src_fps / fps)), n_src) - 1
 
 
 def iter_clip_rows(batches: Iterator[pa.RecordBatch]):
@@ -202,46 +169,57 @@ class BatchBuilder:
 
 
 FRAMES_SCHEMA = ("video_path string, frame_id int, ts double, height int, width int, "
-                 "pixels binary")
+                 "pixels binary, error string")
+
 
+def frames_or_error(row: dict, fps: float | None, result) -> Iterator[tuple[dict, int]]:
+    """``result(k, frame)`` of a clip's frames as output rows with their sizes.
 
-def decode_frames(clips: DataFrame, fps: float | None = 1.0, labels: str = "fixed") -> DataFrame:
-    """Decode valid clips to channel-planar frames.
+    What fails, be it the frame rate, the buffer or the result, ends this clip with
+    a row that has the ``error``; the frames before it and the other clips stay.
+    """
+    k = 0
+    try:
+        for k, i in sampled_sources(row["n_src"], row["src_fps"], fps):
+            values, size = result(k, to_chw(frame_hwc(row["rgb"], i, row["height"], row["width"])))
+            yield {"video_path": row["video_path"], "frame_id": k, **values}, size
+    except Exception as exc:
+        yield {"video_path": row["video_path"], "frame_id": k, "error": f"{type(exc).__name__}: {exc}"}, 64
+
+
+def decode_frames(clips: DataFrame, fp: DataFrame, fps: float | None = 1.0) -> DataFrame:
+    """Decode valid clips to channel-planar frames; ``error`` tells why a clip ended early.
 
     ``fps`` samples at a constant rate (None keeps every source frame).
     ``ts`` is ``start_time + k / fps`` for sampled frames, or spread evenly
-    over ``duration`` when ``fps`` is None.
+    over ``duration`` when ``fps`` is None. ``fp`` is the clips' table of
+    :func:`fingerprints`.
     """
     arrow_schema = pa.schema([("video_path", pa.string()), ("frame_id", pa.int32()),
                               ("ts", pa.float64()), ("height", pa.int32()),
-                              ("width", pa.int32()), ("pixels", pa.binary())])
+                              ("width", pa.int32()), ("pixels", pa.binary()), ("error", pa.string())])
 
     def run(batches):
         out = BatchBuilder(arrow_schema)
         for row in iter_clip_rows(batches):
-            h, w, n = row["height"], row["width"], row["n_src"]
-            pairs = sampled_sources(n, row["src_fps"], fps)
-            for k, i in pairs:
-                chw = to_chw(frame_hwc(row["rgb"], i, h, w))
+            def frame(k, chw, row=row):
                 if fps is not None:
                     ts = row["start_time"] + k * (1.0 / fps)
                 elif row["duration"] is None:
                     ts = None
-                elif n == 1:
-                    ts = row["start_time"]
                 else:
-                    ts = row["start_time"] + k * row["duration"] / (n - 1)
-                b = out.add({"video_path": row["video_path"], "frame_id": k, "ts": ts,
-                             "height": h, "width": w, "pixels": chw.tobytes()}, chw.nbytes)
-                if b is not None:
+                    ts = row["start_time"] + k * row["duration"] / max(row["n_src"] - 1, 1)
+                return {"ts": ts, "height": row["height"], "width": row["width"], "pixels": chw.tobytes()}, chw.nbytes
+
+            for values, size in frames_or_error(row, fps, frame):
+                if (b := out.add(values, size)) is not None:
                     yield b
-        b = out.flush()
-        if b is not None:
+        if (b := out.flush()) is not None:
             yield b
 
     ensure_importable(clips.sparkSession)
     cols = ["video_path", "height", "width", "src_fps", "start_time", "duration", "rgb", "n_src"]
-    return valid_clips(clips).select(*cols).mapInArrow(run, FRAMES_SCHEMA)
+    return valid_clips(clips, fp).select(*cols).mapInArrow(run, FRAMES_SCHEMA)
 
 
 def frame_brightness(clips: DataFrame) -> DataFrame:
@@ -268,24 +246,23 @@ def frame_brightness(clips: DataFrame) -> DataFrame:
             yield b
 
     ensure_importable(clips.sparkSession)
-    return (valid_clips(clips).select("video_path", "height", "width", "rgb", "n_src")
+    return (valid_clips(clips, fingerprints(clips)).select("video_path", "height", "width", "rgb", "n_src")
             .mapInArrow(run, "video_path string, frame_id int, luma double")
             .withColumn("dark", F.col("luma") < 16))
 
 
 def resample_index_table(clips: DataFrame, fps: float = 1.0) -> DataFrame:
     """Output frame -> source frame of constant-rate sampling, from clip metadata only."""
-    v = valid_clip_metadata(clips).select("video_path", "n_src", "src_fps")
+    v = valid_clip_metadata(clips).select("video_path", "n_src", "src_fps").where("src_fps > 0")
     count = FR.resampled_count(F.col("n_src"), F.col("src_fps"), fps)
-    return (v.select("video_path", "src_fps",
+    return (v.select("video_path", "src_fps", "n_src",
                      F.explode(FR.output_frames(count)).alias("out_frame"))
             .select("video_path", "out_frame",
-                    FR.source_index(F.col("out_frame"), F.col("src_fps"), fps).alias("src_frame")))
+                    FR.source_index(F.col("out_frame"), F.col("src_fps"), fps, F.col("n_src")).alias("src_frame")))
 
 
 def timestamp_table(clips: DataFrame, fps: float = 1.0) -> DataFrame:
     """Frame time labels in both modes: 'fps' (fixed step) and 'spread' (over duration)."""
-    from reelvec.session import materialize
     v = materialize(valid_clip_metadata(clips).select(
         "video_path", "n_src", "src_fps", "start_time", "duration"), "clip_metadata")
     k = FR.resampled_count(F.col("n_src"), F.col("src_fps"), fps)

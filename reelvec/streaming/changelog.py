@@ -8,15 +8,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of files, on any file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(place).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` (and files added later under that name) as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+                 files_per_trigger: int = 256) -> DataFrame:
+    """Read the table ``<folder>/<name>.parquet`` as a stream.
+
+    A table stored as a folder also yields the files that arrive in it later. A
+    micro-batch takes at most ``files_per_trigger`` files, so that the first one
+    doesn't hold the whole table.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxFilesPerTrigger", files_per_trigger))
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A file source watches folders: watch the parent for this one name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def batch_folder(out: str, batch_id: int) -> str:

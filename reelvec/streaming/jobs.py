@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelvec.functions import logs as L
 from reelvec.operators import collection as C
 from reelvec.operators import messages as M
-from reelvec.operators.positions import first_ids
 from reelvec.plans import jobs as J
 from reelvec.plans.log_queries import video_status
 from reelvec.streaming.changelog import batch_folder, latest, run_changelog, stream_table
@@ -35,15 +34,33 @@ def frame_progress(spark: SparkSession, folder: str, work: str) -> DataFrame:
             .select("video_path", "frames", "messages", "last_emitted", "max_frame"))
 
 
+def newer_messages(batch: DataFrame, batch_id: int, log: str) -> DataFrame:
+    """The batch's latest message per frame, if none so late came in an earlier batch.
+
+    ``log`` holds the earlier batches' rows with their frame and ``emitted_at``. Only
+    these columns are read, so no vectors are kept as state.
+    """
+    spark = batch.sparkSession
+    latest = M.latest_messages(batch)
+    if batch_id == 0 or not C.table_exists(spark, log):
+        return latest
+    before = spark.read.parquet(log).where(F.col("batch_id") < batch_id).groupBy(*M.FRAME_KEY).agg(
+        F.max("emitted_at").alias("_before"))
+    return (latest.join(before, [*M.FRAME_KEY], "left")
+            .where("_before IS NULL OR emitted_at > _before").drop("_before"))
+
+
 def dedupe_messages(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Latest message per frame, however late or often its copies arrive."""
-    stream = stream_table(spark, folder, "frame_features")
-    cols = ["grid_rows", "grid_cols", "embeddings", "emitted_at"]
-    agg = stream.groupBy("video_path", "frame_id").agg(
-        F.max_by(F.struct(*cols), "emitted_at").alias("m"))
-    run_changelog(agg, f"{work}/latest", f"{work}/_checkpoints/latest")
-    out = latest(spark, f"{work}/latest", ["video_path", "frame_id"])
-    return out.select("video_path", "frame_id", *[F.col(f"m.{c}").alias(c) for c in cols])
+    out = f"{work}/latest"
+
+    def handle(batch_df: DataFrame, batch_id: int) -> None:
+        newer_messages(batch_df, batch_id, out).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+
+    run_changelog(stream_table(spark, folder, "frame_features"), out, f"{work}/_checkpoints/latest",
+                  mode="append", handler=handle)
+    return latest(spark, out, ["video_path", "frame_id"]).select(
+        "video_path", "frame_id", "grid_rows", "grid_cols", "embeddings", "emitted_at")
 
 
 def run_status(spark: SparkSession, folder: str, work: str) -> DataFrame:
@@ -67,60 +84,45 @@ def video_status_final(agg: DataFrame) -> DataFrame:
 def patch_append(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Streaming patch extraction with exactly-once batches.
 
-    The state store keeps the latest message per frame. Each micro-batch gets
-    the frames whose latest message changed, checks them like the batch job,
-    and writes accepted rows, rejected frames and per-frame decisions into its
-    own batch folders. Ids continue after every id already stored, including
-    those of earlier batches. The collection is the accepted rows of each
-    frame's most recent decision.
+    Each micro-batch takes the messages that are newer than what earlier batches
+    had of their frame, checks them like the batch job, and writes accepted rows,
+    rejected frames and per-frame decisions into its own batch folders. A copy of
+    a message adds nothing, however late. Ids continue after every id already
+    stored. The collection is the accepted rows of each frame's latest decision.
     """
     fields = spark.read.parquet(f"{folder}/collection_fields.parquet")
     specs = C.require_declared(fields, C.PATCH_COLLECTION, C.PATCH_FIELDS)
     dim = C.field_option(specs, "embeddings", "dim")
     max_len = C.field_option(specs, "video_path", "max_length")
     store = spark.read.parquet(f"{folder}/patch_store.parquet")
-    stream = stream_table(spark, folder, "frame_features")
-    cols = ["grid_rows", "grid_cols", "embeddings", "emitted_at"]
-    agg = stream.groupBy("video_path", "frame_id").agg(
-        F.max_by(F.struct(*cols), "emitted_at").alias("m"))
     rows_dir, decision_dir, quarantine_dir = (f"{work}/collection", f"{work}/decisions",
                                              f"{work}/quarantine")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         s = batch_df.sparkSession
-        frames = batch_df.select("video_path", "frame_id",
-                                 *[F.col(f"m.{c}").alias(c) for c in cols])
-        frames = frames.withColumn("patch_reason", M.patch_reject_reason(dim, max_len)) \
-            .withColumn("n_cells", F.col("grid_rows") * F.col("grid_cols"))
         stage = batch_folder(f"{work}/staged", batch_id)
-        frames.write.mode("overwrite").parquet(stage)
+        (newer_messages(batch_df, batch_id, decision_dir)
+         .withColumn("patch_reason", M.patch_reject_reason(dim, max_len))
+         .withColumn("n_cells", F.col("grid_rows") * F.col("grid_cols"))
+         .write.mode("overwrite").parquet(stage))
         staged = s.read.parquet(stage)
         prior = [store]
-        try:
-            prior.append(s.read.parquet(rows_dir).where(F.col("batch_id") != batch_id)
-                         .select("id"))
-        except Exception:
-            pass
+        if batch_id and C.table_exists(s, rows_dir):
+            prior.append(s.read.parquet(rows_dir).where(F.col("batch_id") < batch_id).select("id"))
         base = J._max_existing_id(prior)
-        accepted = staged.where(F.col("patch_reason").isNull())
-        ids = first_ids(accepted.select("video_path", "frame_id", "n_cells"), "n_cells",
-                        F.lit(base))
-        rows = J._explode_with_ids(accepted.join(
-            ids.select("video_path", "frame_id", "first_id"), ["video_path", "frame_id"]))
-        rows.write.mode("overwrite").parquet(batch_folder(rows_dir, batch_id))
+        J.patch_rows(staged, base).write.mode("overwrite").parquet(batch_folder(rows_dir, batch_id))
         (staged.where(F.col("patch_reason").isNotNull())
          .select("video_path", "frame_id", F.col("patch_reason").alias("reason"))
          .write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id)))
-        (staged.select("video_path", "frame_id", F.col("patch_reason").isNull().alias("accepted"))
+        (staged.select("video_path", "frame_id", "emitted_at", F.col("patch_reason").isNull().alias("accepted"))
          .write.mode("overwrite").parquet(batch_folder(decision_dir, batch_id)))
 
-    run_changelog(agg, rows_dir, f"{work}/_checkpoints/append", handler=handle)
-    decisions = spark.read.parquet(decision_dir)
-    from pyspark.sql import Window
+    run_changelog(stream_table(spark, folder, "frame_features"), rows_dir, f"{work}/_checkpoints/append",
+                  mode="append", handler=handle)
     w = Window.partitionBy("video_path", "frame_id").orderBy(F.col("batch_id").desc())
-    current = (decisions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 AND accepted")
-               .select("video_path", F.col("frame_id").cast("smallint").alias("frame_id"),
-                       "batch_id"))
-    rows = spark.read.parquet(rows_dir)
-    return (rows.join(current, ["video_path", "frame_id", "batch_id"], "left_semi")
+    current = (spark.read.parquet(decision_dir).withColumn("_rn", F.row_number().over(w))
+               .where("_rn = 1 AND accepted")
+               .select("video_path", F.col("frame_id").cast("smallint").alias("frame_id"), "batch_id"))
+    return (spark.read.parquet(rows_dir)
+            .join(current, ["video_path", "frame_id", "batch_id"], "left_semi")
             .select("id", "video_path", "frame_id", "row_idx", "col_idx", "embeddings"))

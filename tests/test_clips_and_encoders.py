@@ -34,12 +34,12 @@ def clips(spark):
 
 def test_split_frames_layout(spark):
     df = spark.createDataFrame([("v", 2, 1, 1.0, 0.0, 2.0, bytes(range(12)))], SCHEMA)
-    frames = CL.decode_frames(df, fps=None).orderBy("frame_id").collect()
+    frames = CL.decode_frames(df, CL.fingerprints(df), fps=None).orderBy("frame_id").collect()
     assert [list(r.pixels) for r in frames] == [[0, 3, 1, 4, 2, 5], [6, 9, 7, 10, 8, 11]]
 
 
 def test_validity_and_integrity(clips):
-    valid = {r.video_path for r in CL.valid_clips(clips).collect()}
+    valid = {r.video_path for r in CL.valid_clips(clips, CL.fingerprints(clips)).collect()}
     assert valid == {"clips/1.mp4", "clips/2.mp4", "clips/4.mp4"}
     problems = [(r.video_path, r.problem, r.copies) for r in CL.integrity(clips).collect()]
     assert ("clips/4.mp4", None, 2) in problems
@@ -51,7 +51,7 @@ def test_validity_and_integrity(clips):
 
 def test_decode_at_one_fps_matches_loops(clips):
     got = {(r.video_path, r.frame_id): (r.ts, bytes(r.pixels))
-           for r in CL.decode_frames(clips, fps=1.0).collect()}
+           for r in CL.decode_frames(clips, CL.fingerprints(clips), fps=1.0).collect()}
     # clip 2: 5 frames at 2 fps -> 2 output frames showing source frames 1 and 3
     for k, i in [(0, 1), (1, 3)]:
         want = bytes(pixel(2, i, y, x, c) for c in range(3) for y in range(4) for x in range(6))
@@ -142,3 +142,18 @@ def test_brightness_matches_direct_mean(clips):
             value, dark = got[(f"clips/{v}.mp4", f)]
             assert abs(value - luma) < 1e-9 and dark == (luma < 16)
     assert len(got) == 3 + 5 + 1
+
+
+def test_a_rounded_frame_rate_stays_within_the_clip_and_failures_stay_apart(spark):
+    # Made-up clips: a long one at 24000/1001 frames/s, one without a usable rate, and a plain one.
+    n, rate = 120_000, 24000 / 1001
+    rows = [("long", 1, 1, rate, 0.0, None, bytes(3 * n)), ("no rate", 1, 1, 0.0, 0.0, None, bytes(30)),
+            ("plain", 1, 1, 1.0, 0.0, None, bytes(range(6)))]
+    clips = spark.createDataFrame(rows, "video_path string, width int, height int, src_fps double, "
+                                        "start_time double, duration double, rgb binary")
+    frames = CL.decode_frames(clips, CL.fingerprints(clips), fps=1.0)
+    counts = {r.video_path: (r["frames"], r.errors) for r in frames.groupBy("video_path").agg(
+        F.count("pixels").alias("frames"), F.count("error").alias("errors")).collect()}
+    assert counts == {"long": (5005, 0), "no rate": (0, 1), "plain": (2, 0)}
+    last = CL.resample_index_table(clips).where("video_path = 'long'").agg(F.max("src_frame")).first()[0]
+    assert last == n - 1 == list(CL.sampled_sources(n, rate, 1.0))[-1][1]

@@ -100,7 +100,7 @@ def test_resample_source_indexes(spark):
         df = spark.createDataFrame([(n, src)], "n int, src double")
         k = FR.resampled_count(F.col("n"), F.col("src"), fps)
         got = (df.select(F.explode(FR.output_frames(k)).alias("k"), "src")
-               .select(FR.source_index(F.col("k"), F.col("src"), fps).alias("i"))
+               .select(FR.source_index(F.col("k"), F.col("src"), fps, F.lit(10**6)).alias("i"))
                .collect())
         assert [r["i"] for r in got] == want
 

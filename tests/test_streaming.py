@@ -17,23 +17,33 @@ from tests.compare import assert_same, duck, rows
 
 @pytest.fixture()
 def split_folder(sf001):
-    """A copy of the sf0.01 tables whose messages and log arrive in two files."""
+    """A copy of the tables whose messages and log are folders that get a second file later."""
     folder = tempfile.mkdtemp(prefix="reelvec-stream-")
-    for name in os.listdir(sf001):
-        if name.endswith(".parquet"):
-            shutil.copy(os.path.join(sf001, name), os.path.join(folder, name))
     held_back = {}
-    for table in ("frame_features", "worker_log"):
-        t = pq.read_table(os.path.join(sf001, f"{table}.parquet"))
+    for name in os.listdir(sf001):
+        if name not in ("frame_features.parquet", "worker_log.parquet"):
+            if name.endswith(".parquet"):
+                shutil.copyfile(os.path.join(sf001, name), os.path.join(folder, name))
+            continue
+        t = pq.read_table(os.path.join(sf001, name))
         cut = t.num_rows * 2 // 3
-        pq.write_table(t.slice(0, cut), os.path.join(folder, f"{table}.parquet"))
-        held_back[table] = t.slice(cut)
+        os.mkdir(os.path.join(folder, name))
+        pq.write_table(t.slice(0, cut), os.path.join(folder, name, "part-0.parquet"))
+        held_back[name] = t.slice(cut)
     return folder, held_back
 
 
 def _arrive(folder, held_back):
     for table, rest in held_back.items():
-        pq.write_table(rest, os.path.join(folder, f"{table}_later.parquet"))
+        pq.write_table(rest, os.path.join(folder, table, "part-1.parquet"))
+
+
+def test_a_table_of_one_file_is_read_without_its_neighbours(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="reelvec-stream-")
+    for name in ("frame_features.parquet", "frame_features_old.parquet"):
+        shutil.copyfile(os.path.join(sf001, "frame_features.parquet"), os.path.join(folder, name))
+    work = tempfile.mkdtemp(prefix="reelvec-stream-work-")
+    assert_same(SJ.frame_progress(spark, folder, work), duck(sf001), SQ.STREAM_FRAME_PROGRESS_SQL)
 
 
 def test_stream_jobs_resume_and_match_batch(spark, sf001, split_folder):
@@ -87,16 +97,22 @@ def _messages(rows):
 def test_latest_version_wins_however_late(spark, sf001):
     folder = tempfile.mkdtemp(prefix="reelvec-late-")
     for name in ("collection_fields", "patch_store"):
-        shutil.copy(os.path.join(sf001, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    table = os.path.join(folder, "frame_features.parquet")
+    os.mkdir(table)
     work = tempfile.mkdtemp(prefix="reelvec-late-work-")
-    # frame 0: accepted at hour 1; frame 1: accepted at hour 1.
-    pq.write_table(_messages([("/made/up/a.mp4", 0, 2, 16, 1), ("/made/up/a.mp4", 1, 2, 16, 1)]),
-                   os.path.join(folder, "frame_features.parquet"))
-    SJ.patch_append(spark, folder, work)
-    # Later file: a newer version of frame 0 that is rejected (too few vectors), and an
-    # older copy of frame 1 that must not replace the newer one already stored.
+    # Frames 0 and 1 are accepted at hour 1.
+    first = _messages([("/made/up/a.mp4", 0, 2, 16, 1), ("/made/up/a.mp4", 1, 2, 16, 1)])
+    pq.write_table(first, os.path.join(table, "part-0.parquet"))
+    assert SJ.patch_append(spark, folder, work).count() == 4
+    # The same messages again add no row, not even to the stored files.
+    pq.write_table(first, os.path.join(table, "part-1.parquet"))
+    assert SJ.patch_append(spark, folder, work).count() == 4
+    assert spark.read.parquet(f"{work}/collection").count() == 4
+    # A newer version of frame 0 is rejected (too few vectors), and an older copy of
+    # frame 1 must not replace the newer one already stored.
     pq.write_table(_messages([("/made/up/a.mp4", 0, 1, 16, 5), ("/made/up/a.mp4", 1, 2, 15, 0)]),
-                   os.path.join(folder, "frame_features_later.parquet"))
+                   os.path.join(table, "part-2.parquet"))
     out = SJ.patch_append(spark, folder, work).collect()
     assert sorted((r.frame_id, r.col_idx) for r in out) == [(1, 0), (1, 1)]
     assert all(len(r.embeddings) == 16 for r in out)
