@@ -8,15 +8,16 @@ maintains the stored table: append, dedupe, purge, upsert and preview.
 
 from __future__ import annotations
 
-import os
 import time
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelvec.functions.paths import utf8_length
+from reelvec.session import ensure_importable, materialize
 
 # Declared type name -> Spark type name (simpleString). Matched case-sensitively;
 # ARRAY is declared without an element type, so it has no Spark type.
@@ -168,6 +169,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def require_types(table: DataFrame, specs: list[FieldSpec]) -> None:
+    """Fail unless a stored table has the declared columns with the declared types."""
+    want = {s.name: DTYPE_TO_SPARK.get(s.dtype) for s in specs}
+    got = {f.name: f.dataType.simpleString() for f in table.schema}
+    wrong = {name: got.get(name) for name, kind in want.items() if got.get(name) != kind}
+    if wrong:
+        raise ValueError(f"stored columns {wrong} differ from the declaration {want}")
+
+
 def create_collections(spark: SparkSession, fields: DataFrame, root: str) -> dict[str, str]:
     """Create every valid declared collection that is absent; skip invalid ones."""
     checked = validate_declarations(fields)
@@ -289,108 +299,60 @@ class VectorStoreClient:
     def create_collection(self, name: str, fields: list[FieldSpec]) -> None:
         raise NotImplementedError
 
-    def insert(self, name: str, rows: list[dict]) -> None:
+    def insert(self, name: str, rows: pa.RecordBatch) -> None:
         raise NotImplementedError
 
     def close(self) -> None:
         pass
 
 
-# Declared type -> Arrow type name, for stores that keep Arrow/Parquet files.
-DTYPE_TO_ARROW = {"BOOL": "bool", "INT8": "int8", "INT16": "int16", "INT32": "int32",
-                  "INT64": "int64", "FLOAT": "float32", "DOUBLE": "float64",
-                  "STRING": "string", "VARCHAR": "string", "BINARY_VECTOR": "binary",
-                  "FLOAT_VECTOR": "list<float32>", "FLOAT16_VECTOR": "list<float32>",
-                  "BFLOAT16_VECTOR": "list<float32>"}
-
-
-def _arrow_schema(fields: list[dict]):
-    import pyarrow as pa
-    simple = {"bool": pa.bool_(), "int8": pa.int8(), "int16": pa.int16(), "int32": pa.int32(),
-              "int64": pa.int64(), "float32": pa.float32(), "float64": pa.float64(),
-              "string": pa.string(), "binary": pa.binary(),
-              "list<float32>": pa.list_(pa.float32())}
-    return pa.schema([(f["name"], simple[DTYPE_TO_ARROW[f["dtype"]]]) for f in fields])
-
-
-class ParquetFolderClient(VectorStoreClient):
-    """A store that keeps each collection as a folder of Parquet batch files.
-
-    The declared fields are saved with the collection and every batch is
-    written with their types. Each batch is named after its first row, so a
-    retried task overwrites its own earlier attempt instead of adding rows.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def has_collection(self, name):
-        return os.path.isdir(os.path.join(self.root, name))
-
-    def create_collection(self, name, fields):
-        import json
-        os.makedirs(os.path.join(self.root, name), exist_ok=True)
-        with open(os.path.join(self.root, name, "_fields.json"), "w") as fh:
-            json.dump([{"name": f.name, "dtype": f.dtype} for f in fields], fh)
-
-    def insert(self, name, rows):
-        import hashlib
-        import json
-
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-        if not rows:
-            return
-        with open(os.path.join(self.root, name, "_fields.json")) as fh:
-            schema = _arrow_schema(json.load(fh))
-        first = rows[0]
-        key = f"{first['video_path']}|{first['frame_id']}|{first['row_idx']}|{first['col_idx']}"
-        fname = hashlib.sha1(key.encode("utf-8")).hexdigest() + ".parquet"
-        table = pa.Table.from_pylist(rows, schema=schema)
-        tmp = os.path.join(self.root, name, "." + fname)
-        pq.write_table(table, tmp)
-        os.replace(tmp, os.path.join(self.root, name, fname))
-
-
-@dataclass(frozen=True)
-class ParquetFolderStore:
-    """Picklable factory for :class:`ParquetFolderClient`."""
-    root: str
-
-    def __call__(self) -> VectorStoreClient:
-        return ParquetFolderClient(self.root)
-
-
 def send_batches(rows: DataFrame, collection: str, client_factory, batch_size: int = 1000,
-                 retries: int = 3, backoff_s: float = 0.5) -> None:
+                 retries: int = 3, backoff_s: float = 0.5) -> DataFrame:
     """Send rows to an external store, one client per task, in batches of at
     most ``batch_size`` rows that never span frames.
 
-    Rows are clustered by frame and sorted by cell inside each task; a batch
-    that keeps failing after ``retries`` attempts fails the task (and, after
-    Spark's own task retries, the job).
+    Rows are clustered by frame and sorted by cell inside each task, and reach the
+    client as Arrow batches. One that keeps failing after ``retries`` attempts
+    fails the task (and, after Spark's own task retries, the job). Returns what
+    was sent: a row (video_path, frame_id, batch_no, n_rows) for each batch.
     """
-    cols = rows.columns
-
-    def write_partition(it):
+    schema = pa.schema([("video_path", pa.string()), ("frame_id", pa.int32()), ("batch_no", pa.int32()),
+                        ("n_rows", pa.int32())])
+
+    def frames(batches):
+        """The rows of one frame after another."""
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables(
+                [held, pa.Table.from_batches([batch])])
+            keys = list(zip(table["video_path"].to_pylist(), table["frame_id"].to_pylist()))
+            start = 0
+            for end in range(1, len(keys)):
+                if keys[end] != keys[start]:
+                    yield table.slice(start, end - start)
+                    start = end
+            held = table.slice(start)
+        if held is not None and held.num_rows:
+            yield held
+
+    def send(batches):
         client = client_factory()
         try:
-            batch, key = [], None
-            for r in it:
-                k = (r["video_path"], r["frame_id"])
-                if batch and (k != key or len(batch) >= batch_size):
-                    _insert_with_retry(client, collection, batch, retries, backoff_s)
-                    batch = []
-                key = k
-                batch.append({c: r[c] for c in cols})
-            if batch:
-                _insert_with_retry(client, collection, batch, retries, backoff_s)
+            for frame in frames(batches):
+                sent = []
+                for number, start in enumerate(range(0, frame.num_rows, batch_size)):
+                    part = frame.slice(start, batch_size).combine_chunks().to_batches()[0]
+                    _insert_with_retry(client, collection, part, retries, backoff_s)
+                    sent.append({"video_path": frame["video_path"][0].as_py(), "frame_id": frame["frame_id"][0].as_py(),
+                                 "batch_no": number, "n_rows": part.num_rows})
+                yield pa.RecordBatch.from_pylist(sent, schema)
         finally:
             client.close()
 
-    (rows.repartition("video_path", "frame_id")
-     .sortWithinPartitions("video_path", "frame_id", "row_idx", "col_idx")
-     .foreachPartition(write_partition))
+    ensure_importable(rows.sparkSession)
+    return materialize(rows.repartition("video_path", "frame_id")
+                       .sortWithinPartitions("video_path", "frame_id", "row_idx", "col_idx")
+                       .mapInArrow(send, "video_path string, frame_id int, batch_no int, n_rows int"), "sent_batches")
 
 
 def _insert_with_retry(client, collection, batch, retries, backoff_s):

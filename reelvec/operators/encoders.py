@@ -135,6 +135,30 @@ class OnnxPatchEncoder:
         return encode
 
 
+@dataclass(frozen=True)
+class OnnxPatchModel:
+    """An ONNX model of patch values, given as the file's bytes.
+
+    It takes ``(frames, patches, 3*patch*patch)`` float32 values scaled to [0, 1],
+    each patch in (channel, dy, dx) order, and returns one vector per patch.
+    """
+    model: bytes
+    patch: int = 2
+
+    def build(self):
+        import onnxruntime as ort
+        options = ort.SessionOptions()
+        options.intra_op_num_threads = 1  # Spark runs one task per core
+        session = ort.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
+        name = session.get_inputs()[0].name
+
+        def encode(frame: np.ndarray):
+            _, h, w = frame.shape
+            values = patch_values(frame, self.patch).astype(np.float32) / 255.0
+            return h // self.patch, w // self.patch, session.run(None, {name: values[None]})[0][0]
+        return encode
+
+
 FEATURES_SCHEMA = ("video_path string, frame_id int, grid_rows int, grid_cols int, "
                    "embeddings array<array<float>>, error string")
 TOKENS_SCHEMA = ("video_path string, frame_id int, tokens array<array<float>>, "

@@ -53,6 +53,15 @@ def decode_clip_frames(spark: SparkSession, folder: str) -> DataFrame:
     return _decoded(spark, _clips(spark, folder), 1.0)
 
 
+def skip_static_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Which 1 frame/s frames the encoder needs; the others reuse the last encoded frame's vectors."""
+    run, clips = shared_dir(spark, "static_frames"), _clips(spark, folder)
+    CL.static_frames(clips, CL.fingerprints(clips)).write.parquet(f"{run}/frames")
+    frames = spark.read.parquet(f"{run}/frames")
+    frames.where("error IS NOT NULL").select("video_path", "frame_id", "error").write.parquet(f"{run}/errors")
+    return frames.where("error IS NULL").drop("error")
+
+
 def frame_brightness(spark: SparkSession, folder: str) -> DataFrame:
     """Mean luma of every source frame; dark frames are below 16."""
     return CL.frame_brightness(_clips(spark, folder))

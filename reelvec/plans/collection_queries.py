@@ -19,13 +19,14 @@ def _read(spark, folder, name):
     return read_table(spark, folder, name)
 
 
-def create_collections(spark: SparkSession, folder: str) -> DataFrame:
+def create_collections(spark: SparkSession, folder: str, collections: str | None = None) -> DataFrame:
     """Typed schemas for the declared fields, with invalid declarations flagged.
 
-    Also creates every valid collection (only if absent) under the run folder.
+    Also creates every valid collection that is absent under ``collections``, by
+    default a new folder, and fails if one there has another schema.
     """
     fields = _read(spark, folder, "collection_fields")
-    C.create_collections(spark, fields, shared_dir(spark, "collections"))
+    C.create_collections(spark, fields, collections or shared_dir(spark, "collections"))
     return C.validate_declarations(fields)
 
 
@@ -63,8 +64,19 @@ def assign_patch_ids(spark: SparkSession, folder: str) -> DataFrame:
                     F.expr("CAST(_pos % grid_cols AS INT)").alias("col_idx")))
 
 
-def append_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Write plan for an external store: per accepted frame, batches of <= 1000 rows."""
+def append_batches(spark: SparkSession, folder: str, client_factory=None) -> DataFrame:
+    """Write plan for an external store: per accepted frame, batches of <= 1000 rows.
+
+    With a ``client_factory`` (see ``VectorStoreClient``) the batches are also sent,
+    into a collection that is created from its declaration if absent.
+    """
+    if client_factory is not None:
+        specs = C.require_declared(_read(spark, folder, "collection_fields"), C.PATCH_COLLECTION, C.PATCH_FIELDS)
+        client = client_factory()
+        if not client.has_collection(C.PATCH_COLLECTION):
+            client.create_collection(C.PATCH_COLLECTION, specs)
+        client.close()
+        return C.send_batches(extract_patch_collection(spark, folder), C.PATCH_COLLECTION, client_factory)
     from reelvec.operators.message_stats import with_message_stats
     ff = _read(spark, folder, "frame_features").select(
         "video_path", "frame_id", "emitted_at", "grid_rows", "grid_cols", "embeddings")
@@ -88,23 +100,30 @@ def pool_stored_patches(spark: SparkSession, folder: str) -> DataFrame:
         .alias("pooled"))
 
 
-def _phases(spark, folder, features):
+def _phases(spark, folder, features, collections=None):
+    """Run phases into the collections under ``collections``, by default a new folder.
+
+    The stored patches must have the declared types, or nothing is written.
+    """
     fields = _read(spark, folder, "collection_fields")
     store = _read(spark, folder, "patch_store")
+    C.require_types(store, C.declared_fields(fields, C.PATCH_COLLECTION))
     existing = {C.PATCH_COLLECTION: [store], C.POOLED_COLLECTION: [store]}
-    root = shared_dir(spark, "extract")
-    return J.run_phases(spark, _read(spark, folder, "frame_features"), existing, fields, root,
-                        [J.Phase(f) for f in features])
+    return J.run_phases(spark, _read(spark, folder, "frame_features"), existing, fields,
+                        collections or shared_dir(spark, "extract"), [J.Phase(f) for f in features])
+
 
+def extract_patch_collection(spark: SparkSession, folder: str, collections: str | None = None) -> DataFrame:
+    """The shipped job: checked patch rows appended to the patch collection.
 
-def extract_patch_collection(spark: SparkSession, folder: str) -> DataFrame:
-    """The shipped job: checked patch rows appended to the patch collection."""
-    return _phases(spark, folder, ["video_embedding"])[0].appended
+    ``collections`` names the folder of lasting collections that runs append to.
+    """
+    return _phases(spark, folder, ["video_embedding"], collections)[0].appended
 
 
-def extract_pooled_collection(spark: SparkSession, folder: str) -> DataFrame:
+def extract_pooled_collection(spark: SparkSession, folder: str, collections: str | None = None) -> DataFrame:
     """One mean-pooled vector per accepted frame, appended to the pooled collection."""
-    return _phases(spark, folder, ["video_embedding_pooling"])[0].appended
+    return _phases(spark, folder, ["video_embedding_pooling"], collections)[0].appended
 
 
 def run_phases(spark: SparkSession, folder: str) -> DataFrame:

@@ -213,8 +213,7 @@ def patch_localisation(spark: SparkSession, folder: str) -> DataFrame:
 def _video_pairs_input(spark, folder):
     vids = materialize(video_vectors(spark, folder).where(~V.is_zero(F.col("vec"))),
                        "video_vectors")
-    n = _count(spark, folder, "frame_features")
-    return vids, n
+    return vids, vids.count()
 
 
 def similar_videos_topk(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

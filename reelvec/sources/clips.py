@@ -222,6 +222,42 @@ def decode_frames(clips: DataFrame, fp: DataFrame, fps: float | None = 1.0) -> D
     return valid_clips(clips, fp).select(*cols).mapInArrow(run, FRAMES_SCHEMA)
 
 
+def static_frames(clips: DataFrame, fp: DataFrame, fps: float = 1.0, limit: float = 10.0) -> DataFrame:
+    """Which sampled frames differ enough from the last encoded one to be encoded.
+
+    ``difference`` is the mean absolute difference of pixel bytes to that frame. A
+    clip's frames are compared where its buffer is read; no pixels leave the task.
+    """
+    arrow_schema = pa.schema([
+        ("video_path", pa.string()), ("frame_id", pa.int32()), ("difference", pa.float64()),
+        ("encode", pa.bool_()), ("vectors_from", pa.int32()), ("error", pa.string())])
+
+    def run(batches):
+        out = BatchBuilder(arrow_schema)
+        for row in iter_clip_rows(batches):
+            last: list = []  # the last encoded frame and its number
+
+            def compare(k, chw, last=last):
+                difference = None
+                if last:
+                    difference = float(np.abs(chw.astype(np.int16) - last[0]).sum(dtype=np.int64) / chw.size)
+                encode = difference is None or difference > limit
+                if encode:
+                    last[:] = [chw.astype(np.int16), k]
+                return {"difference": difference, "encode": encode, "vectors_from": last[1]}, 32
+
+            for values, size in frames_or_error(row, fps, compare):
+                if (b := out.add(values, size)) is not None:
+                    yield b
+        if (b := out.flush()) is not None:
+            yield b
+
+    ensure_importable(clips.sparkSession)
+    cols = ["video_path", "height", "width", "src_fps", "rgb", "n_src"]
+    return valid_clips(clips, fp).select(*cols).mapInArrow(
+        run, "video_path string, frame_id int, difference double, encode boolean, vectors_from int, error string")
+
+
 def frame_brightness(clips: DataFrame) -> DataFrame:
     """Mean luma (0.299 R + 0.587 G + 0.114 B) of every source frame of valid clips."""
     arrow_schema = pa.schema([("video_path", pa.string()), ("frame_id", pa.int32()),

@@ -1,32 +1,58 @@
 """Listing the files of a video archive.
 
-``scan_files`` uses Spark's ``binaryFile`` source with recursive lookup and
-selects only ``path``, ``length`` and ``modificationTime``, so the file
-contents are never read. That source follows Hadoop conventions: it skips
-names starting with ``.`` or ``_`` and returns ``file:`` URIs. A plain
-recursive walk would list those hidden files too; feed such a listing to
-:func:`video_files` as any DataFrame with a ``path`` column.
+Folders are listed by tasks, one level of the tree after another, so neither the
+driver nor a single task walks the archive. Every file appears, as in a plain
+recursive walk: hidden and underscore-named ones, those in such folders, and
+empty ones. Linked folders are not followed.
 """
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelvec.functions.paths import is_video_file
+from reelvec.session import ensure_importable, materialize
+
+_LISTED = pa.schema([("path", pa.string()), ("length", pa.int64()),
+                     ("modified", pa.timestamp("us", tz="UTC")), ("folder", pa.bool_())])
+
+
+def _list_folders(batches):
+    for batch in batches:
+        for folder in batch.column("path").to_pylist():
+            system, place = fs.FileSystem.from_uri(folder)
+            prefix = folder[:folder.rindex(place)] if place in folder else ""
+            rows = []
+            for entry in system.get_file_info(fs.FileSelector(place)):
+                is_folder = entry.type == fs.FileType.Directory
+                if is_folder and isinstance(system, fs.LocalFileSystem) and os.path.islink(entry.path):
+                    continue
+                rows.append({"path": prefix + entry.path, "length": 0 if is_folder else entry.size,
+                             "modified": entry.mtime, "folder": is_folder})
+            yield pa.RecordBatch.from_pylist(rows, _LISTED)
 
 
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every (visible, non-empty) file under ``root``: path, length, modified."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-            .select("path", "length", F.col("modificationTime").alias("modified")))
+    """Every file under ``root``: path, length, modified."""
+    ensure_importable(spark)
+    folders = spark.createDataFrame([(root.rstrip("/") or "/",)], "path string")
+    levels = []
+    while True:
+        tasks = spark.sparkContext.defaultParallelism * (4 if levels else 1)
+        level = materialize(folders.repartition(tasks).mapInArrow(
+            _list_folders, "path string, length long, modified timestamp, folder boolean"), "listing")
+        levels.append(level.where("NOT folder").drop("folder"))
+        folders = level.where("folder").select("path")
+        if folders.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
 
 
 def video_files(listing: DataFrame) -> DataFrame:
     """Files whose name ends with a video extension, in any letter case."""
     return listing.where(is_video_file(F.col("path")))
-
-
-def local_path(uri_col) -> F.Column:
-    """A ``file:`` URI as a plain local path."""
-    return F.regexp_replace(uri_col, r"^file:(//)?", "")

@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 import shutil
 import subprocess
+import tempfile
+import threading
 import time
 
 import numpy as np
@@ -94,6 +96,9 @@ def probe_videos(paths: DataFrame, binary: str = "ffprobe", timeout_s: float = 1
     return PR.with_probe_fields(raw)
 
 
+# Tasks of a decoding stage; with more videos, each task takes several.
+MOST_TASKS = 20_000
+
 DECODED_SCHEMA = ("video_path string, frame_id int, ts double, height int, width int, "
                   "pixels binary, error string")
 
@@ -123,47 +128,49 @@ def decode_videos(videos: DataFrame, fps: float | None = 1.0, size: int | None =
                               ("width", pa.int32()), ("pixels", pa.binary()),
                               ("error", pa.string())])
 
+    def decoded(row, exe):
+        """Rows of one video with their sizes: its frames, then the error if it failed."""
+        args = ffmpeg_args(row["video_path"], fps, row["w"], row["h"],
+                           (row["w"], row["h"]) != (row["width"], row["height"]),
+                           row["t_start"] if trimmed else None, row["t_len"] if trimmed else None,
+                           precise_time, exe)
+        size, k, base = row["w"] * row["h"] * 3, 0, row["t_start"] or 0.0
+        # What the decoder says goes to a file: a full pipe would block it.
+        with tempfile.TemporaryFile() as said:
+            proc = subprocess.Popen(args, stdout=subprocess.PIPE, stderr=said)
+            late = threading.Event()
+            watch = threading.Timer(timeout_s, lambda: (late.set(), proc.kill()))
+            watch.start()
+            try:
+                while len(buf := proc.stdout.read(size)) == size:
+                    chw = np.frombuffer(buf, np.uint8).reshape(row["h"], row["w"], 3).transpose(2, 0, 1)
+                    yield {"frame_id": k, "ts": base + k / fps if fps else None, "height": row["h"],
+                           "width": row["w"], "pixels": np.ascontiguousarray(chw).tobytes()}, size
+                    k += 1
+                code = proc.wait()
+            finally:
+                watch.cancel()
+                proc.kill()
+                proc.wait()
+            if late.is_set():
+                yield {"frame_id": k, "error": f"decoder stopped after {timeout_s:g} s"}, 64
+            elif code:
+                said.seek(0)
+                message = said.read().decode("utf-8", "replace").strip()
+                yield {"frame_id": k, "error": message or f"decoder exited with status {code}"}, 64
+
     def run(batches):
         exe = shutil.which(binary)
         out = BatchBuilder(arrow_schema)
         for batch in batches:
             for row in batch.to_pylist():
                 err = row["plan_error"] or (None if exe else f"{binary} not found")
-                if err:
-                    b = out.add({"video_path": row["video_path"], "error": err}, 64)
-                    if b is not None:
-                        yield b
-                    continue
-                w, h = row["w"], row["h"]
-                scale = (w, h) != (row["width"], row["height"])
-                args = ffmpeg_args(row["video_path"], fps, w, h, scale,
-                                   row["t_start"] if trimmed else None,
-                                   row["t_len"] if trimmed else None, precise_time, exe)
-                frame_bytes = w * h * 3
-                proc = subprocess.Popen(args, stdout=subprocess.PIPE, stderr=subprocess.PIPE)
-                k = 0
-                base = row["t_start"] or 0.0
-                while True:
-                    buf = proc.stdout.read(frame_bytes)
-                    if len(buf) < frame_bytes:
-                        break
-                    chw = np.frombuffer(buf, np.uint8).reshape(h, w, 3).transpose(2, 0, 1)
-                    ts = base + k / fps if fps else None
-                    b = out.add({"video_path": row["video_path"], "frame_id": k, "ts": ts,
-                                 "height": h, "width": w,
-                                 "pixels": np.ascontiguousarray(chw).tobytes()}, frame_bytes)
-                    if b is not None:
-                        yield b
-                    k += 1
-                code = proc.wait(timeout=timeout_s)
-                if code != 0:
-                    msg = proc.stderr.read().decode("utf-8", "replace").strip()
-                    b = out.add({"video_path": row["video_path"], "frame_id": k,
-                                 "error": msg or f"decoder exited with status {code}"}, 64)
-                    if b is not None:
+                for values, size in [({"error": err}, 64)] if err else decoded(row, exe):
+                    if (b := out.add({"video_path": row["video_path"], **values}, size)) is not None:
                         yield b
-        b = out.flush()
-        if b is not None:
+        if (b := out.flush()) is not None:
             yield b
 
-    return plan.mapInArrow(run, DECODED_SCHEMA)
+    # Videos are few bytes here but long work: deal them out by number, not by size.
+    tasks = max(1, min(plan.count(), MOST_TASKS))
+    return plan.repartition(tasks).mapInArrow(run, DECODED_SCHEMA)

@@ -8,11 +8,10 @@ from reelvec.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app="reelvec-tests", shuffle_partitions=8)
+    # Tests run on one machine; give them their own shared folder.
+    s = build_session("local[4]", app="reelvec-tests", shuffle_partitions=8,
+                      conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="reelvec-tests-")})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine; give them their own shared folder.
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reelvec-tests-"))
     yield s
 
 

@@ -163,23 +163,32 @@ def test_late_messages_match_arrival_order_scan(spark, sf001):
 
 
 class RecordingClient(C.VectorStoreClient):
-    """Keeps the batch sizes it receives in a file, one line per call."""
+    """Keeps the batch sizes it receives in a file, one line per call; can fail at first or always."""
 
-    def __init__(self, path):
-        self.path = path
+    def __init__(self, path, failures):
+        self.path, self.failures = path, failures
+
+    def has_collection(self, name):
+        return os.path.exists(self.path)
+
+    def create_collection(self, name, fields):
+        open(self.path, "w").close()
 
     def insert(self, name, rows):
-        keys = {(r["video_path"], r["frame_id"]) for r in rows}
+        if self.failures:
+            self.failures -= 1
+            raise ConnectionError("made-up failure")
+        keys = set(zip(rows["video_path"].to_pylist(), rows["frame_id"].to_pylist()))
         with open(self.path, "a") as fh:
-            fh.write(f"{len(rows)} {len(keys)}\n")
+            fh.write(f"{rows.num_rows} {len(keys)}\n")
 
 
 class Recording:
-    def __init__(self, path):
-        self.path = path
+    def __init__(self, path, failures=0):
+        self.path, self.failures = path, failures
 
     def __call__(self):
-        return RecordingClient(self.path)
+        return RecordingClient(self.path, self.failures)
 
 
 def test_batches_never_span_frames(spark):
@@ -188,15 +197,57 @@ def test_batches_never_span_frames(spark):
     df = spark.createDataFrame(rows, "video_path string, frame_id int, row_idx int, "
                                      "col_idx int, embeddings array<float>").coalesce(1)
     path = tempfile.mktemp(prefix="reelvec-batches-")
-    C.send_batches(df, "c", Recording(path), batch_size=1000)
+    sent = C.send_batches(df, "c", Recording(path, failures=1), batch_size=1000)
     calls = [tuple(map(int, line.split())) for line in open(path)]
     assert sorted(n for n, _ in calls) == [1, 1, 1, 500, 1000, 1000]
     assert all(k == 1 for _, k in calls)
+    assert sorted((r.video_path, r.frame_id, r.batch_no, r.n_rows) for r in sent.collect()) == [
+        ("big.mp4", 0, 0, 1000), ("big.mp4", 0, 1, 1000), ("big.mp4", 0, 2, 500),
+        *[("small.mp4", f, 0, 1) for f in range(3)]]
+    with pytest.raises(Exception, match="made-up failure"):
+        C.send_batches(df, "c", Recording(path, failures=99), backoff_s=0.01)
 
 
-def test_export_holds_the_extracted_rows(spark, sf001):
-    cols = ["video_path", "frame_id", "row_idx", "col_idx"]
-    exported = MQ.export_to_vector_store(spark, sf001).select(*cols)
-    extracted = CQ.extract_patch_collection(spark, sf001).select(*cols)
-    assert exported.exceptAll(extracted).count() == 0
-    assert extracted.exceptAll(exported).count() == 0
+def test_sent_batches_are_the_planned_ones(spark, sf001):
+    path = tempfile.mktemp(prefix="reelvec-batches-")
+    sent = CQ.append_batches(spark, sf001, Recording(path))
+    planned = CQ.append_batches(spark, sf001)
+    assert sent.exceptAll(planned.select(sent.columns)).isEmpty() and sent.count() == planned.count()
+    assert len(open(path).readlines()) == sent.count()
+
+
+def test_runs_append_to_a_named_collection(spark, sf001):
+    root = tempfile.mkdtemp(prefix="reelvec-lasting-")
+    first = CQ.extract_patch_collection(spark, sf001, root).select("id").collect()
+    second = CQ.extract_patch_collection(spark, sf001, root).select("id").collect()
+    assert len(first) == len(second) > 0 and max(first) < min(second)
+    assert spark.read.parquet(f"{root}/{C.PATCH_COLLECTION}").count() == 2 * len(first)
+    other = tempfile.mkdtemp(prefix="reelvec-lasting-")
+    spark.range(3).write.parquet(f"{other}/{C.PATCH_COLLECTION}")
+    with pytest.raises(ValueError, match="schema"):
+        CQ.extract_patch_collection(spark, sf001, other)
+    with pytest.raises(ValueError, match="differ"):
+        C.require_types(spark.range(3), C.declared_fields(
+            spark.read.parquet(f"{sf001}/collection_fields.parquet"), C.PATCH_COLLECTION))
+
+
+def test_labels_spread_until_none_is_new(spark):
+    edges = spark.createDataFrame(
+        [("b", "a", 0.9), ("c", "b", 0.5), ("d", "c", 0.4), ("d", "e", 0.3), ("x", "y", 1.0), ("y", "x", 1.0)],
+        "video_path string, other_path string, w double")
+    manual = spark.createDataFrame([("a", "street"), ("e", "night")], "video_path string, label string")
+    found = {r.video_path: (r.label, r.source) for r in MQ.spread_labels(edges, manual).collect()}
+    assert found == {"a": ("street", "manual"), "e": ("night", "manual"), "b": ("street", "propagated"),
+                     "c": ("street", "propagated"), "d": ("night", "propagated")}
+
+
+def test_an_empty_grid_gets_no_ids(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="reelvec-grid-")
+    messages = pq.read_table(f"{sf001}/frame_features.parquet").slice(0, 40)
+    grid = pa.array([0] + messages["grid_rows"].to_pylist()[1:], pa.int32())
+    pq.write_table(messages.set_column(messages.schema.get_field_index("grid_rows"), "grid_rows", grid),
+                   f"{folder}/frame_features.parquet")
+    shutil.copyfile(f"{sf001}/patch_store.parquet", f"{folder}/patch_store.parquet")
+    ids = [r.id for r in CQ.assign_patch_ids(spark, folder).collect()]
+    store = set(pq.read_table(f"{sf001}/patch_store.parquet")["id"].to_pylist())
+    assert len(ids) == len(set(ids)) and not store & set(ids)
