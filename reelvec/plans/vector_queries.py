@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +77,10 @@ def scene_segments(spark: SparkSession, folder: str, min_cosine: float = 0.8) ->
 
 def encoder_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine between stored and new patch vectors of the same cell, per video."""
-    new = explode_patch_grid(M.latest_messages(read_table(spark, folder, "frame_features")))
+    stored = read_table(spark, folder, "patch_store").select(
+        "video_path", F.col("frame_id").cast("int").alias("frame_id")).distinct()
+    new = explode_patch_grid(M.latest_messages(read_table(spark, folder, "frame_features").join(
+        stored, ["video_path", "frame_id"], "left_semi")))
     old = C.dedupe_rows(read_table(spark, folder, "patch_store")).select(
         "video_path", F.col("frame_id").cast("int"), F.col("row_idx").cast("int"),
         F.col("col_idx").cast("int"), F.col("embeddings").alias("_old"))
@@ -192,9 +198,12 @@ def patch_search_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def patch_localisation(spark: SparkSession, folder: str) -> DataFrame:
     """For each request's top frames, the grid cell that matches the request best."""
-    top = frame_search_exact(spark, folder)
+    top = materialize(frame_search_exact(spark, folder), "top_frames")
     req = _requests(spark, folder).select("request_id", "qvec")
-    latest = M.latest_messages(read_table(spark, folder, "frame_features")).select(
+    # Only the found frames' messages are needed with their vectors.
+    messages = read_table(spark, folder, "frame_features").join(
+        top.select("video_path", "frame_id").distinct(), ["video_path", "frame_id"], "left_semi")
+    latest = M.latest_messages(messages).select(
         "video_path", "frame_id", "grid_cols",
         F.slice("embeddings", 1, F.greatest(F.col("grid_rows") * F.col("grid_cols"), F.lit(0)))
         .alias("_cells"))
@@ -228,15 +237,35 @@ def similar_videos_topk(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     return top.select("video_path", F.col("rank").cast("int"), "other_path", "score")
 
 
+def near_pairs(vids: DataFrame, threshold: float, axes: int = 4) -> DataFrame:
+    """Every pair of rows (video_path, vec) whose cosine is at least ``threshold``.
+
+    Unit vectors of such a pair differ by at most r = sqrt(2 - 2 * threshold), and so
+    does each of their components. On the ``axes`` components that vary most, cells
+    of width 2r are laid. A vector meets those in the cells that it reaches by r,
+    two for each axis, so only neighbours are compared and none is missed.
+    """
+    unit = materialize(vids.select("video_path", "vec", V.normalize(F.col("vec")).alias("_u")), "unit_vectors")
+    spread = unit.agg(*[F.coalesce(F.stddev_pop(F.get("_u", F.lit(i))), F.lit(0.0)) for i in range(DIM)]).first()
+    chosen = sorted(range(DIM), key=lambda i: -spread[i])[:axes]
+    reach = math.sqrt(2 - 2 * threshold) * (1 + 1e-9) + 1e-9
+
+    def cell(steps):
+        return F.array(*[F.floor((F.get("_u", F.lit(i)) + F.lit(step)) / F.lit(2 * reach))
+                         for i, step in zip(chosen, steps)])
+
+    near = F.array_distinct(F.array(*[cell(s) for s in itertools.product((-reach, reach), repeat=axes)]))
+    a = unit.select(F.col("video_path").alias("path_a"), F.col("vec").alias("_va"), F.explode(near).alias("_cell"))
+    b = unit.select(F.col("video_path").alias("path_b"), F.col("vec").alias("_vb"), cell([0.0] * axes).alias("_cell"))
+    return (a.join(b, "_cell").where(F.col("path_a") < F.col("path_b"))
+            .select("path_a", "path_b", V.cosine(F.col("_va"), F.col("_vb")).alias("score"))
+            .where(F.col("score") >= threshold))
+
+
 def near_duplicate_videos(spark: SparkSession, folder: str,
                           threshold: float = 0.995) -> DataFrame:
     """Every pair of videos whose summary vectors have cosine >= ``threshold``."""
-    vids, n = _video_pairs_input(spark, folder)
-    q = vids.select(F.col("video_path").alias("path_a"), F.col("vec").alias("qvec"))
-    c = vids.select(F.col("video_path").alias("path_b"), F.col("vec").alias("cvec"))
-    pairs = _exact(q, c, n, n, block_by=["path_b"], q_key="path_a", payload=["path_b"],
-                   tie_cols=[], threshold=threshold, exclude_self="path_b", pairs_ordered=True)
-    return pairs.select("path_a", "path_b", "score")
+    return near_pairs(video_vectors(spark, folder).where(~V.is_zero(F.col("vec"))), threshold)
 
 
 def approx_distinct_videos(spark: SparkSession, folder: str) -> DataFrame:

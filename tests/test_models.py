@@ -100,13 +100,26 @@ def planted_folder(sf001):
     return folder
 
 
-def test_lsh_finds_planted_duplicates(spark, planted_folder):
-    exact = {(r.path_a, r.path_b) for r in VQ.near_duplicate_videos(spark, planted_folder).collect()}
-    approx = MQ.near_duplicate_videos_approx(spark, planted_folder).collect()
-    found = {(r.path_a, r.path_b) for r in approx}
-    assert len(exact) == 10
-    assert len(found & exact) >= 9 and found <= exact
-    assert len(found) == len(approx)
+def test_near_duplicates_find_planted_copies(spark, planted_folder):
+    assert VQ.near_duplicate_videos(spark, planted_folder).count() == 10
+
+
+@pytest.mark.parametrize("threshold", [0.995, 0.9])
+def test_near_pairs_equal_all_pairs(spark, threshold):
+    random = np.random.default_rng(4)
+    centres = random.normal(size=(12, 16))
+    rows = [(f"v{n}", centres[n % 12] * (1 + n) + random.normal(size=16) * random.choice([0.02, 0.1, 0.4]) * (1 + n))
+            for n in range(150)]
+    found = VQ.near_pairs(spark.createDataFrame([(p, v.tolist()) for p, v in rows],
+                                                "video_path string, vec array<double>"), threshold).collect()
+    want = {}
+    for a, x in rows:
+        for b, y in rows:
+            cosine = x @ y / np.linalg.norm(x) / np.linalg.norm(y)
+            if a < b and cosine >= threshold:
+                want[a, b] = cosine
+    assert {(r.path_a, r.path_b) for r in found} == set(want) and len(found) == len(want) > 100
+    assert all(abs(r.score - want[r.path_a, r.path_b]) < 1e-9 for r in found)
 
 
 def test_sample_frames_counts_and_seeds(spark, sf001):
