@@ -20,14 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelvec.llm.arrays import Ranges, mapped, stored
 from reelvec.llm.words import mix, prefix_hashes, slices
-from reelvec.session import materialize
+from reelvec.session import materialize, shared_dir
 
 EDITS = 2
 LEAST = 10          # code points of a line that is compared at all; brackets and the like stay
 LEAST_PER_EDIT = 20  # code points of a near line for each edit
 
 
+_ODD = np.uint64(0xFFFFFFFE)
+
+
 class Lines:
     """All lines of some texts in one array of code points, with their hashes."""
 
@@ -49,9 +53,12 @@ class Lines:
         odd = np.append(np.bitwise_xor.accumulate(np.uint64(1) << pairs), np.uint64(0))
         before = np.where(self.start > 0, odd[self.start - 1], np.uint64(0))
         self.odd = odd[self.start + self.size - 2] ^ before if len(self.start) else self.hash
+        # Half of each in one integer names a line among those that may be near. Its last bit is free.
+        folded = (self.odd ^ (self.odd >> np.uint64(32))) & _ODD
+        self.name = ((self.hash >> np.uint64(32) << np.uint64(32)) | folded).view(np.int64)
 
-    def keys(self, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Keys under which near lines meet, each with the lines that have it."""
+    def keys(self, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """Keys under which near lines meet, the lines that have them, and whether as their own segments."""
         parts = edits + 1
         for shorter in range(parts):
             size = self.size - shorter  # of the lines looked for
@@ -64,7 +71,7 @@ class Lines:
                     at = begin + shift
                     lines = np.flatnonzero((at >= 0) & (at + length <= self.size))
                     found = self.part(self.start[lines] + at[lines], length[lines])
-                    yield mix(found + mix((size[lines] * parts + n).astype(np.uint64))), lines
+                    yield mix(found + mix((size[lines] * parts + n).astype(np.uint64))), lines, not shorter and not shift
 
 
 def near(a: str, b: str, edits: int) -> bool:
@@ -95,37 +102,54 @@ def near(a: str, b: str, edits: int) -> bool:
     return bool(reached[-1] >> (len(b) - len(a) + edits) & 1)
 
 
-def _meetings(edits: int):
-    """Pairs of lines under one key whose character pairs differ little enough."""
-    def pairs(keys: np.ndarray, ids: np.ndarray, odd: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        order = np.lexsort((ids, keys))
-        keys, ids, odd = keys[order], ids[order], odd[order]
-        new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))[:len(keys)]
-        keys, ids, odd = keys[new], ids[new], odd[new]
-        left, step = np.arange(len(keys)), 1
-        while True:
-            left = left[left + step < len(keys)]
-            left = left[keys[left + step] == keys[left]]
-            if not len(left):
-                return
-            close = left[np.bitwise_count((odd[left] ^ odd[left + step]).view(np.uint64)) <= 4 * edits]
-            yield ids[close], ids[close + step]
-            step += 1
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 3
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                held = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
-            keys = held[0]
-            end = len(keys) if batch is None or not len(keys) else int(np.searchsorted(keys, keys[-1]))
-            found = [np.concatenate(x) for x in zip(*pairs(*(h[:end] for h in held)))]
-            held = [h[end:] for h in held]
-            if found:
-                both = np.unique(np.stack(found), axis=1)
-                yield pa.record_batch({"a": both[0], "b": both[1]})
-
-    return meet
+def _close(keys: np.ndarray, names: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the rows with equal keys whose character pairs differ little; keys are sorted."""
+    left, step = np.arange(len(keys)), 1
+    while len(left):
+        left = left[left + step < len(keys)]
+        left = left[keys[left + step] == keys[left]]
+        odd = (names[left] ^ names[left + step]).view(np.uint64) & _ODD
+        close = left[np.bitwise_count(odd) <= 4 * edits]
+        yield close, close + step
+        step += 1
+
+
+def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by key, in tables that end where a key ends."""
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        if held.num_rows:
+            keys = held["key"].to_numpy()
+            end = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
+            if end:
+                yield held.slice(0, end)
+                held = held.slice(end)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def _meeting(rows: pa.Table, edits: int) -> pa.RecordBatch:
+    """The lines of each key that another line may be near to, one of the two with its own segment."""
+    keys, names = rows["key"].to_numpy(), rows["name"].to_numpy()
+    order = np.lexsort((names ^ 1, keys))  # of one line's rows, first the one for its own segment
+    keys, names, own = keys[order], names[order] & ~1, (names[order] & 1).astype(bool)
+    new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))
+    keys, names, own = keys[new], names[new], own[new]
+    met = np.zeros(len(keys), bool)
+    for a, b in _close(keys, names, edits):
+        some = own[a] | own[b]
+        met[a[some]] = met[b[some]] = True
+    return pa.record_batch({"key": keys[met], "name": names[met]})
+
+
+def _repeating(rows: pa.Table, edits: int) -> list[pa.RecordBatch]:
+    """Lines that are near an earlier one of their key; the rows of a key come in order."""
+    lines, gone = rows["line"].to_pylist(), np.zeros(rows.num_rows, bool)
+    for pairs in _close(rows["key"].to_numpy(), rows["name"].to_numpy(), edits):
+        for a, b in zip(*pairs):
+            gone[b] = gone[b] or near(lines[a], lines[b], edits)
+    return rows.select(["doc", "place"]).filter(pa.array(gone)).combine_chunks().to_batches()
 
 
 def maybe_among(rows: DataFrame, key: str, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -146,59 +170,105 @@ def repeated_lines(docs: DataFrame, key: str, text: str, edits: int = EDITS) ->
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in slices(batch.column(1)):
-                lines = Lines(batch.column(1)[low:high].to_pylist(), LEAST)
-                yield pa.record_batch({
-                    "doc": batch.column(0)[low:high].take(pa.array(lines.text)), "place": lines.place.astype(np.int32),
-                    "id": lines.hash.view(np.int64), "odd": lines.odd.view(np.int64)})
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in slices(batch.column(1)):
-                lines = Lines(batch.column(1)[low:high].to_pylist(), edits * LEAST_PER_EDIT)
-                once = np.zeros(len(lines.hash), bool)
-                once[np.unique(lines.hash, return_index=True)[1]] = True
-                for keys, own in lines.keys(edits):
-                    keys, own = keys[once[own]], own[once[own]]
-                    yield pa.record_batch({"key": keys.view(np.int64), "id": lines.hash[own].view(np.int64),
-                                           "odd": lines.odd[own].view(np.int64)})
+        for own, lines in _lines(batches, LEAST):
+            yield pa.record_batch({"doc": own.take(pa.array(lines.text)), "place": lines.place.astype(np.int32),
+                                   "id": lines.hash.view(np.int64), "odd": lines.odd.view(np.int64)})
 
     lines = materialize(docs.mapInArrow(listed, "doc long, place int, id long, odd long"), "lines")
     first = lines.groupBy("id", "odd").agg(F.min(F.struct("doc", "place")).alias("first"))
     again = lines.join(first, ["id", "odd"]).where(F.struct("doc", "place") != F.col("first")).select("doc", "place")
     if edits:
-        met = docs.mapInArrow(keyed, "key long, id long, odd long").repartition("key").sortWithinPartitions("key")
-        met = materialize(met.mapInArrow(_meetings(edits), "a long, b long").distinct(), "near-lines")
-        first = first.groupBy("id").agg(F.min("first").alias("first"))
-        wanted = met.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(first, "id").select(
-            "id", "first.doc", "first.place")
-        wanted = materialize(wanted, "near-line-places")
-        texts = maybe_among(docs, "doc", wanted).join(wanted, "doc").select(
-            "id", "doc", "place", F.get(F.split("text", "\n"), F.col("place")).alias("line")).dropDuplicates(["id"])
-        texts = materialize(texts, "near-line-texts")
-
-        @F.arrow_udf("boolean")
-        def close(a: pa.Array, b: pa.Array) -> pa.Array:
-            return pa.array([near(x, y, edits) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
-
-        a, b = (texts.select(F.col("id").alias(n), F.struct("doc", "place").alias(f"{n}_first"),
-                             F.col("line").alias(f"{n}_line")) for n in "ab")
-        pairs = met.join(a, "a").join(b, "b").where(close("a_line", "b_line"))
-        again = again.union(pairs.select(F.greatest("a_first", "b_first").alias("x")).select("x.*"))
+        again = again.union(_near_lines(docs, edits))
     return again.distinct().select(F.col("doc").alias(key), "place")
 
 
+def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[pa.Array, Lines]]:
+    """Documents of rows (doc, text) with their lines, about a MB of text at a time."""
+    for batch in batches:
+        for low, high in slices(batch.column(1)):
+            yield batch.column(0)[low:high], Lines(batch.column(1)[low:high].to_pylist(), least)
+
+
+def _near_lines(docs: DataFrame, edits: int) -> DataFrame:
+    """``doc`` and ``place`` of the first of equal lines, where an earlier line is near."""
+    least = edits * LEAST_PER_EDIT
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lines in _lines(batches, least):
+            once = np.zeros(len(lines.name), bool)
+            once[np.unique(lines.name, return_index=True)[1]] = True
+            for keys, own, segment in lines.keys(edits):
+                yield pa.record_batch({"key": keys[once[own]].view(np.int64), "name": lines.name[own[once[own]]] | segment})
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_meeting(rows, edits) for rows in _by_key(batches))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return chain.from_iterable(_repeating(rows, edits) for rows in _by_key(batches))
+
+    rows = docs.mapInArrow(keyed, "key long, name long").repartition("key").sortWithinPartitions("key")
+    met = materialize(rows.mapInArrow(meet, "key long, name long"), "near-lines")
+    names = met.select("name").distinct()
+    # 20 bits of each name tell which lines' text is needed: at most a million numbers, however many lines.
+    wanted = np.zeros(1 << 20, bool)
+    wanted[[r[0] for r in names.select(F.shiftrightunsigned("name", 44).cast("int")).distinct().collect()]] = True
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, lines in _lines(batches, least):
+            some = np.flatnonzero(wanted[lines.name.view(np.uint64) >> np.uint64(44)])
+            text = [lines.codes[a:a + n].tobytes().decode("utf-32-le", "surrogatepass")
+                    for a, n in zip(lines.start[some], lines.size[some])]
+            yield pa.record_batch({"name": lines.name[some], "doc": own.take(pa.array(lines.text[some])),
+                                   "place": lines.place[some].astype(np.int32), "line": pa.array(text, pa.string())})
+
+    texts = docs.mapInArrow(picked, "name long, doc long, place int, line string").join(names, "name", "left_semi")
+    first = texts.groupBy("name").agg(F.min(F.struct("doc", "place", "line")).alias("first"))
+    return (met.join(first, "name").select("key", "name", "first.*").repartition("key")
+            .sortWithinPartitions("key", "doc", "place").mapInArrow(verify, "doc long, place int"))
+
+
+def _stored(lines: DataFrame, key: str) -> Ranges:
+    """Rows (key, place) as sorted arrays in the shared folder, cut into ranges of keys."""
+    folder = shared_dir(lines.sparkSession, "repeated-lines")
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [[c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows]
+        if rows:
+            docs, places = (np.concatenate(c) for c in zip(*rows))
+            yield pa.record_batch({"first": docs[:1], "files": pa.array([[stored(folder, docs), stored(folder, places)]])})
+
+    parts = sorted(lines.select(key, "place").repartitionByRange(key).sortWithinPartitions(key, "place")
+                   .mapInArrow(store, "first long, files array<string>").collect())
+    return Ranges(np.array([p.first for p in parts], np.int64), [p.files for p in parts])
+
+
 def without_repeated_lines(docs: DataFrame, key: str, text: str, edits: int = EDITS) -> DataFrame:
     """The rows with repeated lines taken out of ``text``, and their number in ``n_removed``.
 
-    Null texts and rows without a key stay as they are. Rows with equal keys count
-    as one document. A document may end up empty.
+    The lines to remove are looked up where a text is read, so texts aren't
+    shuffled. Null texts and rows without a key stay as they are. Rows with equal
+    keys count as one document. A document may end up empty.
     """
-    gone = repeated_lines(docs, key, text, edits).groupBy(key).agg(F.collect_set("place").alias("_gone"))
-    gone = materialize(gone, "repeated-lines")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains("_gone", place)), "\n")
-    changed = maybe_among(docs, key, gone).join(gone, key, "left").withColumn(
-        text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept)).withColumn(
-        "n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long")).drop("_gone")
-    return maybe_among(docs, key, gone, "left_anti").withColumn("n_removed", F.lit(0).cast("long")).unionByName(changed)
+    gone = _stored(repeated_lines(docs, key, text, edits), key)
+    kind = pa.struct([("text", pa.string()), ("n_removed", pa.int64())])
+
+    @F.arrow_udf("struct<text:string,n_removed:long>")
+    def cut(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        rows = np.flatnonzero(keys.is_valid().to_numpy(zero_copy_only=False) & texts.is_valid().to_numpy(zero_copy_only=False))
+        wanted = keys.take(pa.array(rows)).to_numpy()
+        order = np.argsort(wanted, kind="stable")
+        rows, wanted = rows[order], wanted[order]
+        found: list[dict] = [{"text": None, "n_removed": 0}] * len(keys)
+        for part, own in gone.parts(wanted):
+            docs, places = (mapped(f, k) for f, k in zip(gone.files[part], ("<i8", "<i4")))
+            begins, ends = (np.searchsorted(docs, wanted[own], side) for side in ("left", "right"))
+            for row, begin, end in zip(rows[own], begins, ends):
+                if begin < end:
+                    lines = np.array(texts[row].as_py().split("\n"), object)
+                    kept = "\n".join(np.delete(lines, places[begin:end]))
+                    found[row] = {"text": kept, "n_removed": end - begin}
+        return pa.array(found, kind)
+
+    done = docs.withColumn("_cut", cut(F.col(key).cast("long"), F.col(text)))
+    return done.withColumn(text, F.when(F.col("_cut.n_removed") > 0, F.col("_cut.text")).otherwise(F.col(text))).withColumn(
+        "n_removed", F.col("_cut.n_removed")).drop("_cut")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelvec.llm.arrays import mapped, packed, stored, summed, tallied, unpacked
+from reelvec.llm.arrays import Ranges, mapped, packed, stored, summed, tallied, unpacked
 from reelvec.llm.words import slices, word_hashes
 from reelvec.session import materialize, shared_dir
 
@@ -29,19 +29,6 @@ _END = np.uint64(0)  # stands for the end of a text among the hashes of words
 SCORES = "struct<n_tokens:long,n_known:long,base_score:double,score:double>"
 
 
-@dataclass(frozen=True)
-class Ranges:
-    """An array or table in consecutive parts: for each, its first position and its files."""
-    first: np.ndarray
-    files: list[list[str]]
-
-    def parts(self, at: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The parts that hold ascending positions, each with the slice of ``at`` it holds."""
-        cuts = np.append(np.searchsorted(at, self.first), len(at))
-        for part in np.flatnonzero(cuts[1:] > cuts[:-1]):
-            yield int(part), slice(cuts[part], cuts[part + 1])
-
-
 def _values(array: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Entries of an array, 0 beyond its end."""
     return array[np.minimum(at, len(array) - 1)] * (at < len(array)).reshape(-1, *[1] * (array.ndim - 1))

@@ -110,11 +110,12 @@ def test_near_lines_share_a_key():
             lines = line_dedup.Lines([a, b], 4)
             if distance(a, b) <= edits and len(lines.hash) == 2:
                 met = {}
-                for keys, own in lines.keys(edits):
+                for keys, own, _ in lines.keys(edits):
                     for key, line in zip(keys.tolist(), own.tolist()):
                         met.setdefault(key, set()).add(line)
                 assert {0, 1} in met.values()
                 assert np.bitwise_count(lines.odd[0] ^ lines.odd[1]) <= 4 * edits
+                assert np.bitwise_count((lines.name[0] ^ lines.name[1]) & 0xFFFFFFFF) <= 4 * edits
 
 
 def test_repeated_lines_equal_brute_force(documents):
