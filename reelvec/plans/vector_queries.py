@@ -5,14 +5,14 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelvec.functions import vectors as V
 from reelvec.operators import collection as C
 from reelvec.operators import messages as M
 from reelvec.operators import search as S
-from reelvec.operators.positions import position_within
+from reelvec.operators.positions import BLOCK, position_within
 from reelvec.operators.reshape import explode_patch_grid
 from reelvec.session import materialize
 from reelvec.sources.tables import read_table
@@ -55,18 +55,18 @@ def outlier_frames(spark: SparkSession, folder: str, min_cosine: float = 0.5) ->
 def scene_segments(spark: SparkSession, folder: str, min_cosine: float = 0.8) -> DataFrame:
     """Scenes of each video: a new one starts where consecutive frames stop resembling.
 
-    Frames are numbered by a two-level prefix count and joined to their
-    predecessor on (video, number); segment numbers are another prefix count
-    of the scene starts. No step sees a whole video at once.
+    Each frame is compared with its predecessor; a scene's number is a two-level
+    prefix count of the starts before it. No step sees a whole video at once.
     """
-    f = materialize(frame_vectors(spark, folder), "frame_vectors").withColumn("_one", F.lit(1))
-    ranked = position_within(f, ["video_path"], "frame_id", "_one", out="_pos")
-    prev = ranked.select("video_path", (F.col("_pos") + 1).alias("_pos"),
-                         F.col("vec").alias("_prev"))
-    j = ranked.join(prev, ["video_path", "_pos"], "left")
-    sim = F.coalesce(V.cosine(F.col("vec"), F.col("_prev")), F.lit(-2.0))
-    starts = j.withColumn("_start", F.when((F.col("_pos") == 0) | (sim < min_cosine), 1)
-                          .otherwise(0)).select("video_path", "frame_id", "_start")
+    # Inside blocks of frames the previous vector is at hand; only a block's last one goes to the next block.
+    block = F.floor(F.col("frame_id") / BLOCK).alias("_block")
+    f = materialize(frame_vectors(spark, folder), "frame_vectors").select("video_path", "frame_id", "vec", block)
+    inside = Window.partitionBy("video_path", "_block").orderBy("frame_id")
+    borders = f.groupBy("video_path", "_block").agg(F.max_by("vec", "frame_id").alias("_last")).select(
+        "video_path", "_block", F.lag("_last").over(Window.partitionBy("video_path").orderBy("_block")).alias("_border"))
+    j = f.withColumn("_prev", F.lag("vec").over(inside)).join(borders, ["video_path", "_block"])
+    sim = F.coalesce(V.cosine(F.col("vec"), F.coalesce("_prev", "_border")), F.lit(-2.0))
+    starts = j.select("video_path", "frame_id", F.when(sim < min_cosine, 1).otherwise(0).alias("_start"))
     starts = materialize(starts, "scene_starts")
     seg = position_within(starts, ["video_path"], "frame_id", "_start", out="_before")
     seg = seg.withColumn("segment", (F.col("_before") + F.col("_start") - 1).cast("int"))
@@ -282,7 +282,6 @@ def sample_frames_for_review(spark: SparkSession, folder: str, per_video: int =
     Spark applies that limit on the map side before the shuffle, so a video
     with millions of frames sends only a few rows per task.
     """
-    from pyspark.sql import Window
     frames = read_table(spark, folder, "frame_features").select("video_path", "frame_id").distinct()
     key = F.xxhash64(F.lit(seed), "video_path", "frame_id")
     w = Window.partitionBy("video_path").orderBy(key, "frame_id")
