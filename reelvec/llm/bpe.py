@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import codecs
 import json
-from collections import OrderedDict
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -98,7 +99,7 @@ class MergeList:
 class Transducer:
     """Encodes one text after another with a bounded memory of short pieces."""
 
-    def __init__(self, merges: MergeList, remembered: int = 300_000):
+    def __init__(self, merges: MergeList, remembered: int = 150_000):
         self.merges, self.remembered = merges, remembered
         self.known: dict[str, tuple[int, ...]] = {}
         self.window = 2 * merges.lookahead
@@ -173,7 +174,7 @@ def load_merges(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-_TRANSDUCERS: OrderedDict[str, Transducer] = OrderedDict()
+_TRANSDUCERS: dict[str, Transducer] = {}
 
 
 def _transducer(source: Broadcast) -> Transducer:
@@ -186,12 +187,21 @@ def _transducer(source: Broadcast) -> Transducer:
 
 
 def encode_text(text: Column | str, merges: Broadcast) -> Column:
-    """Token ids of a text column, ``array<int>``; null and empty texts have none."""
-    @F.arrow_udf("array<int>")
+    """Token ids of a text column and whether they decode to the same text.
+
+    ``struct<ids:array<int>,lossless:boolean>``; null and empty texts have no ids.
+    """
+    @F.arrow_udf("struct<ids:array<int>,lossless:boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        coder = _transducer(merges)
-        return pa.array([list(chain.from_iterable(coder.encode(t or ""))) for t in texts.to_pylist()],
-                        pa.list_(pa.int32()))
+        # One growing buffer of ids: as Python numbers, those of a whole batch would fill the memory.
+        coder, ids, ends, lossless = _transducer(merges), array("i"), [0], []
+        for text in texts:
+            text = text.as_py() or ""
+            ids.extend(chain.from_iterable(coder.encode(text)))
+            lossless.append("".join(coder.decode([ids[ends[-1]:]])) == text)
+            ends.append(len(ids))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return pa.StructArray.from_arrays([lists, pa.array(lossless, pa.bool_())], ["ids", "lossless"])
 
     return encode(F.col(text) if isinstance(text, str) else text)
 
@@ -201,7 +211,7 @@ def decode_ids(ids: Column | str, merges: Broadcast) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         coder = _transducer(merges)
-        return pa.array(["".join(coder.decode([r or []])) for r in rows.to_pylist()], pa.string())
+        return pa.array(["".join(coder.decode([r.as_py() or []])) for r in rows], pa.string())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 

@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelvec.llm import prepare
 from reelvec.llm.bpe import load_merges, round_trip_digests
 from reelvec.llm.contamination import benchmark_matches, is_contaminated, load_items
 from reelvec.llm.credentials import credential_spans
@@ -22,12 +23,11 @@ from reelvec.llm.ngram_model import log_probability, train
 from reelvec.llm.piece_counts import piece_counts
 from reelvec.llm.simhash import near_duplicate_groups
 from reelvec.llm.sketches import likeness, sketch, with_next_text
-from reelvec.session import ensure_importable
 from reelvec.sources.tables import read_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    ensure_importable(spark)
+    prepare(spark)
     return read_table(spark, folder, name)
 
 

@@ -59,7 +59,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, chunk: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, chunk: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and the first word of each text.
 
     The second array has one entry more than there are texts. Working memory
@@ -88,7 +88,7 @@ def word_hashes(texts: pa.Array, chunk: int = 1 << 20) -> tuple[np.ndarray, np.n
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def slices(texts: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``limit`` bytes of text each, or of one longer text."""
     sizes = np.cumsum(text_sizes(texts))
     low = 0

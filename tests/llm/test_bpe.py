@@ -79,8 +79,9 @@ def test_longest_match_counts_equal_built_pieces():
 def test_columns(spark, documents, path):
     merges = load_merges(spark, path)
     rows = [(1, None), (2, ""), (3, "One two, three!"), (3, "One two, three!"), (None, "é" * 50_000)]
-    coded = documents(rows).select("text", encode_text("text", merges).alias("ids"), piece_counts("text", merges).alias("n"))
-    found = coded.withColumn("again", decode_ids("ids", merges)).collect()
+    coded = documents(rows).select("text", encode_text("text", merges).alias("coded"), piece_counts("text", merges).alias("n"))
+    found = coded.withColumn("again", decode_ids("coded.ids", merges)).collect()
+    assert all(r.coded.lossless for r in found)
     assert [r.again for r in found] == [t or "" for _, t in rows]
     assert [(r.n.n_words, r.n.n_pieces) for r in found[:3]] == [(0, 0), (0, 0), (5, 5)]
     assert documents([]).select(encode_text("text", merges), piece_counts("text", merges)).count() == 0
