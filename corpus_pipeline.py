@@ -13,25 +13,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelvec.llm.bpe import decode_ids, encode_text, load_merges
+from reelvec.llm import prepare
+from reelvec.llm.bpe import encode_text, load_merges
 from reelvec.llm.contamination import benchmark_matches, is_contaminated, load_items
 from reelvec.llm.importance import fit_quality, importance
 from reelvec.llm.line_dedup import maybe_among, without_repeated_lines
 from reelvec.llm.simhash import near_duplicate_groups
-from reelvec.session import ensure_importable, materialize
+from reelvec.session import materialize
 from reelvec.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that resemble those labelled as good. Texts without words go."""
-    ensure_importable(spark)
+    prepare(spark)
     fitted, _ = fit_quality(docs, read_table(spark, folder, "labels"), "doc_id", "text")
     return docs.where(fitted.chosen("doc_id", importance("text", fitted.ratios)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each line stays where it first occurs. A document left without any text goes."""
-    ensure_importable(spark)
+    prepare(spark)
     kept = without_repeated_lines(docs, "doc_id", "text").where("n_removed = 0 or text rlike '\\\\S'")
     return kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast("long"))
                            .otherwise(F.col("n_chars"))).select(docs.columns)
@@ -39,7 +40,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id stays of each group of near duplicates."""
-    ensure_importable(spark)
+    prepare(spark)
     groups = near_duplicate_groups(docs, "doc_id", "text")
     copies = materialize(groups.where("doc_id <> component_id").select("doc_id"), "copies")
     return maybe_among(docs, "doc_id", copies, "left_anti").union(
@@ -48,18 +49,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a considerable share of benchmark passages go."""
-    ensure_importable(spark)
+    prepare(spark)
     items = load_items(read_table(spark, folder, "benchmark"), "item_id", "text")
     return docs.where(~is_contaminated(benchmark_matches("text", items)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
-    ensure_importable(spark)
+    prepare(spark)
     merges = load_merges(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = docs.select("doc_id", "lang", "source", "text", encode_text("text", merges).alias("ids"))
-    return coded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                        (decode_ids("ids", merges) == F.coalesce("text", F.lit(""))).alias("lossless"))
+    coded = docs.select("doc_id", "lang", "source", encode_text("text", merges).alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        "coded.lossless")
 
 
 STAGES = [
