@@ -120,8 +120,15 @@ def near_links(prints: DataFrame, crowded: int = 1 << 14) -> DataFrame:
         "print", "bit", (F.shiftleft(F.col("bit").cast("long"), 32) + F.when(
             F.col("bit") < 32, _variant(low, F.col("bit"))).otherwise(
             _variant(high, F.col("bit") - 32))).alias("key"))
-    full = keys.groupBy("key").count().where(F.col("count") > crowded).select("key")
-    full = materialize(full, "crowded-variants")
+    # A crowded variant has a crowded half without the left-out bit. Few values tell whether there is any.
+    place = F.pmod(F.floor(F.col("bit") / 16) + 1, F.lit(2)) + 2 * F.floor(F.col("bit") / 32)
+    value = F.call_function("shiftrightunsigned", F.col("print"), (16 * F.col("half")).cast("int")).bitwiseAND(0xFFFF)
+    halves = materialize(prints.select("print", F.explode(F.array(*map(F.lit, range(4)))).alias("half")).groupBy(
+        "half", value.alias("value")).count().where(F.col("count") > crowded).select("half", "value"), "crowded-halves")
+    full = keys.withColumn("half", place.cast("int")).withColumn("value", value).join(
+        F.broadcast(halves), ["half", "value"], "left_semi").groupBy("key").count().where(F.col("count") > crowded)
+    full = halves.select(F.col("value").alias("key")) if halves.isEmpty() else materialize(
+        full.select("key"), "crowded-variants")
     if full.isEmpty():
         every = keys.select("key", "print")
     else:
