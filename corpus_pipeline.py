@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelvec.llm import prepare
 from reelvec.llm.bpe import encode_text, load_merges
 from reelvec.llm.contamination import benchmark_matches, is_contaminated, load_items
-from reelvec.llm.importance import fit_quality, importance
+from reelvec.llm.importance import fit_quality, importance, toxicity
 from reelvec.llm.line_dedup import maybe_among, without_repeated_lines
 from reelvec.llm.simhash import near_duplicate_groups
 from reelvec.session import materialize
@@ -24,10 +24,10 @@ from reelvec.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that resemble those labelled as good. Texts without words go."""
+    """Documents that resemble those labelled as good. Toxic texts and those without words go."""
     prepare(spark)
     fitted, _ = fit_quality(docs, read_table(spark, folder, "labels"), "doc_id", "text")
-    return docs.where(fitted.chosen("doc_id", importance("text", fitted.ratios)))
+    return docs.where(fitted.chosen("doc_id", importance("text", fitted.ratios), toxicity("text", fitted.toxic)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

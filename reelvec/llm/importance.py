@@ -5,11 +5,15 @@ target and one of all raw text, give each bucket a probability. A text's weight
 the mean log ratio of the two over its words and pairs. Adding Gumbel noise to
 the weights and taking the top k draws k documents without replacement, each with
 a chance that rises with its weight.
+
+A few toxic words hardly move the mean of a long text. So a second ratio compares
+toxic with clean labelled texts, and a text's most toxic word alone decides whether
+it is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,11 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelvec.llm.words import mix, slices, word_hashes
+from reelvec.llm.words import mix, slices, text_buffer, word_hashes
 from reelvec.session import materialize
 
 BUCKETS = 1 << 18
+TOXIC_BUCKETS = 1 << 20  # more, as one clean word in its bucket can hide a toxic one
 _PART = 1 << 12  # buckets in one row of partial counts
+# ASCII bytes other than letters and digits become spaces.
+_PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
 def buckets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -33,17 +40,29 @@ def buckets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(size)).astype(np.int64), np.concatenate([text, text[pairs]])
 
 
-def log_ratios(docs: DataFrame, text: str, target: Column, size: int = BUCKETS) -> np.ndarray:
-    """Log ratio of target to raw probability of each bucket, over all texts.
+def plain_buckets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the words without punctuation, each once a text, and the text of each.
+
+    Pairs are left out: most are rare, so many look toxic by chance.
+    """
+    data, offsets = text_buffer(texts)
+    words, bounds = word_hashes(pa.LargeStringArray.from_buffers(
+        len(texts), pa.py_buffer(offsets), pa.py_buffer(_PLAIN[data])))
+    text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    once = np.unique(text_of * size + (words % np.uint64(size)).astype(np.int64))
+    return once % size, once // size
+
+
+def _bucket_counts(docs: DataFrame, text: str, target: Column, size: int, cut: Callable) -> np.ndarray | None:
+    """Count of each bucket over all texts, and over those where ``target`` is true.
 
-    Rows where ``target`` is true are the target collection. Each task sends the
-    driver's sums one count a bucket, whatever the number of texts.
+    Each task sends the driver's sums one count a bucket, whatever the number of texts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, size), np.int64)
         for batch in batches:
             for low, high in slices(batch.column(0)):
-                at, text_of = buckets(batch.column(0)[low:high], size)
+                at, text_of = cut(batch.column(0)[low:high], size)
                 chosen = batch.column(1)[low:high].to_numpy(zero_copy_only=False)[text_of]
                 total += [np.bincount(at, minlength=size), np.bincount(at[chosen], minlength=size)]
         parts = range(0, size, _PART)
@@ -58,12 +77,30 @@ def log_ratios(docs: DataFrame, text: str, target: Column, size: int = BUCKETS)
     rows = docs.select(text, F.coalesce(target, F.lit(False)).alias("target")).mapInArrow(count, kind)
     sums = {r.part: np.frombuffer(r.counts, np.int64).reshape(2, -1)
             for r in rows.groupBy("part").applyInArrow(add, kind).collect()}
-    if not sums:
+    return np.concatenate([sums[p] for p in sorted(sums)], axis=1) if sums else None
+
+
+def log_ratios(docs: DataFrame, text: str, target: Column, size: int = BUCKETS) -> np.ndarray:
+    """Log ratio of target to raw probability of each bucket, over all texts.
+
+    Rows where ``target`` is true are the target collection.
+    """
+    counts = _bucket_counts(docs, text, target, size, buckets)
+    if counts is None:
         return np.zeros(size)
-    raw, chosen = np.concatenate([sums[p] for p in sorted(sums)], axis=1) + 0.5
+    raw, chosen = counts + 0.5
     return np.log(chosen / chosen.sum()) - np.log(raw / raw.sum())
 
 
+def toxic_ratios(docs: DataFrame, text: str, toxic: Column, size: int = TOXIC_BUCKETS) -> np.ndarray:
+    """Log ratio of the share of toxic to that of clean texts with each bucket; 0 if it tells nothing."""
+    counts = _bucket_counts(docs, text, toxic, size, plain_buckets)
+    if counts is None or not 0 < counts[1].sum() < counts[0].sum():
+        return np.zeros(size)
+    (both, found), share = counts, counts[1].sum() / counts[0].sum()
+    return np.log((found + share) / share) - np.log((both - found + 1 - share) / (1 - share))
+
+
 def importance(text: Column | str, ratios: np.ndarray) -> Column:
     """Weight of each text: its mean log ratio; null for a text without words."""
     shared = ratios.astype(np.float32)
@@ -82,6 +119,21 @@ def importance(text: Column | str, ratios: np.ndarray) -> Column:
     return weights(F.col(text) if isinstance(text, str) else text)
 
 
+def toxicity(text: Column | str, ratios: np.ndarray) -> Column:
+    """The largest of a text's toxic ratios, at least 0."""
+    shared = ratios.astype(np.float32)
+
+    @F.arrow_udf("double")
+    def strongest(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts))
+        for low, high in slices(texts):
+            at, text_of = plain_buckets(texts[low:high], len(shared))
+            np.maximum.at(found[low:high], text_of, shared[at])
+        return pa.array(found)
+
+    return strongest(F.col(text) if isinstance(text, str) else text)
+
+
 def gumbel(key: Column | str, seed: int = 0) -> Column:
     """Standard Gumbel noise that depends only on the key, so repeated tasks draw the same."""
     share = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) + 0.5) / 2.0**53
@@ -116,18 +168,23 @@ class Resampling:
     ratios: np.ndarray
     noise: float
     cutoff: int
+    toxic: np.ndarray
+    most_toxic: float
 
     def score(self, key: Column | str, weight: Column) -> Column:
         """The weight with noise, in billionths, so that it can be counted in ranges."""
         return F.round((weight + self.noise * gumbel(key)) * 1e9).cast("long")
 
-    def chosen(self, key: Column | str, weight: Column) -> Column:
-        return F.coalesce(self.score(key, weight) >= self.cutoff, F.lit(False))
+    def clean(self, toxicity: Column) -> Column:
+        return toxicity <= self.most_toxic
+
+    def chosen(self, key: Column | str, weight: Column, toxicity: Column) -> Column:
+        return F.coalesce((self.score(key, weight) >= self.cutoff) & self.clean(toxicity), F.lit(False))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str, most_labels: int = 20_000,
-                keep: float = 0.998, noise: float = 0.005) -> tuple[Resampling, DataFrame]:
-    """Fit the choice of good documents; also returns each row's ``key`` and ``weight``.
+                keep: float = 0.998, noise: float = 0.005, keep_clean: float = 0.99) -> tuple[Resampling, DataFrame]:
+    """Fit the choice of good documents; also returns each row's ``key``, ``weight`` and ``toxicity``.
 
     ``labels`` has ``key``, ``quality`` and ``toxic`` (0 or 1). Good documents have
     quality and aren't toxic; contradicting labels count as bad. Of at most
@@ -135,18 +192,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str, most_la
     is the target. The other half tells how many documents look like the target:
     as many as weigh no less than all but ``1 - keep`` of its good ones. That
     number is drawn. Without such documents, every text with words is chosen.
+
+    Toxic and clean documents of the first half tell which words are toxic. Texts
+    with a more toxic word than all but ``1 - keep_clean`` of the other half's clean
+    documents aren't drawn.
     """
     good = (F.min("quality") == 1) & (F.max("toxic") == 0)
     order = F.xxhash64(key)
-    sample = labels.where(F.col(key).isNotNull()).groupBy(key).agg(F.coalesce(good, F.lit(False)).alias("good"))
-    sample = sample.orderBy(order).limit(most_labels).where("good").select(
-        F.col(key).alias("id"), (F.pmod(order, F.lit(2)) == 0).alias("fitted"))
+    sample = labels.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.coalesce(good, F.lit(False)).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    sample = sample.orderBy(order).limit(most_labels).select(
+        F.col(key).alias("id"), "good", "toxic", (F.pmod(order, F.lit(2)) == 0).alias("fitted"))
     marked = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id", "left")
-    ratios = log_ratios(marked, "text", F.col("fitted"))
-    weights = materialize(marked.select("id", "fitted", importance("text", ratios).alias("weight")), "weights")
-    floor = weights.where("not fitted").agg(F.percentile("weight", 1 - keep)).first()[0]
+    ratios = log_ratios(marked, "text", F.col("fitted") & F.col("good"))
+    toxic = toxic_ratios(marked.where("fitted and toxic is not null"), "text", F.col("toxic"))
+    weights = materialize(marked.select("id", "good", "toxic", "fitted", importance("text", ratios).alias("weight"),
+                                        toxicity("text", toxic).alias("toxicity")), "weights")
+    floor, most = weights.where("not fitted").agg(
+        F.percentile(F.when(F.col("good"), F.col("weight")), 1 - keep),
+        F.percentile(F.when(~F.col("toxic"), F.col("toxicity")), keep_clean)).first()
+    draw = Resampling(ratios, noise, 0, toxic, float("inf") if most is None else most)
+    clean = weights.where(draw.clean(F.col("toxicity")))
     enough = F.col("weight") >= (float("-inf") if floor is None else floor)
-    draw = Resampling(ratios, noise, 0)
-    cutoff = top_k_cutoff(weights.select(draw.score("id", F.col("weight")).alias("score")), "score",
-                          weights.where(enough).count())
-    return replace(draw, cutoff=cutoff), weights.select(F.col("id").alias(key), "weight")
+    cutoff = top_k_cutoff(clean.select(draw.score("id", F.col("weight")).alias("score")), "score",
+                          clean.where(enough).count())
+    return replace(draw, cutoff=cutoff), weights.select(F.col("id").alias(key), "weight", "toxicity")

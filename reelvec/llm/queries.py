@@ -129,7 +129,7 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents importance resampling chooses as good text, with their weights."""
     fitted, weights = fit_quality(
         _table(spark, folder, "documents"), _table(spark, folder, "labels"), "doc_id", "text")
-    return weights.withColumn("chosen", fitted.chosen("doc_id", F.col("weight")))
+    return weights.select("doc_id", "weight", fitted.chosen("doc_id", F.col("weight"), F.col("toxicity")).alias("chosen"))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

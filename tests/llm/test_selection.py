@@ -101,9 +101,27 @@ def test_quality_choice_on_held_out_documents(spark, documents):
     labels = spark.createDataFrame([(n, int(n % 3 > 0), 0) for n in range(200)] + [(1, 1, 0), (None, 1, 0), (4, None, 0)],
                                    "doc_id long, quality int, toxic int")
     fitted, weights = fit_quality(documents(rows), labels, "doc_id", "text", keep=1.0)
-    found = {r.doc_id: r.chosen for r in weights.withColumn("chosen", fitted.chosen("doc_id", F.col("weight"))).collect()}
+    found = {r.doc_id: r.chosen for r in weights.withColumn("chosen", fitted.chosen("doc_id", F.col("weight"), F.col("toxicity"))).collect()}
     assert np.mean([found[n] == (n % 3 > 0) for n in range(200, 600)]) > 0.97
     assert not found[1000] and not found[1001]
     fitted, weights = fit_quality(documents(rows[:9]), labels.limit(0), "doc_id", "text")
-    assert weights.where(fitted.chosen("doc_id", F.col("weight"))).count() == 9
+    assert weights.where(fitted.chosen("doc_id", F.col("weight"), F.col("toxicity"))).count() == 9
     assert fit_quality(documents([]), labels, "doc_id", "text")[1].count() == 0
+
+
+def test_toxic_words_in_fluent_prose_of_held_out_documents(spark, documents):
+    random.seed(6)
+    # Prose and insults are made up for this test.
+    common = [f"word{n}" for n in range(300)]
+    rows = []
+    for n in range(800):
+        words = random.choices(common, k=200)
+        if n % 8 == 0:
+            words[random.randrange(200)] = random.choice(["Snotface,", "snotface.", "\"dungbrain\"", "dungbrain!"])
+        rows.append((n, " ".join(words)))
+    labels = spark.createDataFrame([(n, 1, int(n % 8 == 0)) for n in range(400)], "doc_id long, quality int, toxic int")
+    fitted, weights = fit_quality(documents(rows), labels, "doc_id", "text")
+    chosen = fitted.chosen("doc_id", F.col("weight"), F.col("toxicity"))
+    found = {r.doc_id: r.chosen for r in weights.withColumn("chosen", chosen).collect()}
+    assert np.mean([found[n] for n in range(400, 800) if n % 8 == 0]) < 0.05
+    assert np.mean([found[n] for n in range(400, 800) if n % 8]) > 0.95
