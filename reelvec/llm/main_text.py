@@ -43,32 +43,65 @@ _NAME = (r"ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gd
          r"recommend\w*|share|sharing|social|comments?|replies|respond|discussion|footer|masthead|toolbar|pagination|"
          r"pager|login|search|copyright|disclaimer|skip")
 _OUTSIDE_NAME = re.compile(rf"(?:{_NAME})(?:[-_].*)?|(?!has|with|no)[a-z0-9_-]*[-_](?:{_NAME})", re.IGNORECASE)
+_MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?(article|main)\b""", re.IGNORECASE)
 _MAIN_NAME = re.compile(r"(?:(?:article|post|entry|story|main|page)[-_]?)?(?:body|content|text|article)", re.IGNORECASE)
 
 
 @lru_cache(maxsize=1 << 14)
-def _place(tag: str, attributes: str, parent: int) -> int:
-    """Where the content of an element lies, given where the element does."""
-    if parent == _OUTSIDE or tag in _OUTSIDE_TAGS:
+def _place(tag: str, attributes: str, parent: int, central: bool) -> int:
+    """Where the content of an element lies, given where the element does.
+
+    Forms and names say nothing about a ``central`` element, one that holds what the page is about.
+    """
+    if parent == _OUTSIDE or (tag in _OUTSIDE_TAGS and not (central and tag == "form")):
         return _OUTSIDE
     found = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)}
     names = f"{found.get('class', '')} {found.get('id', '')}".split()
     role = found.get("role", "").lower()
     hidden = "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", ""))
     if tag not in ("html", "body") and (
-            hidden or role in _OUTSIDE_ROLES or any(_OUTSIDE_NAME.fullmatch(n) for n in names)):
+            hidden or (role in _OUTSIDE_ROLES and not (central and role == "form"))
+            or (not central and any(_OUTSIDE_NAME.fullmatch(n) for n in names))):
         return _OUTSIDE
     if tag in ("article", "main") or role in ("article", "main") or any(_MAIN_NAME.fullmatch(n) for n in names):
         return _MAIN
     return _OUTSIDE if tag == "header" and parent != _MAIN else parent
 
 
+def _places(elements: list[tuple[str, str, int]], words: list[int]) -> list[int]:
+    """Where the content of each element (tag, attributes, parent) lies, given its own unlinked words.
+
+    Central are the longest article and the longest main element, with all around
+    them. So is a form with most of the page's words, and on a page without such
+    elements any other with most of them, unless it lies in the main text as comments do.
+    """
+    words, longest = words.copy(), {}
+    for n in range(len(elements) - 1, 0, -1):
+        tag, attributes, parent = elements[n]
+        words[parent] += words[n]
+        role = _MAIN_ROLE.search(attributes) if "=" in attributes else None
+        kind = role[1].lower() if role else tag
+        if kind in ("article", "main") and words[n] > (words[longest[kind]] if kind in longest else 0):
+            longest[kind] = n
+    around = set()
+    for n in longest.values():
+        while n:
+            around.add(n)
+            n = elements[n][2]
+    places = [_NONE]
+    for n, (tag, attributes, parent) in enumerate(elements[1:], 1):
+        most = 2 * words[n] > words[0] and places[parent] != _MAIN and (tag == "form" or not around)
+        places.append(_place(tag, attributes, places[parent], most or n in around))
+    return places
+
+
 def blocks(page: str) -> list[tuple[str, int, int, int]]:
     """Text, place, words and linked words of each block with text, in page order."""
     found: list[tuple[str, int, int, int]] = []
     text: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, int]] = [("", _NONE)]
+    elements, unlinked = [("", "", 0)], [0]
+    stack: list[tuple[str, int]] = [("", 0)]  # open elements
     at, size, links = 0, len(page), 0
 
     def add(part: str) -> None:
@@ -82,6 +115,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
         if words:
             count = len(html.unescape(" ".join(linked)).split()) if linked else 0
             found.append((" ".join(words), stack[-1][1], len(words), min(count, len(words))))
+            unlinked[stack[-1][1]] += max(0, len(words) - count)
         text.clear()
         linked.clear()
 
@@ -110,10 +144,13 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
                     stack.pop()
                 if tag in _REPEATED and stack[-1][0] == tag:
                     stack.pop()
-            stack.append((tag, _place(tag, mark[3], stack[-1][1])))
+            elements.append((tag, mark[3], stack[-1][1]))
+            unlinked.append(0)
+            stack.append((tag, len(elements) - 1))
         links = any(name == "a" for name, _ in stack) if tag == "a" or tag not in _INLINE else links
     close()
-    return found
+    places = _places(elements, unlinked)
+    return [(words, places[element], *counts) for words, element, *counts in found]
 
 
 def features(places: list[int], words: list[int], linked: list[int]) -> np.ndarray:

@@ -22,6 +22,22 @@ def test_pages_without_telling_elements():
     assert extract(page, trained_tree()) == " ".join(["A title of it", *text.split(), *text.split()])
 
 
+def test_main_text_within_forms_and_containers_with_misleading_names():
+    text = "This paragraph has quite a few words so that anybody can see what it is. " * 2
+    story, want = f"<h1>A title of it</h1><p>{text}<p>{text}</p>", " ".join(["A title of it", *text.split(), *text.split()])
+    menu, foot = "<nav><a>Home</a> <a>News</a></nav>", "<footer>All rights reserved by us.</footer>"
+    comments = f"<div id=comments><article><p>{text}</article></div>"
+    for page in (
+            f"<body><form id=aspnetForm method=post>{menu}<div>{story}</div>{foot}</form></body>",
+            f"<form>{menu}<article>{story}</article>{comments}{foot}</form>",
+            f"{menu}<div class='content-with-sidebar'><article>{story}</article><aside>{text}</aside></div>{foot}",
+            f"{menu}<main><div class='category-social'><article>{story}</article></div>{comments}</main>{foot}",
+            f"{menu}<article class='post category-social'>{story}</article>{comments}{foot}",
+            f"{menu}<div class='content-with-sidebar'>{story}</div>{foot}",
+            f"{menu}<div id=content>{story}<div id=comments>{f'<p>{text}' * 9}</div></div><form>{text}</form>"):
+        assert extract(page, trained_tree()) == want, page
+
+
 def test_broken_markup_is_cut_where_browsers_cut_it():
     assert [b[0] for b in blocks("<p>a < b</p><p x='>'>c &am</p><div cla")] == ["a < b", "c &am"]
     assert [b[0] for b in blocks("a<!-- b --><script>c")] == ["a"]
