@@ -53,18 +53,25 @@ def tallied(keys: Iterable[np.ndarray], most: int = 1 << 21) -> Iterator[tuple[n
         yield summed(held)
 
 
-def _place(uri: str) -> tuple[fs.FileSystem, str]:
+def place(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared path, and the path within it."""
     return fs.FileSystem.from_uri("file://" + uri[5:] if uri.startswith("file:/") and uri[6:7] != "/" else uri)
 
 
-def stored(folder: str, array: np.ndarray) -> str:
-    """Write an array to a new file of a shared folder; a repeated task writes another."""
-    system, path = _place(folder)
+def new_file(folder: str) -> tuple[str, pa.NativeFile]:
+    """A new file of a shared folder, open for writing; a repeated task gets another."""
+    system, path = place(folder)
     system.create_dir(path)
     name = f"{uuid.uuid4().hex}.bin"
-    with system.open_output_stream(f"{path}/{name}") as out:
+    return f"{folder}/{name}", system.open_output_stream(f"{path}/{name}")
+
+
+def stored(folder: str, array: np.ndarray) -> str:
+    """Write an array to a new file of a shared folder."""
+    uri, out = new_file(folder)
+    with out:
         out.write(pa.py_buffer(np.ascontiguousarray(array)))
-    return f"{folder}/{name}"
+    return uri
 
 
 @lru_cache(maxsize=1 << 14)
@@ -74,7 +81,7 @@ def mapped(uri: str, kind: str) -> np.ndarray:
     A file on a mounted folder is mapped in place. From another store it is first
     copied to a file without a name, which goes with the process.
     """
-    system, path = _place(uri)
+    system, path = place(uri)
     if system.get_file_info(path).size == 0:
         return np.zeros(0, kind)
     if isinstance(system, fs.LocalFileSystem):

@@ -1,7 +1,7 @@
 """The text operators applied to whole tables of a folder.
 
 Each job takes the session and the folder with ``documents.parquet``,
-``benchmark.parquet``, ``labels.parquet`` and ``pages.parquet``.
+``benchmark.parquet``, ``labels.parquet``, ``pages.parquet`` and ``conversations.parquet``.
 """
 
 from __future__ import annotations
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from reelvec.llm import prepare
 from reelvec.llm.bpe import load_merges, round_trip_digests
 from reelvec.llm.contamination import benchmark_matches, is_contaminated, load_items
+from reelvec.llm.conversation_trie import ordered_turns, prefix_trie
 from reelvec.llm.credentials import credential_spans
 from reelvec.llm.importance import fit_quality
 from reelvec.llm.line_dedup import without_repeated_lines
 from reelvec.llm.main_text import main_text
+from reelvec.llm.manifest import folded, hexadecimal, manifest, row_digest
 from reelvec.llm.ngram_model import log_probability, train
 from reelvec.llm.piece_counts import piece_counts
 from reelvec.llm.simhash import near_duplicate_groups
 from reelvec.llm.sketches import likeness, sketch, with_next_text
+from reelvec.llm.token_files import write_tokens
+from reelvec.session import materialize
 from reelvec.sources.tables import read_table
 
 
@@ -142,3 +146,50 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     kept = without_repeated_lines(_table(spark, folder, "documents"), "doc_id", "text")
     return kept.select("doc_id", "n_removed", "text")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of the whole corpus, with each document's proof, and whether proofs notice changes.
+
+    There is one tree for each language. Of every third document, by the checksum of its
+    id, the proof is tried on a copy in lower case.
+    """
+    docs = _table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, row_digest(*fields, lower))
+    proved = manifest(docs, F.col("lang"), F.col("doc_id"), row_digest(*fields, F.col("text")),
+                      F.struct("doc_id", changed.alias("changed")))
+    siblings = F.aggregate("proof", F.lit(b""), lambda before, s: F.concat(before, s["left"], s["right"]))
+    return proved.select(
+        "payload.doc_id", hexadecimal("digest").alias("leaf"), hexadecimal("subroot").alias("subroot"),
+        hexadecimal("root").alias("root"), F.sha2(hexadecimal(siblings), 256).alias("proof_sha256"),
+        hexadecimal(folded(F.coalesce("payload.changed", "digest"), "proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_output(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's ids lie in the token files written for training, read back from them."""
+    corpus = write_tokens(_table(spark, folder, "documents"), "doc_id", "text", _tokenizer(spark, tokenizer), end=2)
+    return corpus.read().select(F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long")
+                                .alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The beginnings that conversations share, as a trie, and what sharing them saves.
+
+    The first turns of each conversation, up to five by the checksum of its id, are
+    replaced by those of the first in its hundred, as where templates open a dialogue.
+    """
+    own = materialize(ordered_turns(_table(spark, folder, "conversations"), "conv_id", "turn", "role", "text"), "turns")
+    first = F.col("conversation") - F.col("conversation") % 100
+    shared = (F.crc32(F.col("conversation").cast("string")) % 6).cast("int")
+    leads = own.select(F.col("conversation").alias("first"), F.slice("turns", 1, 5).alias("lead"))
+    lead = F.coalesce(F.slice("lead", F.lit(1), shared), F.slice("turns", 1, 0))
+    rest = F.slice("turns", shared + 1, F.greatest(F.size("turns") - shared, F.lit(0)))
+    rebuilt = own.withColumn("first", first).join(leads, "first", "left").select(
+        "conversation", F.concat(lead, rest).alias("turns"))
+    return prefix_trie(rebuilt).select(
+        F.col("conversation").alias("conv_id"), F.col("depth").cast("long"), F.col("parent_conversation").alias("parent_conv_id"),
+        F.col("members").alias("n_convs"), F.col("children").alias("n_children"), F.col("leaves").alias("n_leaves"),
+        F.col("saved").alias("saved_tokens"), F.coalesce("ends", F.sha2(F.lit(""), 256)).alias("ends_sha256"))

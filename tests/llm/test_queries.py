@@ -127,3 +127,68 @@ def test_corpus_pipeline(spark, folder, texts):
     tokens = rows(corpus_pipeline.run(spark, folder))
     assert set(tokens) == {r.doc_id for r in docs.collect()}
     assert all(r.lossless and len(r.ids) == r.n_tokens for r in tokens.values())
+
+
+def test_document_manifest(spark, folder):
+    found = rows(Q.document_manifest(spark, folder))
+    table = pq.read_table(f"{folder}/documents.parquet").to_pylist()
+
+    def leaf(row, text):
+        values = [row["doc_id"], row["source"], row["lang"], row["n_chars"], text]
+        return sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+    def grown(nodes):
+        """The root of (digest, ids below) nodes; siblings are added to ``proofs``."""
+        while len(nodes) > 1:
+            runs = [nodes[i:i + 8] for i in range(0, len(nodes), 8)]
+            for run in runs:
+                for n, (_, ids) in enumerate(run):
+                    for i in ids:
+                        proofs[i] += "".join(digest for m, (digest, _) in enumerate(run) if m != n)
+            nodes = [(sha("".join(d for d, _ in run)), [i for _, ids in run for i in ids]) for run in runs]
+        return nodes[0]
+
+    langs = {}
+    proofs = {r["doc_id"]: "" for r in table}
+    for r in sorted(table, key=lambda r: r["doc_id"]):
+        langs.setdefault(r["lang"], []).append((leaf(r, r["text"]), [r["doc_id"]]))
+    subroots = {lang: grown(langs[lang]) for lang in sorted(langs, key=lambda x: (x is not None, (x or "").encode()))}
+    root, _ = grown([*subroots.values()])
+    for r in table:
+        f, text = found[r["doc_id"]], r["text"]
+        lower = text and re.sub("[A-Z]", lambda m: m[0].lower(), text)
+        changed = zlib.crc32(str(r["doc_id"]).encode()) % 3 == 0 and lower != text
+        assert (f.leaf, f.subroot, f.root) == (leaf(r, text), subroots[r["lang"]][0], root)
+        assert f.proof_sha256 == sha(proofs[r["doc_id"]]) and f.verified == (not changed) == (f.folded_root == root)
+
+
+def test_token_output(spark, folder, texts):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found, start = rows(Q.token_output(spark, folder)), 0
+    for doc in sorted(texts):
+        ids = [*plain.encode(texts[doc] or "", add_special_tokens=False).ids, 2]
+        data = b"".join(i.to_bytes(4, "little") for i in ids)
+        assert tuple(found[doc]) == (doc, start, len(ids), zlib.crc32(data))
+        start += len(ids)
+
+
+def test_conversation_prefixes(spark, folder):
+    talks = {}
+    for r in sorted(pq.read_table(f"{folder}/conversations.parquet").to_pylist(), key=lambda r: r["turn"]):
+        talks.setdefault(r["conv_id"], []).append((r["role"] or "", r["text"] or ""))
+    nodes, rebuilt = {}, {}
+    for c, turns in talks.items():
+        h = zlib.crc32(str(c).encode()) % 6
+        rebuilt[c] = talks.get(c - c % 100, [])[:h] + turns[h:]
+        for depth in range(len(rebuilt[c]) + 1):
+            nodes.setdefault(tuple(rebuilt[c][:depth]), []).append(c)
+    want = []
+    for prefix, members in nodes.items():
+        below = [p for p in nodes if p[:len(prefix)] == prefix]
+        inner = {p[:-1] for p in nodes if p}
+        want.append((
+            min(members), len(prefix), min(nodes[prefix[:-1]]) if prefix else None, len(members),
+            sum(len(p) == len(prefix) + 1 for p in below), sum(p not in inner for p in below),
+            sum((len(nodes[p]) - 1) * len(p[-1][1]) for p in below if p),
+            sha(",".join(str(c) for c in sorted(members) if len(rebuilt[c]) == len(prefix)))))
+    assert sorted(map(tuple, Q.conversation_prefixes(spark, folder).collect()), key=str) == sorted(want, key=str)
