@@ -29,6 +29,8 @@ from reelvec.session import materialize, shared_dir
 BLOCK = 1 << 13
 _TAIL = struct.Struct("<QQQ8s")  # documents, ids, bits of an id, name of the format
 _NAME = b"tokbits1"
+_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
+_VISIBLE = np.isin(np.arange(256), range(33, 127))
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -127,7 +129,7 @@ class WordEncoder:
     texts are parted there. ``remembered`` words keep their ids between batches.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 300_000):
+    def __init__(self, tokenizer: str, remembered: int = 1_000_000):
         self.tokenizer, self.remembered = Tokenizer.from_str(tokenizer), remembered
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -164,16 +166,19 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and all ids end to end; null is empty."""
         data, offsets = text_buffer(texts)
-        space = (data == 32) | ((data >= 9) & (data <= 13))
-        cuts = np.flatnonzero(space[1:] & (data[:-1] > 32) & (data[:-1] < 127)) + 1
-        cuts = np.unique(np.concatenate([cuts, offsets]))
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:-1] = _SPACE[data[1:]] & _VISIBLE[data[:-1]]
+        begins[offsets] = True
+        cuts = np.flatnonzero(begins)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self.known) > self.remembered:
             self._forget()
-        if missing := [w for w in distinct if w not in self.known]:
-            self._learn(missing)
-        word = np.array([self.known[w] for w in distinct], np.int64)[words.indices.to_numpy()]
+        place = [*map(self.known.get, distinct)]
+        if None in place:
+            self._learn([w for w, known in zip(distinct, place) if known is None])
+            place = [*map(self.known.get, distinct)]
+        word = np.array(place, np.int64)[words.indices.to_numpy()]
         start, size = self.ends[0][word], self.ends[0][word + 1] - self.ends[0][word]
         end = np.append(0, np.cumsum(size))
         ids = self.ids[0][np.repeat(start - end[:-1], size) + np.arange(end[-1])]
@@ -238,7 +243,7 @@ def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: Broadcast, end
         with out:
             writer = TokenWriter(out, encoder.vocabulary)
             for batch in chain([first], batches):
-                for low, high in slices(batch.column(1)):
+                for low, high in slices(batch.column(1), 1 << 22):
                     sizes, ids = encoder.encode(batch.column(1)[low:high])
                     writer.add(batch.column(0)[low:high].to_numpy(), sizes + 1, np.insert(ids, np.cumsum(sizes), end))
             writer.close()
