@@ -23,6 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from reelvec.llm.workers import kept
+
 # Where byte-level tokenizers part a text before merging.
 PIECES = regex.compile(
     r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -174,16 +176,9 @@ def load_merges(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-_TRANSDUCERS: dict[str, Transducer] = {}
-
-
 def _transducer(source: Broadcast) -> Transducer:
     """One transducer for each Python worker, kept between its tasks."""
-    text = source.value
-    if text not in _TRANSDUCERS:
-        _TRANSDUCERS.clear()
-        _TRANSDUCERS[text] = Transducer(MergeList.from_json(text))
-    return _TRANSDUCERS[text]
+    return kept("transducer", source.value, lambda text: Transducer(MergeList.from_json(text)))
 
 
 def encode_text(text: Column | str, merges: Broadcast) -> Column:

@@ -17,6 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelvec.llm.workers import kept
+
 WINDOW = 13
 MATCHES = "struct<n_words:long,n_hit:long,items:array<string>,spans:array<struct<start:int,end:int>>>"
 
@@ -85,14 +87,9 @@ def load_items(items: DataFrame, key: str, text: str, most_mb: int = 16) -> list
     return [context.broadcast([tuple(r) for r in items.where(place == n).collect()]) for n in range(blocks)]
 
 
-_LAST: list[tuple[list, int, Automaton]] = []
-
-
 def _automaton(items: list, window: int) -> Automaton:
     """The automaton of a block; a Python worker keeps the last one."""
-    if not _LAST or _LAST[0][0] is not items or _LAST[0][1] != window:
-        _LAST[:] = [(items, window, Automaton(items, window))]
-    return _LAST[0][2]
+    return kept(("items", window), items, lambda block: Automaton(block, window))
 
 
 def benchmark_matches(text: Column | str, items: list[Broadcast], window: int = WINDOW) -> Column:

@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelvec.llm.words import mix, slices, text_buffer, word_hashes
+from reelvec.llm.workers import release
 from reelvec.session import materialize
 
 BUCKETS = 1 << 18
 TOXIC_BUCKETS = 1 << 20  # more, as one clean word in its bucket can hide a toxic one
-_PART = 1 << 12  # buckets in one row of partial counts
+_ROWS = 1 << 16  # of counts in a batch
 # ASCII bytes other than letters and digits become spaces.
 _PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
@@ -56,28 +57,30 @@ def plain_buckets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _bucket_counts(docs: DataFrame, text: str, target: Column, size: int, cut: Callable) -> np.ndarray | None:
     """Count of each bucket over all texts, and over those where ``target`` is true.
 
-    Each task sends the driver's sums one count a bucket, whatever the number of texts.
+    Each task sends on the buckets that occur in its texts. Spark adds them up, and the
+    driver gets one row a bucket at most, whatever the number of texts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         total = np.zeros((2, size), np.int64)
         for batch in batches:
             for low, high in slices(batch.column(0)):
                 at, text_of = cut(batch.column(0)[low:high], size)
                 chosen = batch.column(1)[low:high].to_numpy(zero_copy_only=False)[text_of]
-                total += [np.bincount(at, minlength=size), np.bincount(at[chosen], minlength=size)]
-        parts = range(0, size, _PART)
-        yield pa.record_batch({"part": pa.array(parts, pa.int32()), "counts": pa.array(
-            [np.ascontiguousarray(total[:, p:p + _PART]).tobytes() for p in parts], pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        counts = sum(np.frombuffer(x.as_buffer(), np.int64) for x in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": pa.array([counts.tobytes()], pa.binary())})
-
-    kind = "part int, counts binary"
-    rows = docs.select(text, F.coalesce(target, F.lit(False)).alias("target")).mapInArrow(count, kind)
-    sums = {r.part: np.frombuffer(r.counts, np.int64).reshape(2, -1)
-            for r in rows.groupBy("part").applyInArrow(add, kind).collect()}
-    return np.concatenate([sums[p] for p in sorted(sums)], axis=1) if sums else None
+                for counts, found in zip(total, (at, at[chosen])):
+                    np.add.at(counts, found, 1)
+        occurring = np.flatnonzero(total[0])
+        for some in np.array_split(occurring, len(occurring) // _ROWS + 1):
+            yield pa.record_batch([some.astype(np.int32), *total[:, some]], ["bucket", "both", "found"])
+
+    rows = docs.select(text, F.coalesce(target, F.lit(False)).alias("target")).mapInArrow(
+        count, "bucket int, both long, found long")
+    sums = rows.groupBy("bucket").agg(F.sum("both"), F.sum("found")).toArrow()
+    if not sums.num_rows:
+        return None
+    total = np.zeros((2, size), np.int64)
+    total[:, sums["bucket"]] = sums.column(1), sums.column(2)
+    return total
 
 
 def log_ratios(docs: DataFrame, text: str, target: Column, size: int = BUCKETS) -> np.ndarray:

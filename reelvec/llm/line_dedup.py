@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelvec.llm.arrays import Ranges, mapped, stored
 from reelvec.llm.words import mix, prefix_hashes, slices
+from reelvec.llm.workers import release
 from reelvec.session import materialize, shared_dir
 
 EDITS = 2
@@ -184,6 +185,7 @@ def repeated_lines(docs: DataFrame, key: str, text: str, edits: int = EDITS) ->
 
 def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[pa.Array, Lines]]:
     """Documents of rows (doc, text) with their lines, about a MB of text at a time."""
+    release()
     for batch in batches:
         for low, high in slices(batch.column(1)):
             yield batch.column(0)[low:high], Lines(batch.column(1)[low:high].to_pylist(), least)

@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelvec.llm.bpe import byte_tokens
+from reelvec.llm.workers import kept
 
 # A word or a punctuation mark with the space before it; any other byte alone.
 _WORDS = re.compile(rb" ?(?:[0-9A-Za-z\x80-\xff]+|[!-/:-@\[-`{-~])|.", re.DOTALL)
@@ -89,16 +90,9 @@ class LongestMatch:
         return len(words), total
 
 
-_COUNTERS: dict[str, LongestMatch] = {}
-
-
 def _counter(source: Broadcast) -> LongestMatch:
     """One automaton for each Python worker, kept between its tasks."""
-    text = source.value
-    if text not in _COUNTERS:
-        _COUNTERS.clear()
-        _COUNTERS[text] = LongestMatch(byte_tokens(text).values())
-    return _COUNTERS[text]
+    return kept("longest match", source.value, lambda text: LongestMatch(byte_tokens(text).values()))
 
 
 def piece_counts(text: Column | str, vocabulary: Broadcast) -> Column:

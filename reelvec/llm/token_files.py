@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 from reelvec.llm.arrays import new_file, place
 from reelvec.llm.words import slices, text_buffer
+from reelvec.llm.workers import kept
 from reelvec.session import materialize, shared_dir
 
 BLOCK = 1 << 13
@@ -185,16 +186,10 @@ class WordEncoder:
         return np.diff(end[np.searchsorted(cuts, offsets)]), ids
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
 def _encoder(source: Broadcast) -> WordEncoder:
     """One encoder for each Python worker, kept between its tasks."""
-    if source.value not in _ENCODERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
-        _ENCODERS.clear()
-        _ENCODERS[source.value] = WordEncoder(source.value)
-    return _ENCODERS[source.value]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
+    return kept("words", source.value, WordEncoder)
 
 
 @dataclass(frozen=True)
