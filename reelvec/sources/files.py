@@ -23,17 +23,31 @@ _LISTED = pa.schema([("path", pa.string()), ("length", pa.int64()),
                      ("modified", pa.timestamp("us", tz="UTC")), ("folder", pa.bool_())])
 
 
+def located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it.
+
+    File names may hold characters that a URI would have to escape.
+    """
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return fs.LocalFileSystem(), path
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    host, _, inner = rest.lstrip("/").partition("/")
+    system, base = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+    return system, f"{base.rstrip('/')}/{inner}"
+
+
 def _list_folders(batches):
     for batch in batches:
         for folder in batch.column("path").to_pylist():
-            system, place = fs.FileSystem.from_uri(folder)
-            prefix = folder[:folder.rindex(place)] if place in folder else ""
+            system, place = located(folder)
             rows = []
             for entry in system.get_file_info(fs.FileSelector(place)):
                 is_folder = entry.type == fs.FileType.Directory
                 if is_folder and isinstance(system, fs.LocalFileSystem) and os.path.islink(entry.path):
                     continue
-                rows.append({"path": prefix + entry.path, "length": 0 if is_folder else entry.size,
+                rows.append({"path": f"{folder.rstrip('/')}/{entry.base_name}", "length": 0 if is_folder else entry.size,
                              "modified": entry.mtime, "folder": is_folder})
             yield pa.RecordBatch.from_pylist(rows, _LISTED)
 
