@@ -19,6 +19,7 @@ plug in through the same interface (see :class:`OnnxPatchEncoder`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,13 +151,83 @@ class OnnxPatchModel:
         options = ort.SessionOptions()
         options.intra_op_num_threads = 1  # Spark runs one task per core
         session = ort.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
-        name = session.get_inputs()[0].name
+        return _PatchModel(session, session.get_inputs()[0].name, self.patch)
+
+
+class _PatchModel:
+    """Encodes one frame, or several frames with equal numbers of patches in one call."""
+
+    def __init__(self, session, name: str, patch: int):
+        self.session, self.name, self.patch = session, name, patch
+
+    def __call__(self, frame: np.ndarray):
+        return self.batch([frame])[0]
+
+    def batch(self, frames: list[np.ndarray]) -> list[tuple[int, int, np.ndarray]]:
+        values = np.stack([patch_values(f, self.patch) for f in frames]).astype(np.float32) / 255.0
+        vectors = self.session.run(None, {self.name: values})[0]
+        return [(f.shape[1] // self.patch, f.shape[2] // self.patch, v) for f, v in zip(frames, vectors, strict=True)]
 
-        def encode(frame: np.ndarray):
-            _, h, w = frame.shape
-            values = patch_values(frame, self.patch).astype(np.float32) / 255.0
-            return h // self.patch, w // self.patch, session.run(None, {name: values[None]})[0][0]
-        return encode
+
+BATCH_BYTES = 4 << 20  # of pixels in the frames that wait for the encoder
+
+
+def encode_in_batches(rows: Iterator[dict], encoder, most_bytes: int = BATCH_BYTES) -> Iterator[tuple[dict, int]]:
+    """Rows with a ``frame`` get its grid and vectors instead, or the ``error`` of this frame.
+
+    Frames with equal numbers of patches are encoded together, up to ``most_bytes`` of
+    pixels, if the encoder has a ``batch`` method. If a batch fails, its frames are tried
+    one by one, so that only the bad one fails. Rows come out in the order they went in,
+    each with the size of its vectors.
+    """
+    def one(frame: np.ndarray):
+        try:
+            return encoder(frame)
+        except Exception as exc:
+            return f"{type(exc).__name__}: {exc}"
+
+    def flush(held: list[dict]) -> Iterator[tuple[dict, int]]:
+        alike, found = {}, {}
+        for n, row in enumerate(held):
+            if "frame" in row:
+                alike.setdefault(row["frame"].shape, []).append(n)
+        for numbers in alike.values():
+            frames = [held[n]["frame"] for n in numbers]
+            try:
+                results = encoder.batch(frames)
+            except Exception:
+                results = [one(f) for f in frames]
+            found.update(zip(numbers, results))
+        for n, row in enumerate(held):
+            row.pop("frame", None)
+            if isinstance(found.get(n), str):
+                row["error"] = found[n]
+            elif n in found:
+                grid_rows, grid_cols, vectors = found[n]
+                yield {**row, "grid_rows": grid_rows, "grid_cols": grid_cols, "embeddings": vectors.tolist()}, vectors.nbytes
+                continue
+            yield row, 64
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += row["frame"].nbytes if "frame" in row else 64
+        if size >= most_bytes:
+            yield from flush(held)
+            held, size = [], 0
+    yield from flush(held)
+
+
+def feature_batches(rows: Iterator[dict], spec) -> Iterator[pa.RecordBatch]:
+    """Frames as Arrow batches of ``FEATURES_SCHEMA``, from an encoder loaded once a worker."""
+    out = CL.BatchBuilder(pa.schema([
+        ("video_path", pa.string()), ("frame_id", pa.int32()), ("grid_rows", pa.int32()),
+        ("grid_cols", pa.int32()), ("embeddings", pa.list_(pa.list_(pa.float32()))), ("error", pa.string())]))
+    for row, size in encode_in_batches(rows, load_encoder(spec)):
+        if (full := out.add(row, size)) is not None:
+            yield full
+    if (rest := out.flush()) is not None:
+        yield rest
 
 
 FEATURES_SCHEMA = ("video_path string, frame_id int, grid_rows int, grid_cols int, "
@@ -169,31 +240,15 @@ def encode_clips(clips: DataFrame, spec, fps: float | None = None) -> DataFrame:
     """Decode valid clips and run a patch encoder on every frame, in one Python stage.
 
     Frames never become rows of their own, so pixels are not shuffled or
-    stored. If the encoder fails on a frame, that frame is returned with its
-    ``error`` and the rest of the video is skipped; earlier frames are kept.
+    stored. A frame that the encoder fails on is returned with its ``error``; the
+    others are kept.
     """
-    arrow_schema = pa.schema([
-        ("video_path", pa.string()), ("frame_id", pa.int32()), ("grid_rows", pa.int32()),
-        ("grid_cols", pa.int32()), ("embeddings", pa.list_(pa.list_(pa.float32()))),
-        ("error", pa.string())])
-
     ensure_importable(clips.sparkSession)
 
     def run(batches):
-        encoder = load_encoder(spec)
-
-        def encoded(k, frame):
-            rows, cols, vecs = encoder(frame)
-            return {"grid_rows": rows, "grid_cols": cols, "embeddings": vecs.tolist()}, vecs.nbytes
-
-        out = CL.BatchBuilder(arrow_schema)
-        for row in CL.iter_clip_rows(batches):
-            for values, size in CL.frames_or_error(row, fps, encoded):
-                if (b := out.add(values, size)) is not None:
-                    yield b
-        b = out.flush()
-        if b is not None:
-            yield b
+        frames = (values for row in CL.iter_clip_rows(batches)
+                  for values, _ in CL.frames_or_error(row, fps, lambda k, frame: ({"frame": frame}, 0)))
+        return feature_batches(frames, spec)
 
     cols = ["video_path", "height", "width", "src_fps", "rgb", "n_src"]
     return CL.valid_clips(clips, CL.fingerprints(clips)).select(*cols).mapInArrow(run, FEATURES_SCHEMA)

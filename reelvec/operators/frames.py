@@ -9,7 +9,7 @@ each output slot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -74,3 +74,36 @@ def trim_frames(frames, start: Column, duration: Column, ts_col: str = "ts"):
     """Keep frames whose time label lies in [start, start + duration)."""
     ts = F.col(ts_col)
     return frames.where((ts >= start) & (ts < start + duration))
+
+
+def whole_seconds(ticks: Column, rate: Column) -> Column:
+    """floor(ticks / rate), free of the rounding errors of a division."""
+    near = F.floor(ticks / rate)
+    return F.when(near * rate > ticks, near - 1).when((near + 1) * rate <= ticks, near + 1).otherwise(near)
+
+
+def resample_by_times(frames: DataFrame, rate: str, block: int = 4096) -> DataFrame:
+    """1 frame/s sampling of videos by their frames' own times.
+
+    ``frames`` has ``video_path``, ``src_frame``, ``begins`` and ``shown``, the last two in
+    units of which ``rate`` make a second. Output frame k shows the last source frame that
+    begins before k + 1 seconds, up to the last whole second of the video.
+
+    A frame covers the seconds from its own to that of the next frame with another one.
+    The next one is looked up among ``block`` seconds, and across blocks among one row for
+    each of them, so no task sees a whole video.
+    """
+    second = whole_seconds(F.col("begins"), F.col(rate))
+    end = whole_seconds(F.col("begins") + F.col("shown"), F.col(rate))
+    last = frames.groupBy("video_path", second.alias("second")).agg(
+        F.max("src_frame").alias("src_frame"), F.max(end).alias("end")).withColumn("block", F.floor(F.col("second") / block))
+    blocks = last.groupBy("video_path", "block").agg(F.min("second").alias("first"), F.max("end").alias("end"))
+    later = Window.partitionBy("video_path").orderBy("block")
+    blocks = blocks.select("video_path", "block", F.lead("first").over(later).alias("next_first"),
+                           F.max("end").over(Window.partitionBy("video_path")).alias("video_end"))
+    inside = F.lead("second").over(Window.partitionBy("video_path", "block").orderBy("second"))
+    shown = last.drop("end").withColumn("next", inside).join(blocks, ["video_path", "block"]).withColumn(
+        "until", F.coalesce("next", "next_first", "video_end"))
+    return shown.where("until > second").select(
+        "video_path", F.explode(F.sequence("second", F.col("until") - 1)).alias("out_frame"), "src_frame"
+    ).withColumn("out_frame", F.col("out_frame").cast("int"))

@@ -20,14 +20,27 @@ def _encoded(clips: DataFrame, model: bytes, name: str) -> DataFrame:
     return materialize(EN.encode_clips(clips, EN.OnnxPatchModel(bytes(model)), fps=1.0), name)
 
 
+def newest_encoder(models: DataFrame) -> EN.OnnxPatchModel | None:
+    """The version released last, of equal times the highest; None if there is none."""
+    model = models.orderBy(F.col("released_at").desc(), F.col("version").desc()).first()
+    return model and EN.OnnxPatchModel(bytes(model["model"]))
+
+
 def extract_with_neural_encoder(spark: SparkSession, folder: str) -> DataFrame:
     """Patch vectors of each clip's 1 frame/s frames from the newest released encoder.
 
-    A frame that the encoder fails on has its ``error``; the clip's earlier frames stay.
+    Frames that the encoder fails on are written to a table of errors; the others stay.
     """
-    model = read_table(spark, folder, "encoder_models").orderBy(
-        F.col("released_at").desc(), F.col("version").desc()).first()
-    return _encoded(read_table(spark, folder, "raw_clips"), model["model"], "encoded_clips")
+    encoder, clips = newest_encoder(read_table(spark, folder, "encoder_models")), read_table(spark, folder, "raw_clips")
+    if encoder is None:
+        encoder, clips = EN.PatchProjection(), clips.limit(0)
+    run = shared_dir(spark, "neural_encoder")
+    EN.encode_clips(clips, encoder, fps=1.0).write.parquet(f"{run}/frames")
+    frames, errors = EN.split_errors(spark.read.parquet(f"{run}/frames"))
+    errors.write.parquet(f"{run}/errors")
+    return frames.select("video_path", "frame_id", "grid_cols", F.posexplode("embeddings").alias("at", "embeddings")).select(
+        "video_path", "frame_id", F.expr("int(at div grid_cols)").alias("row_idx"),
+        F.expr("int(at % grid_cols)").alias("col_idx"), "embeddings")
 
 
 def mean_similarities(vectors: DataFrame) -> DataFrame:

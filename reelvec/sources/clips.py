@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelvec.operators import frames as FR
+from reelvec.operators.isolation import isolated
 from reelvec.session import ensure_importable, materialize
 
 CLIP_COLUMNS = ("video_path", "width", "height", "src_fps", "start_time", "duration")
@@ -313,3 +314,52 @@ def timestamp_table(clips: DataFrame, fps: float = 1.0) -> DataFrame:
                                                  F.col("frame_id"), F.col("n_src")))
                       .alias("ts")))
     return fixed.unionByName(spread)
+
+
+def decode_isolated(clips: DataFrame, decoder) -> tuple[DataFrame, DataFrame]:
+    """Decode all clips with a ``decoder`` that may end its process; returns videos and frames.
+
+    ``decoder`` takes a clip's row as a dict and yields frames as (frame_id, pixels). Every
+    clip is handed to it, in a process apart from Spark's. A video is ``crashed`` if one of
+    its clips ends the decoder, else ``failed`` if the clips aren't valid or the decoder
+    reports an error, else ``ok``. Frames are those of the ``ok`` videos.
+    """
+    schema = pa.schema([("video_path", pa.string()), ("clip", pa.int64()), ("frame_id", pa.int32()),
+                        ("pixels", pa.binary()), ("status", pa.string()), ("error", pa.string())])
+
+    def run(batches):
+        rows, out = [], BatchBuilder(schema)
+
+        def taken():
+            for row in iter_clip_rows(batches):
+                rows[:] = [row]  # the one that is being decoded
+                yield row
+
+        for _, status, value in isolated(taken(), decoder):
+            row = {"video_path": rows[0]["video_path"], "clip": rows[0]["clip"]}
+            if status == "result":
+                row |= {"frame_id": value[0], "pixels": value[1]}
+            else:
+                row |= {"status": status, "error": value}
+            if (full := out.add(row, len(row.get("pixels", b"")) + 64)) is not None:
+                yield full
+        if (rest := out.flush()) is not None:
+            yield rest
+
+    ensure_importable(clips.sparkSession)
+    decoded = materialize(clips.withColumn("clip", F.monotonically_increasing_id()).mapInArrow(
+        run, "video_path string, clip long, frame_id int, pixels binary, status string, error string"), "isolated")
+    ended = decoded.where("status is not null").groupBy("video_path").agg(
+        F.min("clip").alias("clip"), F.min(F.when(F.col("status") == "crashed", F.col("error"))).alias("crash"),
+        F.min("error").alias("error"))
+    # Copies of a clip are decoded each; the frames of one of them stay.
+    counts = decoded.where("frame_id is not null").groupBy("video_path", "clip").agg(F.count("*").alias("n_frames"))
+    videos = ended.join(validated(fingerprints(clips)), "video_path").join(counts, ["video_path", "clip"], "left")
+    error = F.coalesce("crash", "reason", "error")
+    videos = materialize(videos.select(
+        "video_path", "clip", F.when(F.col("crash").isNotNull(), "crashed").when(error.isNotNull(), "failed")
+        .otherwise("ok").alias("status"), error.alias("error"),
+        F.when(error.isNull(), F.coalesce("n_frames", F.lit(0))).otherwise(0).cast("long").alias("n_frames")), "videos")
+    frames = decoded.where("frame_id is not null").join(
+        videos.where("status = 'ok'"), ["video_path", "clip"], "left_semi").select("video_path", "frame_id", "pixels")
+    return videos.select("video_path", "status", "n_frames", "error"), frames

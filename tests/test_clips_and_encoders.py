@@ -114,10 +114,10 @@ class FailingSpec:
         return FailsOnFrame(pixel(9, 2, 0, 0, 0))
 
 
-def test_failed_frame_keeps_earlier_frames(spark):
+def test_failed_frame_keeps_the_others(spark):
     df = spark.createDataFrame([clip(9, 2, 2, 4)], SCHEMA)
     out = EN.encode_clips(df, FailingSpec()).orderBy("frame_id").collect()
-    assert [(r.frame_id, r.error is None) for r in out] == [(0, True), (1, True), (2, False)]
+    assert [(r.frame_id, r.error is None) for r in out] == [(0, True), (1, True), (2, False), (3, True)]
 
 
 def test_clip_pipeline_writes_every_cell_of_every_sampled_frame(spark, sf001):

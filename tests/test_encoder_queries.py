@@ -34,9 +34,46 @@ def test_newest_encoder_gives_its_own_vectors(spark, sf001):
     frame = KQ.decode_clip_frames(spark, sf001).orderBy("video_path", "frame_id").first()
     pixels = np.frombuffer(frame.pixels, np.uint8).reshape(3, frame.height, frame.width)
     want = session.run(None, {"pixel_values": (EN.patch_values(pixels) / np.float32(255))[None].astype(np.float32)})[0][0]
-    got = EQ.extract_with_neural_encoder(spark, sf001).where("error IS NULL").orderBy("video_path", "frame_id").first()
-    assert (got.video_path, got.frame_id) == (frame.video_path, frame.frame_id)
-    assert len(got.embeddings) == got.grid_rows * got.grid_cols and np.allclose(got.embeddings, want, atol=1e-5)
+    rows = EQ.extract_with_neural_encoder(spark, sf001).collect()
+    got = {(r.row_idx, r.col_idx): r.embeddings for r in rows
+           if (r.video_path, r.frame_id) == (frame.video_path, frame.frame_id)}
+    columns = frame.width // 2
+    assert sorted(got) == [(n // columns, n % columns) for n in range(len(want))]
+    assert np.allclose([got[k] for k in sorted(got)], want, atol=1e-5)
+    frames = KQ.decode_clip_frames(spark, sf001).selectExpr("sum((height div 2) * (width div 2))").first()[0]
+    assert len(rows) == len({r[:4] for r in rows}) == frames
+
+
+class Counting:
+    """An encoder that counts its calls and fails on black frames."""
+
+    def __init__(self):
+        self.calls = 0
+
+    def batch(self, frames):
+        self.calls += 1
+        if any(not f.any() for f in frames):
+            raise ValueError("black")
+        return [(1, 1, f.mean(axis=(1, 2))[None]) for f in frames]
+
+    def __call__(self, frame):
+        return self.batch([frame])[0]
+
+
+def test_batches_give_what_single_frames_give():
+    random = np.random.default_rng(2)
+    frames = [random.integers(1, 9, (3, 2, int(w))) for w in random.integers(1, 4, 60)]
+    frames[20] = frames[20] * 0
+    rows = [{"frame_id": n, "frame": f} for n, f in enumerate(frames)]
+    rows.insert(10, {"frame_id": -1, "error": "unreadable"})
+    encoder = Counting()
+    found = [row for row, _ in EN.encode_in_batches(map(dict, rows), encoder, most_bytes=5000)]
+    assert [r["frame_id"] for r in found] == [r["frame_id"] for r in rows] and encoder.calls < 40
+    for row, got in zip(rows, found):
+        if row["frame_id"] in (-1, 20):
+            assert got["error"] == row.get("error", "ValueError: black")
+        else:
+            assert np.allclose(got["embeddings"], row["frame"].mean(axis=(1, 2)))
 
 
 def test_mean_similarities_equal_all_pairs(spark):
