@@ -10,7 +10,8 @@ parts of a credential look like ordinary text when alone:
 
 Such a candidate counts only if complementary parts lie in its scope, which is
 its paragraph, and there at most ``reach`` code points away: a secret needs an
-identifier, an identifier a secret, an endpoint both. The join of a text's
+identifier, an identifier a secret, an endpoint both. One string can't play two
+parts, so spans that overlap don't count as complementary. The join of a text's
 candidates with its parts is a search in sorted positions, so a text with many
 parts costs little more than its length.
 """
@@ -85,16 +86,23 @@ def linked_spans(text: str, strong: list[tuple[str, int, int]], reach: int) -> l
         return []
     breaks = np.array([m.start() for m in _PARAGRAPH.finditer(text)], np.int64)
     edges = np.concatenate([[0], breaks, [len(text)]])
-    places = {part: np.array(sorted(s for k, s, _ in strong + weak if k in kinds), np.int64)
+    places = {part: np.array(sorted(x[1:] for x in strong + weak if x[0] in kinds), np.int64).reshape(-1, 2)
               for part, kinds in _PLAYS.items()}
 
-    def beside(start: int, end: int, part: str) -> bool:
+    def beside(start: int, end: int, part: str) -> np.ndarray:
+        """Spans in the scope that could play the part and don't overlap the candidate."""
         paragraph = np.searchsorted(breaks, start, "right")
         low, high = max(start - reach, edges[paragraph]), min(end + reach, edges[paragraph + 1])
-        at = np.searchsorted(places[part], [low, high])
-        return bool(at[1] > at[0])
+        near = places[part][slice(*np.searchsorted(places[part][:, 0], [low, high]))]
+        return near[(near[:, 1] <= start) | (near[:, 0] >= end)]
 
-    return [(k, s, e) for k, s, e in weak if all(beside(s, e, part) for part in _NEEDS[k])]
+    def complete(parts: list[np.ndarray]) -> bool:
+        """Whether there is a span for each part, and no string has to play two of them."""
+        if not all(map(len, parts)):
+            return False
+        return len(parts) == 1 or any(a[:, 1].min() <= b[:, 0].max() for a, b in (parts, parts[::-1]))
+
+    return [(k, s, e) for k, s, e in weak if complete([beside(s, e, part) for part in _NEEDS[k]])]
 
 
 def credential_spans(text: Column | str, reach: int = 300) -> Column:
