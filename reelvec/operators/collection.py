@@ -300,8 +300,13 @@ class VectorStoreClient:
         raise NotImplementedError
 
     def insert(self, name: str, rows: pa.RecordBatch) -> None:
+        """Store all rows of a batch or none."""
         raise NotImplementedError
 
+    def contains(self, name: str, key: int) -> bool:
+        """Whether a row with this ``id`` is stored. A client that can't tell may get a batch again."""
+        return False
+
     def close(self) -> None:
         pass
 
@@ -312,7 +317,9 @@ def send_batches(rows: DataFrame, collection: str, client_factory, batch_size: i
     most ``batch_size`` rows that never span frames.
 
     Rows are clustered by frame and sorted by cell inside each task, and reach the
-    client as Arrow batches. One that keeps failing after ``retries`` attempts
+    client as Arrow batches. Before each, the client is asked for the batch's first
+    ``id``. So a repeated task, or a call whose answer was lost, stores nothing twice,
+    as long as the rows come from a written table, with lasting ids. A batch that keeps failing after ``retries`` attempts
     fails the task (and, after Spark's own task retries, the job). Returns what
     was sent: a row (video_path, frame_id, batch_no, n_rows) for each batch.
     """
@@ -358,7 +365,8 @@ def send_batches(rows: DataFrame, collection: str, client_factory, batch_size: i
 def _insert_with_retry(client, collection, batch, retries, backoff_s):
     for attempt in range(retries):
         try:
-            client.insert(collection, batch)
+            if "id" not in batch.schema.names or not client.contains(collection, batch["id"][0].as_py()):
+                client.insert(collection, batch)
             return
         except Exception:
             if attempt == retries - 1:
