@@ -1,18 +1,24 @@
 """Lines that occur more than once in a corpus, exactly or with a few edits.
 
 Of equal lines the first is kept, by document key and place. Of different lines
-at most ``edits`` characters apart, one goes if an earlier one is near it.
+that are near each other, one goes if an earlier one is near it. How far apart near
+lines may be grows with the shorter one: an edit of a character for every 20
+characters, up to ``edits``, and in lines of many words edits of whole words, one
+for every 20 words, up to twice ``edits``. Lines without letters, such as brackets
+and rows of figures, and lines of a single character always stay.
 
-To find near lines, each line is cut into ``edits + 1`` segments. A line within
+To find near lines, each line is cut into one more segment than edits. A line within
 that many edits has one of them unchanged, at most shifted a little. So every
 line is indexed under its segments with its length, and looks up those parts of
 itself that could be a segment of a line as long or a little shorter. Lines that
-meet compare their character pairs, and the few that are left their text.
+meet compare which character pairs or words they have, and the few that are left
+their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from copy import copy
 from itertools import chain
 
 import numpy as np
@@ -26,17 +32,16 @@ from reelvec.llm.workers import release
 from reelvec.session import materialize, shared_dir
 
 EDITS = 2
-LEAST = 10          # code points of a line that is compared at all; brackets and the like stay
-LEAST_PER_EDIT = 20  # code points of a near line for each edit
+LEAST_PER_EDIT = 20  # code points of a near line for each edit, or words for each edited word
 
 
 _ODD = np.uint64(0xFFFFFFFE)
 
 
 class Lines:
-    """All lines of some texts in one array of code points, with their hashes."""
+    """The lines with letters of some texts in one array of code points, with their hashes."""
 
-    def __init__(self, texts: list[str | None], least: int):
+    def __init__(self, texts: list[str | None], least: int = 2):
         joined = "\n".join(t or "" for t in texts)
         self.codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
         ends = np.append(np.flatnonzero(self.codes == 10), len(self.codes))
@@ -44,20 +49,50 @@ class Lines:
         counts = np.array([(t or "").count("\n") + 1 for t in texts], np.int64)
         text = np.repeat(np.arange(len(texts)), counts)
         place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-        long = ends - starts >= max(2, least)
+        letter = np.append((self.codes > 127) | ((self.codes | 32) - 97 < 26), False)
+        long = (ends - starts >= max(2, least)) & np.logical_or.reduceat(letter, starts)
         self.start, self.size = starts[long], (ends - starts)[long]
         self.text, self.place = text[long], place[long]
         self.part = prefix_hashes(self.codes)
         self.hash = mix(self.part(self.start, self.size) + self.size.astype(np.uint64))
-        pairs = mix(self.codes[:-1] * np.uint64(0x110000) + self.codes[1:]) & np.uint64(63)
-        # Which of 64 kinds of character pairs are there an odd number of times. An edit changes four at most.
-        odd = np.append(np.bitwise_xor.accumulate(np.uint64(1) << pairs), np.uint64(0))
-        before = np.where(self.start > 0, odd[self.start - 1], np.uint64(0))
-        self.odd = odd[self.start + self.size - 2] ^ before if len(self.start) else self.hash
+        pairs = mix(self.codes[:-1] * np.uint64(0x110000) + self.codes[1:]) & np.uint64(63)  # an edit changes four at most
+        self._describe(pairs, self.size - 1)
+
+    def _describe(self, kinds: np.ndarray, counts: np.ndarray) -> None:
+        """Describe each line by which of 64 kinds occur an odd number of times from its start on."""
+        odd = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << kinds))
+        self.odd = odd[self.start + counts] ^ odd[self.start]
         # Half of each in one integer names a line among those that may be near. Its last bit is free.
         folded = (self.odd ^ (self.odd >> np.uint64(32))) & _ODD
         self.name = ((self.hash >> np.uint64(32) << np.uint64(32)) | folded).view(np.int64)
 
+    def in_words(self) -> Lines:
+        """The same lines as sequences of words, which are what lies between single spaces."""
+        found = copy(self)
+        borders = np.flatnonzero((self.codes == 32) | (self.codes == 10))
+        starts, ends = np.append(0, borders + 1), np.append(borders, len(self.codes))
+        words = mix(self.part(starts, ends - starts))
+        found.start = np.searchsorted(borders, self.start)
+        found.size = np.searchsorted(borders, self.start + self.size) - found.start + 1
+        found.part = prefix_hashes(words)
+        found._describe(words & np.uint64(63), found.size)  # an edited word changes two at most
+        return found
+
+    def only(self, chosen: np.ndarray) -> Lines:
+        found = copy(self)
+        for name in ("start", "size", "text", "place", "hash", "odd", "name"):
+            setattr(found, name, getattr(self, name)[chosen])
+        return found
+
+    def by_edits(self, edits: int) -> Iterator[tuple[Lines, int]]:
+        """The lines that may have near ones, by the edits allowed; with a few that others allow fewer for."""
+        words, long = self.in_words(), 2 * edits * LEAST_PER_EDIT
+        yield words.only(words.size >= long), 2 * edits
+        short = self.only(words.size < long + edits)
+        for allowed in range(1, edits + 1):
+            most = (allowed + 1) * LEAST_PER_EDIT + allowed if allowed < edits else np.inf
+            yield short.only((short.size >= allowed * LEAST_PER_EDIT) & (short.size < most)), allowed
+
     def keys(self, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
         """Keys under which near lines meet, the lines that have them, and whether as their own segments."""
         parts = edits + 1
@@ -75,8 +110,8 @@ class Lines:
                     yield mix(found + mix((size[lines] * parts + n).astype(np.uint64))), lines, not shorter and not shift
 
 
-def near(a: str, b: str, edits: int) -> bool:
-    """Whether two texts are at most so many insertions, deletions and replacements apart.
+def near(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
+    """Whether two texts or lists of words are at most so many insertions, deletions and replacements apart.
 
     Bits stand for the places of ``b`` around the current one of ``a``, in one
     integer for each number of edits so far.
@@ -103,8 +138,16 @@ def near(a: str, b: str, edits: int) -> bool:
     return bool(reached[-1] >> (len(b) - len(a) + edits) & 1)
 
 
+def alike(a: str, b: str, edits: int) -> bool:
+    """Whether two lines are as near as the shorter one allows."""
+    if min(a.count(" "), b.count(" ")) + 1 >= 2 * edits * LEAST_PER_EDIT:
+        return near(a.split(" "), b.split(" "), 2 * edits)
+    allowed = min(edits, len(a) // LEAST_PER_EDIT, len(b) // LEAST_PER_EDIT)
+    return allowed > 0 and near(a, b, allowed)
+
+
 def _close(keys: np.ndarray, names: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of the rows with equal keys whose character pairs differ little; keys are sorted."""
+    """Places of the rows with equal keys whose character pairs or words differ little; keys are sorted."""
     left, step = np.arange(len(keys)), 1
     while len(left):
         left = left[left + step < len(keys)]
@@ -149,7 +192,7 @@ def _repeating(rows: pa.Table, edits: int) -> list[pa.RecordBatch]:
     lines, gone = rows["line"].to_pylist(), np.zeros(rows.num_rows, bool)
     for pairs in _close(rows["key"].to_numpy(), rows["name"].to_numpy(), edits):
         for a, b in zip(*pairs):
-            gone[b] = gone[b] or near(lines[a], lines[b], edits)
+            gone[b] = gone[b] or alike(lines[a], lines[b], edits)
     return rows.select(["doc", "place"]).filter(pa.array(gone)).combine_chunks().to_batches()
 
 
@@ -171,7 +214,7 @@ def repeated_lines(docs: DataFrame, key: str, text: str, edits: int = EDITS) ->
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, lines in _lines(batches, LEAST):
+        for own, lines in _lines(batches):
             yield pa.record_batch({"doc": own.take(pa.array(lines.text)), "place": lines.place.astype(np.int32),
                                    "id": lines.hash.view(np.int64), "odd": lines.odd.view(np.int64)})
 
@@ -183,24 +226,21 @@ def repeated_lines(docs: DataFrame, key: str, text: str, edits: int = EDITS) ->
     return again.distinct().select(F.col("doc").alias(key), "place")
 
 
-def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[pa.Array, Lines]]:
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Lines]]:
     """Documents of rows (doc, text) with their lines, about a MB of text at a time."""
     release()
     for batch in batches:
         for low, high in slices(batch.column(1)):
-            yield batch.column(0)[low:high], Lines(batch.column(1)[low:high].to_pylist(), least)
+            yield batch.column(0)[low:high], Lines(batch.column(1)[low:high].to_pylist())
 
 
 def _near_lines(docs: DataFrame, edits: int) -> DataFrame:
     """``doc`` and ``place`` of the first of equal lines, where an earlier line is near."""
-    least = edits * LEAST_PER_EDIT
-
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, lines in _lines(batches, least):
-            once = np.zeros(len(lines.name), bool)
-            once[np.unique(lines.name, return_index=True)[1]] = True
-            for keys, own, segment in lines.keys(edits):
-                yield pa.record_batch({"key": keys[once[own]].view(np.int64), "name": lines.name[own[once[own]]] | segment})
+        for lines, allowed in chain.from_iterable(found.by_edits(edits) for _, found in _lines(batches)):
+            lines = lines.only(np.unique(lines.name, return_index=True)[1])
+            for keys, own, segment in lines.keys(allowed):
+                yield pa.record_batch({"key": keys.view(np.int64), "name": lines.name[own] | segment})
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_meeting(rows, edits) for rows in _by_key(batches))
@@ -216,12 +256,13 @@ def _near_lines(docs: DataFrame, edits: int) -> DataFrame:
     wanted[[r[0] for r in names.select(F.shiftrightunsigned("name", 44).cast("int")).distinct().collect()]] = True
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, lines in _lines(batches, least):
-            some = np.flatnonzero(wanted[lines.name.view(np.uint64) >> np.uint64(44)])
-            text = [lines.codes[a:a + n].tobytes().decode("utf-32-le", "surrogatepass")
-                    for a, n in zip(lines.start[some], lines.size[some])]
-            yield pa.record_batch({"name": lines.name[some], "doc": own.take(pa.array(lines.text[some])),
-                                   "place": lines.place[some].astype(np.int32), "line": pa.array(text, pa.string())})
+        for own, lines in _lines(batches):
+            lines = lines.only(wanted[lines.hash >> np.uint64(44)])
+            text = pa.array([lines.codes[a:a + n].tobytes().decode("utf-32-le", "surrogatepass")
+                             for a, n in zip(lines.start, lines.size)], pa.string())
+            for names in (lines.name, lines.in_words().name):
+                yield pa.record_batch({"name": names, "doc": own.take(pa.array(lines.text)),
+                                       "place": lines.place.astype(np.int32), "line": text})
 
     texts = docs.mapInArrow(picked, "name long, doc long, place int, line string").join(names, "name", "left_semi")
     first = texts.groupBy("name").agg(F.min(F.struct("doc", "place", "line")).alias("first"))
@@ -267,10 +308,11 @@ def without_repeated_lines(docs: DataFrame, key: str, text: str, edits: int = ED
             for row, begin, end in zip(rows[own], begins, ends):
                 if begin < end:
                     lines = np.array(texts[row].as_py().split("\n"), object)
-                    kept = "\n".join(np.delete(lines, places[begin:end]))
-                    found[row] = {"text": kept, "n_removed": end - begin}
+                    gone_here = places[begin:end][places[begin:end] < len(lines)]  # another row of this key may be longer
+                    found[row] = {"text": "\n".join(np.delete(lines, gone_here)), "n_removed": len(gone_here)}
         return pa.array(found, kind)
 
-    done = docs.withColumn("_cut", cut(F.col(key).cast("long"), F.col(text)))
-    return done.withColumn(text, F.when(F.col("_cut.n_removed") > 0, F.col("_cut.text")).otherwise(F.col(text))).withColumn(
-        "n_removed", F.col("_cut.n_removed")).drop("_cut")
+    own = max(docs.columns, key=len) + "_cut"  # no column of the input
+    done = docs.withColumn(own, cut(F.col(key).cast("long"), F.col(text)))
+    return done.withColumn(text, F.when(F.col(own).n_removed > 0, F.col(own).text).otherwise(F.col(text))).withColumn(
+        "n_removed", F.col(own).n_removed).drop(own)

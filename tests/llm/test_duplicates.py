@@ -118,17 +118,41 @@ def test_near_lines_share_a_key():
                 assert np.bitwise_count((lines.name[0] ^ lines.name[1]) & 0xFFFFFFFF) <= 4 * edits
 
 
+def may_differ(a, b):
+    """Whether two lines are near by the full table of distances."""
+    words = [x.split(" ") for x in (a, b)]
+    if min(map(len, words)) >= 80:
+        return distance(*words) <= 4
+    return 0 < distance(a, b) <= min(2, len(a) // 20, len(b) // 20)
+
+
+def reworded(line):
+    words = line.split(" ")
+    for _ in range(random.randrange(7)):
+        at = random.randrange(len(words))
+        words[at:at + random.randrange(2)] = random.choice([[], ["new"], ["other"], ["two words"]])
+    return " ".join(words)
+
+
+def test_long_lines_with_changed_words_equal_brute_force(documents):
+    random.seed(9)
+    lines = [" ".join(random.choice(["ab", "cde", "é", "", "fghi", "j"]) for _ in range(n)) for n in (78, 80, 82, 90, 130, 300)]
+    rows = [(n, reworded(random.choice(lines))) for n in range(90)]
+    want = {n for n, a in rows if any(a == b or may_differ(b, a) for _, b in rows[:n])}
+    assert 30 < len(want) < 84
+    assert {r.doc_id for r in line_dedup.repeated_lines(documents(rows), "doc_id", "text").collect()} == want
+
+
 def test_repeated_lines_equal_brute_force(documents):
     random.seed(8)
-    lines = ["".join(random.choice("abcdefg é") for _ in range(random.randrange(5, 70))) for _ in range(40)]
+    lines = ["".join(random.choice("abcdefg é") for _ in range(random.randrange(1, 70))) for _ in range(40)] + ["{", "1, 2"]
     rows = [(n, "\n".join(edited(random.choice(lines)) for _ in range(random.randrange(6)))) for n in range(100)]
     rows += [(None, lines[0]), (200, None), (201, ""), (202, "\n\n")]
     first, gone = {}, set()
     for doc, text in rows:
         for place, line in enumerate((text or "").split("\n")) if doc is not None else ():
-            if len(line) >= 10:
-                near = len(line) >= 40 and any(len(x) >= 40 and distance(x, line) <= 2 for x in first)
-                if line in first or near:
+            if len(line) > 1 and any(x.isalpha() for x in line):
+                if line in first or any(may_differ(x, line) for x in first):
                     gone.add((doc, place))
                 first.setdefault(line, (doc, place))
     table = documents(rows)
