@@ -2,9 +2,11 @@
 
 Words and word pairs are hashed into buckets. Two generative models, one of the
 target and one of all raw text, give each bucket a probability. A text's weight is
-the mean log ratio of the two over its words and pairs. Adding Gumbel noise to
-the weights and taking the top k draws k documents without replacement, each with
-a chance that rises with its weight.
+the mean log ratio of the two over its words and pairs. Times ``PASSAGE`` this is the
+expected log importance of a passage of so many words and pairs, so a long text
+doesn't count for more than a short one. Adding standard Gumbel noise to it and taking
+the top k draws k documents without replacement, each time in proportion to the
+importance of such a passage.
 
 A few toxic words hardly move the mean of a long text. So a second ratio compares
 toxic with clean labelled texts, and a text's most toxic word alone decides whether
@@ -27,6 +29,7 @@ from reelvec.session import materialize
 
 BUCKETS = 1 << 18
 TOXIC_BUCKETS = 1 << 20  # more, as one clean word in its bucket can hide a toxic one
+PASSAGE = 20  # words and pairs of the passages by whose importance texts are drawn
 _ROWS = 1 << 16  # of counts in a batch
 # ASCII bytes other than letters and digits become spaces.
 _PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
@@ -169,14 +172,14 @@ def top_k_cutoff(scores: DataFrame, score: str, k: int) -> int:
 class Resampling:
     """A fitted choice of documents."""
     ratios: np.ndarray
-    noise: float
+    passage: int
     cutoff: int
     toxic: np.ndarray
     most_toxic: float
 
     def score(self, key: Column | str, weight: Column) -> Column:
-        """The weight with noise, in billionths, so that it can be counted in ranges."""
-        return F.round((weight + self.noise * gumbel(key)) * 1e9).cast("long")
+        """Log importance of a passage with noise, in billionths, so that it can be counted in ranges."""
+        return F.round((weight * self.passage + gumbel(key)) * 1e9).cast("long")
 
     def clean(self, toxicity: Column) -> Column:
         return toxicity <= self.most_toxic
@@ -186,7 +189,7 @@ class Resampling:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str, most_labels: int = 20_000,
-                keep: float = 0.998, noise: float = 0.005, keep_clean: float = 0.99) -> tuple[Resampling, DataFrame]:
+                keep: float = 0.998, passage: int = PASSAGE, keep_clean: float = 0.99) -> tuple[Resampling, DataFrame]:
     """Fit the choice of good documents; also returns each row's ``key``, ``weight`` and ``toxicity``.
 
     ``labels`` has ``key``, ``quality`` and ``toxic`` (0 or 1). Good documents have
@@ -214,7 +217,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str, most_la
     floor, most = weights.where("not fitted").agg(
         F.percentile(F.when(F.col("good"), F.col("weight")), 1 - keep),
         F.percentile(F.when(~F.col("toxic"), F.col("toxicity")), keep_clean)).first()
-    draw = Resampling(ratios, noise, 0, toxic, float("inf") if most is None else most)
+    draw = Resampling(ratios, passage, 0, toxic, float("inf") if most is None else most)
     clean = weights.where(draw.clean(F.col("toxicity")))
     enough = F.col("weight") >= (float("-inf") if floor is None else floor)
     cutoff = top_k_cutoff(clean.select(draw.score("id", F.col("weight")).alias("score")), "score",

@@ -1,12 +1,13 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from reelvec.llm import sketches
 from reelvec.llm.contamination import benchmark_matches, is_contaminated, load_items
-from reelvec.llm.importance import fit_quality, top_k_cutoff
+from reelvec.llm.importance import BUCKETS, Resampling, fit_quality, importance, log_ratios, top_k_cutoff
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -87,6 +88,37 @@ def test_cutoff_is_the_kth_largest_with_ties(spark):
     assert top_k_cutoff(table, "v", 0) > ordered[0]
 
 
+def test_weights_are_mean_log_ratios_of_words_and_pairs(documents):
+    random.seed(7)
+    texts = [" ".join(random.choice("abcde") for _ in range(random.randrange(1, 9))) for _ in range(60)] + [None, " "]
+
+    def grams(text):
+        words = (text or "").split()
+        return words + list(zip(words, words[1:]))
+
+    raw, target = Counter(), Counter()
+    for n, text in enumerate(texts):
+        raw.update(grams(text))
+        target.update(grams(text) if n < 20 else ())
+    sizes = [sum(c.values()) + BUCKETS / 2 for c in (target, raw)]
+    table = documents(list(enumerate(texts)))
+    ratios = log_ratios(table, "text", F.col("doc_id") < 20)
+    for row in table.select("text", importance("text", ratios).alias("weight")).collect():
+        own = [np.log((target[g] + 0.5) / sizes[0]) - np.log((raw[g] + 0.5) / sizes[1]) for g in grams(row.text)]
+        assert abs(row.weight - np.mean(own)) < 1e-5 if own else row.weight is None
+
+
+def test_documents_are_drawn_in_proportion_to_their_importance(spark):
+    weights = [0.0, 0.05, -0.05, 0.1]
+    draw = Resampling(np.zeros(1), 20, 0, np.zeros(1), 0.0)
+    scores = spark.range(80_000).select((F.col("id") % 20_000).alias("draw"), F.floor(F.col("id") / 20_000).alias("doc"), "id")
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("doc") + 1).cast("int"))
+    first = scores.groupBy("draw").agg(F.max_by("doc", draw.score("id", weight)).alias("doc"))
+    found = {r.doc: r["count"] / 20_000 for r in first.groupBy("doc").count().collect()}
+    want = np.exp(20 * np.array(weights))
+    assert all(abs(found[n] - share) < 0.015 for n, share in enumerate(want / want.sum()))
+
+
 def test_quality_choice_on_held_out_documents(spark, documents):
     random.seed(5)
 
