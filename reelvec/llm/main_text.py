@@ -43,15 +43,23 @@ _NAME = (r"ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gd
          r"recommend\w*|share|sharing|social|comments?|replies|respond|discussion|footer|masthead|toolbar|pagination|"
          r"pager|login|search|copyright|disclaimer|skip")
 _OUTSIDE_NAME = re.compile(rf"(?:{_NAME})(?:[-_].*)?|(?!has|with|no)[a-z0-9_-]*[-_](?:{_NAME})", re.IGNORECASE)
+# Of these names, those that also name sections of an article by what they are about.
+_TOPIC = r"discussion|menu|search|social|share|sharing|recommendations?"
+_TOPIC_NAME = re.compile(
+    rf"(?:{_TOPIC})(?:[-_].*)?|[a-z0-9_-]*[-_](?:{_TOPIC})|comments?[-_](?:on|about|by|from|to)[-_].*|"
+    r"related[-_](?:work|research|literature|studies|methods)(?:[-_].*)?", re.IGNORECASE)
+_READERS = re.compile(r"comment|repl(?:y|ies)\b|respond", re.IGNORECASE)
+_SECTION_WORDS = 12  # unlinked, of a section that is more than a label or a button
 _MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?(article|main)\b""", re.IGNORECASE)
 _MAIN_NAME = re.compile(r"(?:(?:article|post|entry|story|main|page)[-_]?)?(?:body|content|text|article)", re.IGNORECASE)
 
 
 @lru_cache(maxsize=1 << 14)
-def _place(tag: str, attributes: str, parent: int, central: bool) -> int:
+def _place(tag: str, attributes: str, parent: int, central: bool, section: bool) -> int:
     """Where the content of an element lies, given where the element does.
 
     Forms and names say nothing about a ``central`` element, one that holds what the page is about.
+    The name of a ``section``, one that reads like part of the main text, may be its topic.
     """
     if parent == _OUTSIDE or (tag in _OUTSIDE_TAGS and not (central and tag == "form")):
         return _OUTSIDE
@@ -61,24 +69,31 @@ def _place(tag: str, attributes: str, parent: int, central: bool) -> int:
     hidden = "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", ""))
     if tag not in ("html", "body") and (
             hidden or (role in _OUTSIDE_ROLES and not (central and role == "form"))
-            or (not central and any(_OUTSIDE_NAME.fullmatch(n) for n in names))):
+            or (not central and any(
+                _OUTSIDE_NAME.fullmatch(n) and not (section and _TOPIC_NAME.fullmatch(n)) for n in names))):
         return _OUTSIDE
     if tag in ("article", "main") or role in ("article", "main") or any(_MAIN_NAME.fullmatch(n) for n in names):
         return _MAIN
     return _OUTSIDE if tag == "header" and parent != _MAIN else parent
 
 
-def _places(elements: list[tuple[str, str, int]], words: list[int]) -> list[int]:
-    """Where the content of each element (tag, attributes, parent) lies, given its own unlinked words.
+def _places(elements: list[tuple[str, str, int]], words: list[int], linked: list[int]) -> list[int]:
+    """Where the content of each element (tag, attributes, parent) lies, given its own unlinked and linked words.
 
     Central are the longest article and the longest main element, with all around
     them. So is a form with most of the page's words, and on a page without such
     elements any other with most of them, unless it lies in the main text as comments do.
+
+    Sections are elements of the main text with several words, most of them unlinked, that
+    hold no articles or comments of their own.
     """
-    words, longest = words.copy(), {}
+    words, linked, longest = words.copy(), linked.copy(), {}
+    threads = [False] * len(elements)
     for n in range(len(elements) - 1, 0, -1):
         tag, attributes, parent = elements[n]
         words[parent] += words[n]
+        linked[parent] += linked[n]
+        threads[parent] |= threads[n] or tag == "article" or bool(attributes and _READERS.search(attributes))
         role = _MAIN_ROLE.search(attributes) if "=" in attributes else None
         kind = role[1].lower() if role else tag
         if kind in ("article", "main") and words[n] > (words[longest[kind]] if kind in longest else 0):
@@ -91,7 +106,8 @@ def _places(elements: list[tuple[str, str, int]], words: list[int]) -> list[int]
     places = [_NONE]
     for n, (tag, attributes, parent) in enumerate(elements[1:], 1):
         most = 2 * words[n] > words[0] and places[parent] != _MAIN and (tag == "form" or not around)
-        places.append(_place(tag, attributes, places[parent], most or n in around))
+        section = places[parent] == _MAIN and words[n] >= max(_SECTION_WORDS, 2 * linked[n]) and not threads[n]
+        places.append(_place(tag, attributes, places[parent], most or n in around, section))
     return places
 
 
@@ -100,7 +116,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
     found: list[tuple[str, int, int, int]] = []
     text: list[str] = []
     linked: list[str] = []
-    elements, unlinked = [("", "", 0)], [0]
+    elements, unlinked, in_links = [("", "", 0)], [0], [0]
     stack: list[tuple[str, int]] = [("", 0)]  # open elements
     at, size, links = 0, len(page), 0
 
@@ -116,6 +132,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
             count = len(html.unescape(" ".join(linked)).split()) if linked else 0
             found.append((" ".join(words), stack[-1][1], len(words), min(count, len(words))))
             unlinked[stack[-1][1]] += max(0, len(words) - count)
+            in_links[stack[-1][1]] += count
         text.clear()
         linked.clear()
 
@@ -146,10 +163,11 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
                     stack.pop()
             elements.append((tag, mark[3], stack[-1][1]))
             unlinked.append(0)
+            in_links.append(0)
             stack.append((tag, len(elements) - 1))
         links = any(name == "a" for name, _ in stack) if tag == "a" or tag not in _INLINE else links
     close()
-    places = _places(elements, unlinked)
+    places = _places(elements, unlinked, in_links)
     return [(words, places[element], *counts) for words, element, *counts in found]
 
 

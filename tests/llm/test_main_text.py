@@ -38,6 +38,22 @@ def test_main_text_within_forms_and_containers_with_misleading_names():
         assert extract(page, trained_tree()) == want, page
 
 
+def test_sections_of_an_article_named_by_their_topic():
+    text = "This paragraph has quite a few words so that anybody can see what it is. " * 2
+    section = "<p>Both methods gave the same result in all trials. We think that the first one is easier to use.</p>"
+    want = " ".join([*text.split(), *section[3:-4].split(), *text.split()])
+    for mark in ("id=discussion", "id=menu", "id=search", "id=comments-on-method", "class='related-work'", "class=text-social"):
+        page = f"<nav><a>Home</a></nav><article><p>{text}</p><section {mark}>{section}</section><p>{text}</p></article>"
+        assert extract(page, trained_tree()) == want, mark
+    links = "<a>One story of the day</a> <a>Another story of the day</a> <a>A third story of the day</a>"
+    for aside in (f"<div id=menu>{links}</div>", f"<div class=related-work>{links}</div>", "<div class=social>Share this page</div>",
+                  f"<section id=comments>{section}</section>", f"<div class=ad>{section}</div>", f"<div class=notice>{section}</div>",
+                  f"<section id=discussion><article>{section}</article></section>",
+                  f"<section id=discussion><div class=comment-body>{section}</div></section>"):
+        page = f"<article><p>{text}</p>{aside}<p>{text}</p></article>"
+        assert extract(page, trained_tree()) == " ".join(2 * text.split()), aside
+
+
 def test_broken_markup_is_cut_where_browsers_cut_it():
     assert [b[0] for b in blocks("<p>a < b</p><p x='>'>c &am</p><div cla")] == ["a < b", "c &am"]
     assert [b[0] for b in blocks("a<!-- b --><script>c")] == ["a"]
