@@ -4,7 +4,7 @@ Of equal lines the first is kept, by document key and place. Of different lines
 that are near each other, one goes if an earlier one is near it. How far apart near
 lines may be grows with the shorter one: an edit of a character for every 20
 characters, up to ``edits``, and in lines of many words edits of whole words, one
-for every 20 words, up to twice ``edits``. Lines without letters, such as brackets
+for every 25 words: twice ``edits``. Lines without letters, such as brackets
 and rows of figures, and lines of a single character always stay.
 
 To find near lines, each line is cut into one more segment than edits. A line within
@@ -32,7 +32,8 @@ from reelvec.llm.workers import release
 from reelvec.session import materialize, shared_dir
 
 EDITS = 2
-LEAST_PER_EDIT = 20  # code points of a near line for each edit, or words for each edited word
+LEAST_PER_EDIT = 20  # code points of a near line for each edit
+WORDS_PER_EDIT = 25  # words of a long line for each edited word
 
 
 _ODD = np.uint64(0xFFFFFFFE)
@@ -84,11 +85,16 @@ class Lines:
             setattr(found, name, getattr(self, name)[chosen])
         return found
 
+    def by_length(self, edits: int) -> list[tuple[Lines, np.ndarray]]:
+        """Long lines in words, the others in code points, each with which of all lines they are."""
+        words, least = self.in_words(), 2 * edits * WORDS_PER_EDIT
+        long, short = words.size >= least, (words.size < least + edits) & (self.size >= LEAST_PER_EDIT)
+        return [(words.only(long), np.flatnonzero(long)), (self.only(short), np.flatnonzero(short))]
+
     def by_edits(self, edits: int) -> Iterator[tuple[Lines, int]]:
         """The lines that may have near ones, by the edits allowed; with a few that others allow fewer for."""
-        words, long = self.in_words(), 2 * edits * LEAST_PER_EDIT
-        yield words.only(words.size >= long), 2 * edits
-        short = self.only(words.size < long + edits)
+        (long, _), (short, _) = self.by_length(edits)
+        yield long, 2 * edits
         for allowed in range(1, edits + 1):
             most = (allowed + 1) * LEAST_PER_EDIT + allowed if allowed < edits else np.inf
             yield short.only((short.size >= allowed * LEAST_PER_EDIT) & (short.size < most)), allowed
@@ -140,7 +146,7 @@ def near(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
 
 def alike(a: str, b: str, edits: int) -> bool:
     """Whether two lines are as near as the shorter one allows."""
-    if min(a.count(" "), b.count(" ")) + 1 >= 2 * edits * LEAST_PER_EDIT:
+    if min(a.count(" "), b.count(" ")) + 1 >= 2 * edits * WORDS_PER_EDIT:
         return near(a.split(" "), b.split(" "), 2 * edits)
     allowed = min(edits, len(a) // LEAST_PER_EDIT, len(b) // LEAST_PER_EDIT)
     return allowed > 0 and near(a, b, allowed)
@@ -184,7 +190,11 @@ def _meeting(rows: pa.Table, edits: int) -> pa.RecordBatch:
     for a, b in _close(keys, names, edits):
         some = own[a] | own[b]
         met[a[some]] = met[b[some]] = True
-    return pa.record_batch({"key": keys[met], "name": names[met]})
+    keys, names = keys[met], names[met]
+    # Near lines mostly meet under several keys. The same lines get the same new key each time.
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    group = mix(np.add.reduceat(mix(names.view(np.uint64)), first)) if len(first) else keys.view(np.uint64)
+    return pa.record_batch({"key": np.repeat(group, np.diff(first, append=len(keys))).view(np.int64), "name": names})
 
 
 def _repeating(rows: pa.Table, edits: int) -> list[pa.RecordBatch]:
@@ -249,7 +259,7 @@ def _near_lines(docs: DataFrame, edits: int) -> DataFrame:
         return chain.from_iterable(_repeating(rows, edits) for rows in _by_key(batches))
 
     rows = docs.mapInArrow(keyed, "key long, name long").repartition("key").sortWithinPartitions("key")
-    met = materialize(rows.mapInArrow(meet, "key long, name long"), "near-lines")
+    met = materialize(rows.mapInArrow(meet, "key long, name long").distinct(), "near-lines")
     names = met.select("name").distinct()
     # 20 bits of each name tell which lines' text is needed: at most a million numbers, however many lines.
     wanted = np.zeros(1 << 20, bool)
@@ -258,11 +268,11 @@ def _near_lines(docs: DataFrame, edits: int) -> DataFrame:
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, lines in _lines(batches):
             lines = lines.only(wanted[lines.hash >> np.uint64(44)])
-            text = pa.array([lines.codes[a:a + n].tobytes().decode("utf-32-le", "surrogatepass")
-                             for a, n in zip(lines.start, lines.size)], pa.string())
-            for names in (lines.name, lines.in_words().name):
-                yield pa.record_batch({"name": names, "doc": own.take(pa.array(lines.text)),
-                                       "place": lines.place.astype(np.int32), "line": text})
+            for some, at in lines.by_length(edits):
+                text = [lines.codes[a:a + n].tobytes().decode("utf-32-le", "surrogatepass")
+                        for a, n in zip(lines.start[at], lines.size[at])]
+                yield pa.record_batch({"name": some.name, "doc": own.take(pa.array(some.text)),
+                                       "place": some.place.astype(np.int32), "line": pa.array(text, pa.string())})
 
     texts = docs.mapInArrow(picked, "name long, doc long, place int, line string").join(names, "name", "left_semi")
     first = texts.groupBy("name").agg(F.min(F.struct("doc", "place", "line")).alias("first"))

@@ -121,7 +121,7 @@ def test_near_lines_share_a_key():
 def may_differ(a, b):
     """Whether two lines are near by the full table of distances."""
     words = [x.split(" ") for x in (a, b)]
-    if min(map(len, words)) >= 80:
+    if min(map(len, words)) >= 100:
         return distance(*words) <= 4
     return 0 < distance(a, b) <= min(2, len(a) // 20, len(b) // 20)
 
@@ -136,7 +136,7 @@ def reworded(line):
 
 def test_long_lines_with_changed_words_equal_brute_force(documents):
     random.seed(9)
-    lines = [" ".join(random.choice(["ab", "cde", "é", "", "fghi", "j"]) for _ in range(n)) for n in (78, 80, 82, 90, 130, 300)]
+    lines = [" ".join(random.choice(["ab", "cde", "é", "", "fghi", "j"]) for _ in range(n)) for n in (98, 100, 102, 110, 130, 300)]
     rows = [(n, reworded(random.choice(lines))) for n in range(90)]
     want = {n for n, a in rows if any(a == b or may_differ(b, a) for _, b in rows[:n])}
     assert 30 < len(want) < 84
