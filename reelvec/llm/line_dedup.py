@@ -37,6 +37,7 @@ WORDS_PER_EDIT = 25  # words of a long line for each edited word
 
 
 _ODD = np.uint64(0xFFFFFFFE)
+_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
 class Lines:
@@ -56,12 +57,12 @@ class Lines:
         self.text, self.place = text[long], place[long]
         self.part = prefix_hashes(self.codes)
         self.hash = mix(self.part(self.start, self.size) + self.size.astype(np.uint64))
-        pairs = mix(self.codes[:-1] * np.uint64(0x110000) + self.codes[1:]) & np.uint64(63)  # an edit changes four at most
-        self._describe(pairs, self.size - 1)
+        pairs = (self.codes[:-1] * np.uint32(0x9E3779B1) ^ self.codes[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(26)
+        self._describe(pairs, self.size - 1)  # an edit changes four pairs at most
 
     def _describe(self, kinds: np.ndarray, counts: np.ndarray) -> None:
         """Describe each line by which of 64 kinds occur an odd number of times from its start on."""
-        odd = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << kinds))
+        odd = np.append(np.uint64(0), np.bitwise_xor.accumulate(_BITS[kinds]))
         self.odd = odd[self.start + counts] ^ odd[self.start]
         # Half of each in one integer names a line among those that may be near. Its last bit is free.
         folded = (self.odd ^ (self.odd >> np.uint64(32))) & _ODD
@@ -182,9 +183,12 @@ def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _meeting(rows: pa.Table, edits: int) -> pa.RecordBatch:
     """The lines of each key that another line may be near to, one of the two with its own segment."""
     keys, names = rows["key"].to_numpy(), rows["name"].to_numpy()
+    same = keys[1:] == keys[:-1]
+    shared = np.append(False, same) | np.append(same, False)  # most keys have one line
+    keys, names = keys[shared[:len(keys)]], names[shared[:len(keys)]]
     order = np.lexsort((names ^ 1, keys))  # of one line's rows, first the one for its own segment
     keys, names, own = keys[order], names[order] & ~1, (names[order] & 1).astype(bool)
-    new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))
+    new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))[:len(keys)]
     keys, names, own = keys[new], names[new], own[new]
     met = np.zeros(len(keys), bool)
     for a, b in _close(keys, names, edits):
