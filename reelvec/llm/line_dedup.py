@@ -253,8 +253,8 @@ def _near_lines(docs: DataFrame, edits: int) -> DataFrame:
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines, allowed in chain.from_iterable(found.by_edits(edits) for _, found in _lines(batches)):
             lines = lines.only(np.unique(lines.name, return_index=True)[1])
-            for keys, own, segment in lines.keys(allowed):
-                yield pa.record_batch({"key": keys.view(np.int64), "name": lines.name[own] | segment})
+            keys, names = zip(*((keys, lines.name[own] | segment) for keys, own, segment in lines.keys(allowed)))
+            yield pa.record_batch({"key": np.concatenate(keys).view(np.int64), "name": np.concatenate(names)})
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_meeting(rows, edits) for rows in _by_key(batches))
