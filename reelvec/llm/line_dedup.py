@@ -4,7 +4,7 @@ Of equal lines the first is kept, by document key and place. Of different lines
 that are near each other, one goes if an earlier one is near it. How far apart near
 lines may be grows with the shorter one: an edit of a character for every 20
 characters, up to ``edits``, and in lines of many words edits of whole words, one
-for every 25 words: twice ``edits``. Lines without letters, such as brackets
+for every 20 words: twice ``edits``. Lines without letters, such as brackets
 and rows of figures, and lines of a single character always stay.
 
 To find near lines, each line is cut into one more segment than edits. A line within
@@ -33,7 +33,7 @@ from reelvec.session import materialize, shared_dir
 
 EDITS = 2
 LEAST_PER_EDIT = 20  # code points of a near line for each edit
-WORDS_PER_EDIT = 25  # words of a long line for each edited word
+WORDS_PER_EDIT = 20  # words of a long line for each edited word
 
 
 _ODD = np.uint64(0xFFFFFFFE)
