@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelvec.functions.paths import utf8_length
+from reelvec.operators.repeats import choose_among_repeats
 from reelvec.session import ensure_importable, materialize
 
 # Declared type name -> Spark type name (simpleString). Matched case-sensitively;
@@ -214,9 +215,10 @@ def conform_rows(rows: DataFrame, specs: list[FieldSpec]) -> DataFrame:
 def dedupe_rows(collection: DataFrame,
                 key=("video_path", "frame_id", "row_idx", "col_idx")) -> DataFrame:
     """Keep the smallest id per patch cell. Keyed on the cell, so no video
-    lands in one task, and the map side keeps one row per cell before shuffling."""
+    lands in one task. Only rows of repeated cells are shuffled with their vectors."""
     w = Window.partitionBy(*key).orderBy("id")
-    return collection.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return choose_among_repeats(collection, key, lambda rows: rows.withColumn(
+        "_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
 
 
 def removed_per_video(before: DataFrame, after: DataFrame) -> DataFrame:

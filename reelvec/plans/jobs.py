@@ -8,8 +8,8 @@ go to that phase's collection, or null), in the run's folder. Each phase then
 * writes every rejected frame with its reason to a quarantine table, and
 * writes per-video counts of rows written and frames rejected.
 
-All outputs come from one shuffle of the messages, and a lost executor never
-forces the dedupe to run again. Ids continue after the largest id already
+Messages stay where they are read, but for those of frames that have several. A lost
+executor never forces the dedupe to run again. Ids continue after the largest id already
 stored (one writer per collection is assumed, as for any auto-increment key).
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from reelvec.functions import vectors as V
 from reelvec.operators import collection as C
 from reelvec.operators import messages as M
+from reelvec.operators.repeats import choose_among_repeats
 
 
 @dataclass
@@ -59,8 +60,9 @@ def stage_messages(spark: SparkSession, messages: DataFrame, path: str,
 
     Phases then read only the small columns they need to split accepted from
     rejected frames; the vectors are read once more, by the phase that writes them.
+    Only frames with several messages are shuffled.
     """
-    latest = M.latest_messages(messages)
+    latest = choose_among_repeats(messages, M.FRAME_KEY, M.latest_messages)
     if dim is not None:
         # Vector statistics from the Arrow kernel; the reasons then read them.
         from reelvec.operators.message_stats import with_message_stats
