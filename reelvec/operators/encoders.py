@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,35 @@ def resize_nearest(frame: np.ndarray, new_h: int, new_w: int) -> np.ndarray:
     return frame[:, ys][:, :, xs]
 
 
+@lru_cache(maxsize=16)
+def _cubic_weights(old: int, new: int, sharpness: float = 0.6) -> np.ndarray:
+    """Share of each of ``old`` pixels in each of ``new`` ones, by a cubic curve around its centre.
+
+    When a side shrinks, the curve widens with it, so that every source pixel counts.
+    Beyond the border the outermost pixel is repeated.
+    """
+    wide = max(1.0, old / new)
+    centre = (np.arange(new) + 0.5) * old / new - 0.5
+    near = np.floor(centre - 2 * wide).astype(int)[:, None] + np.arange(int(np.ceil(4 * wide)) + 2)
+    x = np.abs(near - centre[:, None]) / wide
+    inner = (2 - sharpness) * x ** 3 - (3 - sharpness) * x ** 2 + 1
+    outer = sharpness * (-x ** 3 + 5 * x ** 2 - 8 * x + 4)
+    share = np.where(x < 1, inner, np.where(x < 2, outer, 0))
+    weights = np.zeros((new, old), np.float32)
+    np.add.at(weights, (np.arange(new)[:, None], np.clip(near, 0, old - 1)), share / share.sum(axis=1, keepdims=True))
+    return weights
+
+
+def resize_bicubic(frame: np.ndarray, new_h: int, new_w: int) -> np.ndarray:
+    """Bicubic resize of a (3, h, w) frame, first its columns and then its rows."""
+    _, h, w = frame.shape
+    values = _cubic_weights(h, new_h) @ (frame.astype(np.float32) @ _cubic_weights(w, new_w).T)
+    return np.clip(np.rint(values), 0, 255).astype(np.uint8)
+
+
+RESIZERS = {"bicubic": resize_bicubic, "nearest": resize_nearest}
+
+
 class _Projection:
     def __init__(self, patch: int, dim: int, scale: float):
         self.patch = patch
@@ -318,9 +348,10 @@ def encode_frames(frames: DataFrame, spec) -> DataFrame:
         .mapInArrow(run, FEATURES_SCHEMA)
 
 
-def resize_frames(frames: DataFrame) -> DataFrame:
-    """Nearest-neighbour rescale of channel-planar frames to ``new_height`` x
-    ``new_width`` (columns of the input), only where the size changes."""
+def resize_frames(frames: DataFrame, method: str = "bicubic") -> DataFrame:
+    """Rescale channel-planar frames to ``new_height`` x ``new_width`` (columns of the
+    input), only where the size changes. ``method`` is one of ``RESIZERS``."""
+    resize = RESIZERS[method]
     schema = ("video_path string, frame_id int, ts double, height int, width int, "
               "pixels binary, resized boolean")
     arrow_schema = pa.schema([("video_path", pa.string()), ("frame_id", pa.int32()),
@@ -338,7 +369,7 @@ def resize_frames(frames: DataFrame) -> DataFrame:
                     px.append(p), hs.append(h), ws.append(w), changed.append(False)
                 else:
                     f = np.frombuffer(p, dtype=np.uint8).reshape(3, h, w)
-                    px.append(resize_nearest(f, nh, nw).tobytes())
+                    px.append(resize(f, nh, nw).tobytes())
                     hs.append(nh), ws.append(nw), changed.append(True)
             yield pa.RecordBatch.from_pydict(
                 {"video_path": d["video_path"], "frame_id": d["frame_id"], "ts": d["ts"],

@@ -68,11 +68,11 @@ def frame_brightness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resize_frames(spark: SparkSession, folder: str, size: int = 4,
-                  multiple: int = 2) -> DataFrame:
+                  multiple: int = 2, method: str = "bicubic") -> DataFrame:
     """1 frame/s frames rescaled to each clip's target size where it differs."""
     frames = _decoded(spark, _clips(spark, folder), 1.0)
     w, h = FR.target_size(F.col("width"), F.col("height"), size, multiple)
-    return EN.resize_frames(frames.withColumn("new_width", w).withColumn("new_height", h))
+    return EN.resize_frames(frames.withColumn("new_width", w).withColumn("new_height", h), method)
 
 
 def _encoded(spark, clips, spec, tokens=False):

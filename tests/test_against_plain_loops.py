@@ -58,7 +58,7 @@ def test_inverted_lists_hold_every_patch_near_its_centre(spark, sf001):
 
 def test_resized_frames_take_the_nearest_source_pixel(spark, sf001):
     source = {(r.video_path, r.frame_id): r for r in KQ.decode_clip_frames(spark, sf001).collect()}
-    found = KQ.resize_frames(spark, sf001, size=4, multiple=2).collect()
+    found = KQ.resize_frames(spark, sf001, size=4, multiple=2, method="nearest").collect()
     assert len(found) == len(source) and any(r.resized for r in found)
     for r in found:
         s = source[r.video_path, r.frame_id]
