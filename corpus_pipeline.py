@@ -39,7 +39,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id stays of each group of near duplicates."""
+    """The document with the smallest id stays of each group of near duplicates.
+
+    Ids are taken to be unique: rows that share the smallest id all stay. Null and empty
+    texts are copies of each other.
+    """
     prepare(spark)
     groups = near_duplicate_groups(docs, "doc_id", "text")
     copies = materialize(groups.where("doc_id <> component_id").select("doc_id"), "copies")
@@ -48,14 +52,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a considerable share of benchmark passages go."""
+    """Documents with a considerable share of benchmark passages go. Null texts have none and stay."""
     prepare(spark)
     items = load_items(read_table(spark, folder, "benchmark"), "item_id", "text")
     return docs.where(~is_contaminated(benchmark_matches("text", items)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text again."""
+    """Token ids of each document, and whether they decode to its text again. A null text counts as empty."""
     prepare(spark)
     merges = load_merges(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     coded = docs.select("doc_id", "lang", "source", encode_text("text", merges).alias("coded"))
