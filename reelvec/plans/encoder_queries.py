@@ -75,7 +75,8 @@ def compare_encoder_models(spark: SparkSession, folder: str) -> DataFrame:
         videos = M.mean_vectors(patches, ["video_path"], "vec", M.DIM, "_n").where(~V.is_zero(F.col("vec"))).join(
             labels, "video_path")
         results.append(mean_similarities(videos).select(F.lit(model["version"]).cast("long").alias("version"), "*"))
-    return reduce(DataFrame.unionByName, results)
+    none = spark.createDataFrame([], "version long, videos long, same_label double, other_label double")
+    return reduce(DataFrame.unionByName, results or [none])
 
 
 def compress_patch_vectors(spark: SparkSession, folder: str) -> DataFrame:

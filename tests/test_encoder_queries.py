@@ -111,3 +111,12 @@ def test_compressed_vectors_stay_close(spark, sf001):
         table = np.array(list(entries.values()))
         best = ((vectors[:, None, 2 * i:2 * i + 2] - table[None]) ** 2).sum(axis=2).min(axis=1)
         assert np.allclose(best, ((vectors - approx)[:, 2 * i:2 * i + 2] ** 2).sum(axis=1), rtol=1e-6, atol=1e-12)
+
+
+def test_no_models_give_no_comparison(spark, sf001, tmp_path):
+    for name in ("raw_clips", "video_labels", "video_files", "video_probes", "frame_features"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    models = pq.read_table(f"{sf001}/encoder_models.parquet")
+    pq.write_table(models.slice(0, 0), tmp_path / "encoder_models.parquet")
+    found = EQ.compare_encoder_models(spark, str(tmp_path))
+    assert found.columns == ["version", "videos", "same_label", "other_label"] and found.count() == 0

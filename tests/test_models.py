@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelvec.operators import collection as C
+from reelvec.operators.clustering import assign_nearest
 from reelvec.plans import archive_queries as AQ
 from reelvec.plans import collection_queries as CQ
 from reelvec.plans import model_queries as MQ
@@ -264,3 +265,10 @@ def test_an_empty_grid_gets_no_ids(spark, sf001):
     ids = [r.id for r in CQ.assign_patch_ids(spark, folder).collect()]
     store = set(pq.read_table(f"{sf001}/patch_store.parquet")["id"].to_pylist())
     assert len(ids) == len(set(ids)) and not store & set(ids)
+
+
+def test_a_vector_on_its_centre_has_no_distance(spark):
+    centres = np.random.default_rng(5).normal(1000, 1, (6, 16))
+    vectors = spark.createDataFrame([(c.tolist(),) for c in centres], "vec array<double>")
+    found = assign_nearest(vectors, centres).collect()
+    assert sorted(r.cluster for r in found) == [*range(6)] and all(r.distance == 0 for r in found)
