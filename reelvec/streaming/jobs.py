@@ -122,7 +122,8 @@ def patch_append(spark: SparkSession, folder: str, work: str) -> DataFrame:
     w = Window.partitionBy("video_path", "frame_id").orderBy(F.col("batch_id").desc())
     current = (spark.read.parquet(decision_dir).withColumn("_rn", F.row_number().over(w))
                .where("_rn = 1 AND accepted")
-               .select("video_path", F.col("frame_id").cast("smallint").alias("frame_id"), "batch_id"))
+               # Not narrowed to the collection's type: rejected frames may have larger numbers.
+               .select("video_path", "frame_id", "batch_id"))
     return (spark.read.parquet(rows_dir)
             .join(current, ["video_path", "frame_id", "batch_id"], "left_semi")
             .select("id", "video_path", "frame_id", "row_idx", "col_idx", "embeddings"))

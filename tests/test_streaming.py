@@ -116,3 +116,15 @@ def test_latest_version_wins_however_late(spark, sf001):
     out = SJ.patch_append(spark, folder, work).collect()
     assert sorted((r.frame_id, r.col_idx) for r in out) == [(1, 0), (1, 1)]
     assert all(len(r.embeddings) == 16 for r in out)
+
+
+def test_a_frame_number_beyond_the_collection_is_rejected_alone(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="reelvec-range-")
+    for name in ("collection_fields", "patch_store"):
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    pq.write_table(_messages([("/made/up/a.mp4", 7, 2, 16, 1), ("/made/up/a.mp4", 40_000, 2, 16, 1)]),
+                   os.path.join(folder, "frame_features.parquet"))
+    work = tempfile.mkdtemp(prefix="reelvec-range-work-")
+    assert sorted((r.frame_id, r.col_idx) for r in SJ.patch_append(spark, folder, work).collect()) == [(7, 0), (7, 1)]
+    assert [tuple(r) for r in spark.read.parquet(f"{work}/quarantine").drop("batch_id").collect()] == [
+        ("/made/up/a.mp4", 40_000, "frame_id_range")]
