@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelvec.session import ensure_importable, materialize
+from reelvec.session import ensure_importable, materialize, tasks_for
 from reelvec.sources.clips import FRAMES_SCHEMA, BatchBuilder
 from reelvec.sources.files import located
 
 RANGE_BYTES = 32 << 20  # of frames that one task reads from a file
-MOST_TASKS = 20_000
+HEADERS_PER_TASK = 1000
 _CHUNK = struct.Struct("<4sI")
 
 
@@ -159,7 +159,7 @@ def frame_ranges(files: DataFrame, fps: int | Fraction = 1, range_bytes: int = R
                      "offsets": shown[at:at + step]} for at in range(0, max(len(shown), 1), step)], schema)
 
     ensure_importable(files.sparkSession)
-    tasks = max(1, min(files.count(), MOST_TASKS))
+    tasks = tasks_for(files.sparkSession, files.count(), HEADERS_PER_TASK)
     return materialize(files.select("uri", "video_path").repartition(tasks).mapInArrow(
         plan, "uri string, video_path string, width int, height int, top_down boolean, first int, "
               "offsets array<long>, error string"), "frame-ranges")
@@ -183,9 +183,11 @@ def range_frames(batches) -> Iterator[dict]:
 
 
 def dealt_out(ranges: DataFrame) -> DataFrame:
-    """The ranges to read, one for each task as long as there aren't too many."""
+    """The ranges to read, dealt out so that a task reads one large range or many small ones."""
     ranges = ranges.where("error is null and size(offsets) > 0")
-    return ranges.repartition(max(1, min(ranges.count(), MOST_TASKS)))
+    count, size = ranges.agg(F.count("*"), F.sum(F.expr("3D * width * height * size(offsets)"))).first()
+    each = max(1, int(count * RANGE_BYTES / size)) if count else 1
+    return ranges.repartition(tasks_for(ranges.sparkSession, count, each))
 
 
 def decode_files(files: DataFrame, fps: int | Fraction = 1, range_bytes: int = RANGE_BYTES) -> DataFrame:

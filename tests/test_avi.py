@@ -83,3 +83,12 @@ def test_delivered_files(spark, tmp_path):
             for name, (rate, count) in good.items() for k in range(count * rate[1] // rate[0])}
     assert found.keys() == want.keys() and all(np.array_equal(found[k], want[k]) for k in want)
     assert errors.keys() == {"empty.avi", "text.avi", "cut.avi"} and "empty" in errors["empty.avi"]
+
+
+def test_many_small_files_share_tasks_and_large_ranges_do_not(spark):
+    def ranges(count, width):
+        return avi.dealt_out(spark.sql(
+            f"SELECT {width} AS width, {width} AS height, array(0L) AS offsets, string(null) AS error FROM range({count})"))
+
+    assert ranges(5000, 16).rdd.getNumPartitions() == 8 * spark.sparkContext.defaultParallelism
+    assert ranges(300, 4000).rdd.getNumPartitions() == 300
