@@ -16,6 +16,7 @@ from reelvec.operators import collection as C
 from reelvec.operators.clustering import assign_nearest
 from reelvec.plans import archive_queries as AQ
 from reelvec.plans import collection_queries as CQ
+from reelvec.operators import clustering as K
 from reelvec.plans import model_queries as MQ
 from reelvec.plans import vector_queries as VQ
 
@@ -73,6 +74,18 @@ def test_ann_recall_and_exact_scores(spark, sf001):
         assert math.isclose(score, v @ q / np.linalg.norm(v) / np.linalg.norm(q), rel_tol=1e-6)
 
 
+def test_requests_get_one_row_for_each_block_of_their_nearest_lists(spark):
+    random = np.random.default_rng(3)
+    lists, requests = random.normal(size=(40, 16)), random.normal(size=(9, 16))
+    lists /= np.linalg.norm(lists, axis=1)[:, None]
+    table = spark.createDataFrame([(i, q.tolist()) for i, q in enumerate(requests)], "request_id int, qvec array<double>")
+    found = K.visited_lists(table, lists, 12, 10).collect()
+    assert len({(r.request_id, r._block) for r in found}) == len(found)
+    assert all(number // 10 == r._block for r in found for number in r._lists)
+    for i, q in enumerate(requests):
+        assert {n for r in found if r.request_id == i for n in r._lists} == set(np.argsort(-lists @ q)[:12].tolist())
+
+
 @pytest.fixture()
 def planted_folder(sf001):
     """Made-up frame messages: 60 random videos plus near copies of ten of them."""
