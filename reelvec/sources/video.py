@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelvec.functions import probes as PR
 from reelvec.operators import frames as FR
-from reelvec.session import ensure_importable
+from reelvec.session import ensure_importable, tasks_for
 from reelvec.sources.clips import BatchBuilder
 
 
@@ -96,8 +96,7 @@ def probe_videos(paths: DataFrame, binary: str = "ffprobe", timeout_s: float = 1
     return PR.with_probe_fields(raw)
 
 
-# Tasks of a decoding stage; with more videos, each task takes several.
-MOST_TASKS = 20_000
+VIDEOS_PER_TASK = 100  # at most, so that a lost task costs minutes
 
 DECODED_SCHEMA = ("video_path string, frame_id int, ts double, height int, width int, "
                   "pixels binary, error string")
@@ -172,5 +171,5 @@ def decode_videos(videos: DataFrame, fps: float | None = 1.0, size: int | None =
             yield b
 
     # Videos are few bytes here but long work: deal them out by number, not by size.
-    tasks = max(1, min(plan.count(), MOST_TASKS))
+    tasks = tasks_for(plan.sparkSession, plan.count(), VIDEOS_PER_TASK)
     return plan.repartition(tasks).mapInArrow(run, DECODED_SCHEMA)

@@ -79,3 +79,9 @@ def test_decoding_keeps_videos_apart(spark):
         assert [(r.frame_id, r.ts) for r in rows[:2]] == [(0, 1.5), (1, 2.5)]
         assert bytes(rows[0].pixels) == bytes([0, 3, 6, 9, 1, 4, 7, 10, 2, 5, 8, 11])
         assert [r.error[-len(error):] for r in rows[2:]] == [error] if error else len(rows) == 2
+
+
+def test_many_videos_share_decoding_tasks(spark):
+    videos = spark.range(3000).selectExpr("concat('/made/up/', id, '.mp4') AS path", "9D AS duration", "0D AS start_time",
+                                          "64 AS width", "48 AS height")
+    assert VD.decode_videos(videos).rdd.getNumPartitions() == 8 * spark.sparkContext.defaultParallelism
