@@ -45,6 +45,38 @@ def test_kmeans_is_a_fixed_point(spark, sf001):
         assert math.isclose(r.distance, d[r.cluster], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_kmeans_rounds_do_not_read_the_table_again(spark):
+    points = np.random.default_rng(5).random((3000, 4))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    table = spark.createDataFrame(spark.sparkContext.parallelize([(p.tolist(),) for p in points], 4).map(counted),
+                                  "vec array<double>")
+    want, nearest, rounds = K.initial_centers(table, 12), None, 0
+    while True:
+        now = ((points[:, None] - want) ** 2).sum(axis=2).argmin(axis=1)
+        if np.array_equal(now, nearest):
+            break
+        nearest, rounds = now, rounds + 1
+        want = np.array([points[now == i].mean(axis=0) for i in range(12)])
+    before = read.value
+    _, found = K.kmeans_fixed_point(table, 12, 4)
+    assert np.allclose(found, want, rtol=1e-9)
+    assert rounds > 20 and read.value - before <= 6 * len(points)
+
+
+def test_kmeans_gives_empty_clusters_the_farthest_vectors(spark, monkeypatch):
+    points = [[0.0, 0.0], [0.0, 1.0], [9.0, 0.0], [9.0, 1.0], [50.0, 50.0], [50.0, 50.0]]
+    monkeypatch.setattr(K, "initial_centers", lambda *_: np.array([points[0]] * 2 + [points[2]]))
+    table = spark.createDataFrame([(p,) for p in points], "vec array<double>")
+    rows, centers = K.kmeans_fixed_point(table, 3, 2)
+    assert centers.tolist() == [[0.0, 0.5], [50.0, 50.0], [9.0, 0.5]]
+    assert sorted(r.cluster for r in rows.collect()) == [0, 0, 1, 1, 2, 2]
+
+
 def test_pca_matches_numpy(spark, sf001):
     rows = MQ.pca_projection(spark, sf001).collect()
     vecs = _frame_vectors(spark, sf001)
